@@ -29,14 +29,41 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from shelfwise.sources import landing
 from shelfwise.sources.tables import read_parquet_or_empty
 
-LOG_SCHEMA = StructType.fromDDL("generation int, run int, ingestion_timestamp timestamp, files long, rows long")
-LOADED_SCHEMA = StructType.fromDDL("file_path string, landed_at timestamp, rows long")
-TRACKED_SCHEMA = StructType.fromDDL("position int, column_name string, data_type string, first_seen timestamp")
+# Spark types of the type names a tracked schema uses.
+TYPES: dict[str, DataType] = {
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "timestamp": TimestampType(),
+    "string": StringType(),
+}
+
+
+def _schema(*fields: tuple[str, str]) -> StructType:
+    return StructType([StructField(name, TYPES[t]) for name, t in fields])
+
+
+LOG_SCHEMA = _schema(
+    ("generation", "int"), ("run", "int"), ("ingestion_timestamp", "timestamp"), ("files", "bigint"), ("rows", "bigint")
+)
+LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"), ("rows", "bigint"))
+TRACKED_SCHEMA = _schema(
+    ("position", "int"), ("column_name", "string"), ("data_type", "string"), ("first_seen", "timestamp")
+)
 LINEAGE = ("_rescued_data", "ingestion_timestamp", "source_file")
 HIDDEN_LINEAGE = ("source_landed_at", "source_line_no")
 
@@ -106,7 +133,7 @@ class BronzeTable:
     def _loaded(self, generation: int | None, runs: list[int]) -> DataFrame:
         if generation is None or not runs:
             return self.spark.createDataFrame([], LOADED_SCHEMA)
-        schema = StructType([*LOADED_SCHEMA.fields, StructField("run", _parse_datatype_string("int"))])
+        schema = StructType([*LOADED_SCHEMA.fields, StructField("run", IntegerType())])
         return (
             self.spark.read.schema(schema)
             .parquet(f"{self._gen(generation)}/loaded")
@@ -118,17 +145,14 @@ class BronzeTable:
         """The bronze table: every committed run of the current generation."""
         generation, runs = self._head()
         tracked = self._tracked(generation, runs)
-        fields = [StructField(name, _parse_datatype_string(t)) for name, t, _ in tracked]
-        schema = StructType(
-            [
-                *fields,
-                StructField("_rescued_data", _parse_datatype_string("string")),
-                StructField("ingestion_timestamp", _parse_datatype_string("timestamp")),
-                StructField("source_file", _parse_datatype_string("string")),
-                StructField("source_landed_at", _parse_datatype_string("timestamp")),
-                StructField("source_line_no", _parse_datatype_string("int")),
-                StructField("run", _parse_datatype_string("int")),
-            ]
+        schema = _schema(
+            *[(name, t) for name, t, _ in tracked],
+            ("_rescued_data", "string"),
+            ("ingestion_timestamp", "timestamp"),
+            ("source_file", "string"),
+            ("source_landed_at", "timestamp"),
+            ("source_line_no", "int"),
+            ("run", "int"),
         )
         if generation is None:
             df = self.spark.createDataFrame([], schema)
