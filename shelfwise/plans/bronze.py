@@ -86,7 +86,7 @@ class BronzeTable:
         spark: SparkSession,
         base: str,
         broadcast_limit: int = 2_000_000,
-        min_type_share: float = 0.99,
+        min_type_share: float = 0.9,
     ):
         self.spark = spark
         self.base = base.rstrip("/")
@@ -230,14 +230,19 @@ class BronzeTable:
             ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/schema/run={run}")
             totals = chosen.agg(F.count(F.lit(1)).alias("files"), F.sum("data_lines").alias("rows")).first()
             files, rows = int(totals["files"]), int(totals["rows"] or 0)
-            self.spark.createDataFrame([(generation, run, started, files, rows)], LOG_SCHEMA).coalesce(1).write.mode(
-                "append"
-            ).parquet(f"{self.base}/log")
+            self._commit(generation, run, started, files, rows)
             return LoadResult(generation, run, started, files, rows, tuple(name for name, _ in added))
         finally:
             chosen.unpersist()
 
 
+    def _commit(self, generation: int, run: int, started: dt.datetime, files: int, rows: int) -> None:
+        """Make a run visible: append its row to the log (one small file)."""
+        self.spark.createDataFrame([(generation, run, started, files, rows)], LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.base}/log")
+
+
 def load_schedule(versions: DataFrame, run_key) -> DataFrame:
     """Which version of each path an incremental load loads when runs are cut by ``run_key``.
 

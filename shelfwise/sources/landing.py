@@ -192,7 +192,7 @@ def typed_with_rescue(cells: DataFrame, schema: Sequence[tuple[str, str]], passt
     return cells.select(*typed, rescued.alias("_rescued_data"), *passthrough)
 
 
-def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.99) -> dict[str, str]:
+def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.9) -> dict[str, str]:
     """Pick a type per column: the narrowest of int, bigint, double, timestamp
     that at least ``min_share`` of the non-empty cells parse as, else string.
 
