@@ -384,3 +384,56 @@ def transaction_load_log(spark: SparkSession, tables: str) -> DataFrame:
         "rows_loaded",
         "ignored_versions",
     )
+
+
+# --- full refresh ---------------------------------------------------------------
+
+REFRESH_SCHEMA = (
+    "flow string, rows_in bigint, rows_out bigint, rows_dropped bigint, rows_warned bigint, failed boolean"
+)
+
+
+def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh bronze and the three silver tables into ``folder``; one outcome row per flow.
+
+    A flow whose fail rule is violated writes nothing and is reported as
+    failed; the other flows still run.
+    """
+    as_of = as_utc(as_of)
+    outcomes = []
+    bronze = BronzeTable(spark, f"{folder}/bronze_transactions")
+    bronze.load(_landing(spark, tables))
+    totals = bronze.read().agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_rescued_data").isNotNull()).alias("warned")
+    ).first()
+    outcomes.append(("bronze_transactions", totals["rows"], totals["rows"], 0, totals["warned"], False))
+    flows = [
+        (
+            "accounts",
+            acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of),
+            acc.ACCOUNT_RULES,
+            acc.CLUSTER_BY,
+            ("Id",),
+        ),
+        (
+            "product_catalog",
+            prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of),
+            prod.PRODUCT_RULES,
+            prod.CLUSTER_BY,
+            ("product_id",),
+        ),
+        ("inventory", inv.clean_inventory(read_table(spark, tables, "inventory"), as_of), inv.inventory_rules(as_of), (), ()),
+    ]
+    for flow, cleaned, rules, cluster_by, tie_breaker in flows:
+        report = rules.check(cleaned)
+        if report.failed:
+            outcomes.append((flow, report.rows_checked, 0, report.rows_dropped, report.rows_warned, True))
+            continue
+        write_table(rules.kept(cleaned), f"{folder}/{flow}", cluster_by=cluster_by, tie_breaker=tie_breaker)
+        outcomes.append((flow, report.rows_checked, report.rows_kept, report.rows_dropped, report.rows_warned, False))
+    return spark.createDataFrame(outcomes, REFRESH_SCHEMA)
+
+
+def refresh_outcome(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run one full refresh of all four flows and report rows read, written, dropped and warned."""
+    return refresh_all(spark, tables, shared_folder(spark, "refresh"), as_of)
