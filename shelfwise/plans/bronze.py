@@ -87,11 +87,18 @@ class BronzeTable:
         base: str,
         broadcast_limit: int = 2_000_000,
         min_type_share: float = 0.9,
+        inference_fraction: float = 1.0,
     ):
+        """``broadcast_limit``: most file versions per run joined by broadcast.
+        ``min_type_share``: share of a new column's non-empty cells that must
+        parse for it to get a non-text type. ``inference_fraction``: share of
+        the run's lines sampled to infer new columns' types (all by default).
+        """
         self.spark = spark
         self.base = base.rstrip("/")
         self.broadcast_limit = broadcast_limit
         self.min_type_share = min_type_share
+        self.inference_fraction = inference_fraction
 
     # -- state ---------------------------------------------------------------
 
@@ -192,26 +199,30 @@ class BronzeTable:
         lines = lines.select("file_path", "landed_at", "line_no", "line")
         if landed_until is not None:
             lines = lines.where(F.col("landed_at") <= F.lit(landed_until))
-        versions = landing.file_versions(lines).select("file_path", "landed_at", "header", "data_lines")
         loaded = self._loaded(generation, runs).select("file_path").distinct()
-        fresh = versions.join(loaded, on="file_path", how="left_anti")
+        fresh = landing.version_headers(lines).join(loaded, on="file_path", how="left_anti")
         chosen = landing.pick_version(fresh, latest=latest).persist()
         try:
-            layouts = landing.distinct_layouts(chosen)
-            if not layouts.headers:
+            summary = landing.summarize_layouts(chosen)
+            if not summary.total_files:
                 return None
+            layouts = summary.layouts
             tracked = self._tracked(generation, runs)
             known = [name for name, _, _ in tracked]
-            added = landing.columns_in_order(landing.layout_first_landing(chosen), known)
+            added = landing.columns_in_order(summary.first_landing, known)
             columns = known + [name for name, _ in added]
-            tagged = landing.data_lines_of(lines, chosen, layouts, self.broadcast_limit)
-            cells = landing.cells_by_name(tagged, layouts, columns)
-            inferred = landing.infer_types(cells, [name for name, _ in added], self.min_type_share)
+            tagged = landing.data_lines_of(lines, chosen, summary, self.broadcast_limit)
+            sample = tagged.sample(fraction=self.inference_fraction, seed=17) if self.inference_fraction < 1 else tagged
+            inferred = landing.infer_types(
+                landing.cells_by_name(sample, layouts, [name for name, _ in added]),
+                [name for name, _ in added],
+                self.min_type_share,
+            )
             schema_rows = [(name, t, seen) for name, t, seen in tracked] + [
                 (name, inferred[name], seen) for name, seen in added
             ]
             typed = landing.typed_with_rescue(
-                cells,
+                landing.cells_by_name(tagged, layouts, columns),
                 [(name, t) for name, t, _ in schema_rows],
                 passthrough=[
                     F.lit(started).cast("timestamp").alias("ingestion_timestamp"),
@@ -222,20 +233,24 @@ class BronzeTable:
             )
             folder = self._gen(generation)
             typed.write.mode("overwrite").parquet(f"{folder}/data/run={run}")
-            chosen.select("file_path", "landed_at", F.col("data_lines").alias("rows")).write.mode(
-                "overwrite"
-            ).parquet(f"{folder}/loaded/run={run}")
+            written = (
+                self.spark.read.parquet(f"{folder}/data/run={run}")
+                .groupBy(F.col("source_file").alias("file_path"), F.col("source_landed_at").alias("landed_at"))
+                .agg(F.count(F.lit(1)).alias("rows"))
+            )
+            record = chosen.join(written, on=["file_path", "landed_at"], how="left").select(
+                "file_path", "landed_at", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
+            )
+            record.write.mode("overwrite").parquet(f"{folder}/loaded/run={run}")
             self.spark.createDataFrame(
                 [(i + 1, name, t, seen) for i, (name, t, seen) in enumerate(schema_rows)], TRACKED_SCHEMA
             ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/schema/run={run}")
-            totals = chosen.agg(F.count(F.lit(1)).alias("files"), F.sum("data_lines").alias("rows")).first()
-            files, rows = int(totals["files"]), int(totals["rows"] or 0)
-            self._commit(generation, run, started, files, rows)
-            return LoadResult(generation, run, started, files, rows, tuple(name for name, _ in added))
+            rows = self.spark.read.parquet(f"{folder}/loaded/run={run}").agg(F.sum("rows")).first()[0] or 0
+            self._commit(generation, run, started, summary.total_files, int(rows))
+            return LoadResult(generation, run, started, summary.total_files, int(rows), tuple(n for n, _ in added))
         finally:
             chosen.unpersist()
 
-
     def _commit(self, generation: int, run: int, started: dt.datetime, files: int, rows: int) -> None:
         """Make a run visible: append its row to the log (one small file)."""
         self.spark.createDataFrame([(generation, run, started, files, rows)], LOG_SCHEMA).coalesce(1).write.mode(

@@ -72,11 +72,11 @@ def bronze_deduplicated(bronze_with_lineage: DataFrame) -> DataFrame:
 def scan_latest_text(lines: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
     """Latest version of every path, cells bound by header name, all as text."""
     lines = lines.select("file_path", "landed_at", "line_no", "line")
-    chosen = landing.pick_version(landing.file_versions(lines), latest=True)
-    layouts = landing.distinct_layouts(chosen)
-    columns = [name for name, _ in landing.columns_in_order(landing.layout_first_landing(chosen))]
-    tagged = landing.data_lines_of(lines, chosen, layouts, broadcast_limit)
-    cells = landing.cells_by_name(tagged, layouts, columns)
+    chosen = landing.pick_version(landing.version_headers(lines), latest=True)
+    summary = landing.summarize_layouts(chosen)
+    columns = [name for name, _ in landing.columns_in_order(summary.first_landing)]
+    tagged = landing.data_lines_of(lines, chosen, summary, broadcast_limit)
+    cells = landing.cells_by_name(tagged, summary.layouts, columns)
     return cells.select(*columns, F.col("file_path").alias("source_file"))
 
 

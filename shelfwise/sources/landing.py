@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shelfwise.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
+from shelfwise.sources.tables import spread
 
 LINE_SCHEMA = "file_path string, landed_at timestamp, line_no int, line string"
 VERSION_KEY = ("file_path", "landed_at")
@@ -53,17 +54,22 @@ def landed_files_as_lines(spark: SparkSession, directory: str, pattern: str = "*
     ).select("file_path", "landed_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def version_headers(lines: DataFrame) -> DataFrame:
+    """One row per file version with its header (line 1); a filter the Parquet scan receives."""
+    return lines.where(F.col("line_no") == 1).select(*VERSION_KEY, F.col("line").alias("header"))
+
+
 def file_versions(lines: DataFrame) -> DataFrame:
     """One row per file version: header, header width, non-empty data lines, version number, latest flag.
 
-    The per-version aggregate is combined map-side, so a very large file does
-    not gather its lines in one task; the version numbering then runs over the
-    small per-version table.
+    Line counts are a hash aggregate combined map-side, so a very large file
+    does not gather its lines in one task; the version numbering then runs
+    over the small per-version table.
     """
-    per_version = lines.groupBy(*VERSION_KEY).agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
-        F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).cast("long").alias("data_lines"),
+    counts = lines.groupBy(*VERSION_KEY).agg(
+        F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).cast("long").alias("data_lines")
     )
+    per_version = counts.join(version_headers(lines), on=list(VERSION_KEY), how="left")
     by_path = Window.partitionBy("file_path")
     return per_version.select(
         "file_path",
@@ -78,12 +84,36 @@ def file_versions(lines: DataFrame) -> DataFrame:
 
 def pick_version(versions: DataFrame, latest: bool) -> DataFrame:
     """One version per path: the earliest, or with ``latest`` the most recent landing."""
-    order = F.col("landed_at")
-    ranked = F.struct(order.alias("landed_at"), F.col("header"), F.col("data_lines"))
+    ranked = F.struct(F.col("landed_at"), F.col("header"))
     agg = F.max(ranked) if latest else F.min(ranked)
-    return versions.groupBy("file_path").agg(agg.alias("v")).select(
-        "file_path", "v.landed_at", "v.header", "v.data_lines"
+    return versions.groupBy("file_path").agg(agg.alias("v")).select("file_path", "v.landed_at", "v.header")
+
+
+@dataclass(frozen=True)
+class LayoutSummary:
+    """Per distinct header: earliest landing and number of file versions (a few rows)."""
+
+    first_landing: dict
+    files: dict
+
+    @property
+    def layouts(self) -> "Layouts":
+        return Layouts(tuple(sorted(self.first_landing)))
+
+    @property
+    def total_files(self) -> int:
+        return sum(self.files.values())
+
+
+def summarize_layouts(versions: DataFrame) -> LayoutSummary:
+    """Collect one row per distinct header (a handful of layouts, not one row per file)."""
+    rows = (
+        versions.groupBy("header")
+        .agg(F.min("landed_at").alias("first"), F.count(F.lit(1)).alias("files"))
+        .collect()
     )
+    known = [r for r in rows if r["header"] is not None]
+    return LayoutSummary({r["header"]: r["first"] for r in known}, {r["header"]: r["files"] for r in rows})
 
 
 def header_names(header: str) -> list[str]:
@@ -121,22 +151,19 @@ class Layouts:
         return seen
 
 
-def distinct_layouts(versions: DataFrame) -> Layouts:
-    """Collect the distinct header texts (a few layouts, not one per file)."""
-    rows = versions.select("header").where(F.col("header").isNotNull()).distinct().collect()
-    return Layouts(tuple(sorted(r["header"] for r in rows)))
-
-
-def data_lines_of(lines: DataFrame, versions: DataFrame, layouts: Layouts, broadcast_limit: int) -> DataFrame:
+def data_lines_of(
+    lines: DataFrame, versions: DataFrame, summary: LayoutSummary, broadcast_limit: int
+) -> DataFrame:
     """Non-empty data lines of the chosen versions, tagged with their layout number.
 
     The version table has one row per file; it is broadcast only when its
-    counted size is under ``broadcast_limit`` rows, else joined by shuffle
-    (adaptive execution splits a skewed file's partition).
+    counted size (``summary.total_files``) is under ``broadcast_limit`` rows,
+    else joined by shuffle, where adaptive execution splits a skewed file's
+    partition.
     """
-    tagged = versions.select(*VERSION_KEY, layouts.layout_id(F.col("header")).alias("layout"))
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    small = F.broadcast(tagged) if tagged.count() <= broadcast_limit else tagged
+    tagged = versions.select(*VERSION_KEY, summary.layouts.layout_id(F.col("header")).alias("layout"))
+    data = spread(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
+    small = F.broadcast(tagged) if summary.total_files <= broadcast_limit else tagged
     return data.join(small, on=list(VERSION_KEY), how="inner")
 
 
@@ -221,13 +248,7 @@ def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.9
     return result
 
 
-def layout_first_landing(versions: DataFrame) -> dict[str, object]:
-    """Earliest landing time of each distinct header layout (a few rows)."""
-    rows = versions.where(F.col("header").isNotNull()).groupBy("header").agg(F.min("landed_at").alias("first")).collect()
-    return {r["header"]: r["first"] for r in rows}
-
-
-def columns_in_order(first_landing: dict[str, object], known: Sequence[str] = ()) -> list[tuple[str, object]]:
+def columns_in_order(first_landing: dict, known: Sequence[str] = ()) -> list[tuple[str, object]]:
     """Known columns first, then each new column by the landing of the first
     layout naming it, then by its place in that header.
 

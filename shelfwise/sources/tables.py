@@ -57,6 +57,19 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
         raise
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input held in fewer partitions than the cluster has cores.
+
+    Small tables often arrive as one Parquet row group, which would run the
+    per-row work in one task. Inputs already split at least that finely (any
+    large table) are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs and state, under the cluster's checkpoint folder.
 
