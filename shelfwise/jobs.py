@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DEFAULT_AS_OF, as_utc, utc_date
-from shelfwise.operators.merge import KeyedTable
+from shelfwise.operators.merge import KeyedTable, VersionedTable
 from shelfwise.operators.quality import QualityReport
 from shelfwise.operators.scd import START, current_versions, versions_as_of
 from shelfwise.plans import accounts as acc
@@ -76,31 +76,34 @@ def refresh_table(
     return report
 
 
+def refresh_versioned(table: VersionedTable, cleaned: DataFrame, rules, cluster_by=(), tie_breaker=()) -> DataFrame:
+    """Count every rule, abort on a fail rule, then atomically replace ``table``'s contents."""
+    rules.check(cleaned).raise_on_failure()
+    return table.replace(rules.kept(cleaned), cluster_by=cluster_by, tie_breaker=tie_breaker)
+
+
 def silver_inventory_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild silver inventory from the whole inventory table, replacing its contents."""
     as_of = as_utc(as_of)
-    target = f"{shared_folder(spark, 'silver_inventory')}/table"
+    table = VersionedTable(spark, f"{shared_folder(spark, 'silver_inventory')}/table", inv.SILVER_INVENTORY_SCHEMA)
     cleaned = inv.clean_inventory(read_table(spark, tables, "inventory"), as_of)
-    refresh_table(cleaned, inv.inventory_rules(as_of), target)
-    return spark.read.parquet(target)
+    return refresh_versioned(table, cleaned, inv.inventory_rules(as_of))
 
 
 def silver_product_catalog(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the silver product catalog view, clustered by category and subcategory."""
     as_of = as_utc(as_of)
-    target = f"{shared_folder(spark, 'silver_product_catalog')}/view"
+    view = VersionedTable(spark, f"{shared_folder(spark, 'silver_product_catalog')}/view", prod.SILVER_PRODUCT_SCHEMA)
     cleaned = prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of)
-    refresh_table(cleaned, prod.PRODUCT_RULES, target, cluster_by=prod.CLUSTER_BY, tie_breaker=("product_id",))
-    return spark.read.parquet(target)
+    return refresh_versioned(view, cleaned, prod.PRODUCT_RULES, prod.CLUSTER_BY, ("product_id",))
 
 
 def silver_accounts_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild silver accounts in one batch from the current account snapshot."""
     as_of = as_utc(as_of)
-    target = f"{shared_folder(spark, 'silver_accounts')}/table"
+    table = VersionedTable(spark, f"{shared_folder(spark, 'silver_accounts')}/table", acc.SILVER_ACCOUNT_SCHEMA)
     cleaned = acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of)
-    refresh_table(cleaned, acc.ACCOUNT_RULES, target, cluster_by=acc.CLUSTER_BY, tie_breaker=("Id",))
-    return spark.read.parquet(target)
+    return refresh_versioned(table, cleaned, acc.ACCOUNT_RULES, acc.CLUSTER_BY, ("Id",))
 
 
 def silver_accounts_partial_source(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.latest import latest_by_key
-from shelfwise.sources.tables import read_parquet_or_empty
+from shelfwise.sources.tables import read_parquet_or_empty, write_table
 
 _LOG_SCHEMA = StructType.fromJson(
     {
@@ -32,14 +32,17 @@ _LOG_SCHEMA = StructType.fromJson(
 )
 
 
-class KeyedTable:
-    """A table holding one row per key, maintained by merges."""
+class VersionedTable:
+    """A Parquet table whose every change writes a complete new version.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | Sequence[str]):
+    Replacing the contents is atomic for readers: they keep reading the last
+    committed version until the new one is complete and logged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.keys = [key] if isinstance(key, str) else list(key)
 
     def current_version(self) -> int | None:
         log = read_parquet_or_empty(self.spark, f"{self.path}/log", _LOG_SCHEMA)
@@ -52,16 +55,37 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
-    def _commit(self, new_state: DataFrame, operation: str) -> DataFrame:
+    def replace(self, contents: DataFrame, cluster_by: Sequence[str] = (), tie_breaker: Sequence[str] = ()) -> DataFrame:
+        """Replace the contents (optionally clustered) and return the table as read back."""
+        return self._commit(contents, "replace", cluster_by, tie_breaker)
+
+    def _commit(
+        self, new_state: DataFrame, operation: str, cluster_by: Sequence[str] = (), tie_breaker: Sequence[str] = ()
+    ) -> DataFrame:
         version = (self.current_version() or 0) + 1
         target = f"{self.path}/v={version}"
-        new_state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+        write_table(
+            new_state.select(*self.schema.fieldNames()),
+            target,
+            mode="overwrite",
+            cluster_by=cluster_by,
+            tie_breaker=tie_breaker,
+        )
         entry = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc), operation)], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return self.read()
 
+
+
+class KeyedTable(VersionedTable):
+    """A table holding one row per key, maintained by merges."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = [key] if isinstance(key, str) else list(key)
+
     def upsert_replacing(self, upserts: DataFrame, affected_keys: DataFrame | None = None) -> DataFrame:
         """Replace stored rows of every affected key by that key's upsert row, if any.
 
