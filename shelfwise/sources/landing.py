@@ -37,10 +37,9 @@ def landed_files_as_lines(spark: SparkSession, directory: str, pattern: str = "*
     and split into numbered lines; the modification time is the landing time.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(directory)
+        .text(directory, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
