@@ -3,14 +3,14 @@
 Storage layout under one base folder (all written with Spark, so it works on
 any Hadoop file system)::
 
-    log/                          one row per committed load run (the commit point)
+    log/                          one row per committed load run (the commit point),
+                                  with the tracked schema after that run
     gen=<g>/data/run=<n>/         rows loaded by run n of generation g
     gen=<g>/loaded/run=<n>/       file versions loaded by that run
-    gen=<g>/schema/run=<n>/       tracked schema after that run
 
-A run writes its data, loaded-file record and schema into folders named by
-its run number, overwriting whatever a crashed attempt left there, and then
-appends its row to ``log``. Readers see only runs in the log, so a run that
+A run writes its data and loaded-file record into folders named by its run
+number, overwriting whatever a crashed attempt left there, and then appends
+its row to ``log``. Readers see only runs in the log, so a run that
 stops halfway is invisible and is simply redone: no file is lost or loaded
 twice. A full reload starts a new generation, which replaces the table, its
 schema and its loaded-file record together the moment its first run commits.
@@ -25,6 +25,7 @@ parse as its column's tracked type is NULL and kept as text in
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,14 @@ def _schema(*fields: tuple[str, str]) -> StructType:
 
 
 LOG_SCHEMA = _schema(
-    ("generation", "int"), ("run", "int"), ("ingestion_timestamp", "timestamp"), ("files", "bigint"), ("rows", "bigint")
+    ("generation", "int"),
+    ("run", "int"),
+    ("ingestion_timestamp", "timestamp"),
+    ("files", "bigint"),
+    ("rows", "bigint"),
+    ("tracked_schema", "string"),
 )
-LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"), ("rows", "bigint"))
+LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"))
 TRACKED_SCHEMA = _schema(
     ("position", "int"), ("column_name", "string"), ("data_type", "string"), ("first_seen", "timestamp")
 )
@@ -107,30 +113,26 @@ class BronzeTable:
 
     def _head(self) -> tuple[int | None, list[int]]:
         """Current generation and its committed runs (the log is one row per run)."""
-        rows = self.log().select("generation", "run").collect()
+        generation, runs, _ = self._state()
+        return generation, runs
+
+    def _state(self) -> tuple[int | None, list[int], list[tuple[str, str, object]]]:
+        """Current generation, its committed runs and the tracked schema after the last one."""
+        rows = self.log().select("generation", "run", "tracked_schema").collect()
         if not rows:
-            return None, []
+            return None, [], []
         generation = max(r["generation"] for r in rows)
-        return generation, sorted(r["run"] for r in rows if r["generation"] == generation)
+        mine = sorted((r for r in rows if r["generation"] == generation), key=lambda r: r["run"])
+        return generation, [r["run"] for r in mine], _decode_schema(mine[-1]["tracked_schema"])
 
     def _gen(self, generation: int) -> str:
         return f"{self.base}/gen={generation}"
 
     def tracked_schema(self) -> DataFrame:
         """The tracked CSV columns: position, name, type and first landing naming it."""
-        generation, runs = self._head()
-        if generation is None:
-            return self.spark.createDataFrame([], TRACKED_SCHEMA)
-        return self._schema_of(generation, runs[-1])
-
-    def _schema_of(self, generation: int, run: int) -> DataFrame:
-        return self.spark.read.schema(TRACKED_SCHEMA).parquet(f"{self._gen(generation)}/schema/run={run}")
-
-    def _tracked(self, generation: int | None, runs: list[int]) -> list[tuple[str, str, object]]:
-        if generation is None or not runs:
-            return []
-        rows = self._schema_of(generation, runs[-1]).orderBy("position").collect()
-        return [(r["column_name"], r["data_type"], r["first_seen"]) for r in rows]
+        _, _, tracked = self._state()
+        rows = [(i + 1, name, t, seen) for i, (name, t, seen) in enumerate(tracked)]
+        return self.spark.createDataFrame(rows, TRACKED_SCHEMA)
 
     def loaded_files(self) -> DataFrame:
         """File versions loaded by the committed runs of the current generation."""
@@ -150,8 +152,7 @@ class BronzeTable:
 
     def read(self, hidden_lineage: bool = False) -> DataFrame:
         """The bronze table: every committed run of the current generation."""
-        generation, runs = self._head()
-        tracked = self._tracked(generation, runs)
+        generation, runs, tracked = self._state()
         schema = _schema(
             *[(name, t) for name, t, _ in tracked],
             ("_rescued_data", "string"),
@@ -176,21 +177,22 @@ class BronzeTable:
         ``landed_until`` limits the run to versions landed up to that instant
         (for replaying a landing history). Returns None when nothing is new.
         """
-        generation, runs = self._head()
+        generation, runs, tracked = self._state()
         if generation is None:
             generation, runs = 1, []
-        return self._run(lines, generation, runs, landed_until)
+        return self._run(lines, generation, runs, tracked, landed_until)
 
     def reload(self, lines: DataFrame) -> LoadResult | None:
         """Replace table, schema and loaded-file record by one load of every path's latest version."""
         generation, _ = self._head()
-        return self._run(lines, (generation or 0) + 1, [], None, latest=True)
+        return self._run(lines, (generation or 0) + 1, [], [], None, latest=True)
 
     def _run(
         self,
         lines: DataFrame,
         generation: int,
         runs: list[int],
+        tracked: list[tuple[str, str, object]],
         landed_until: dt.datetime | None,
         latest: bool = False,
     ) -> LoadResult | None:
@@ -207,7 +209,6 @@ class BronzeTable:
             if not summary.total_files:
                 return None
             layouts = summary.layouts
-            tracked = self._tracked(generation, runs)
             known = [name for name, _, _ in tracked]
             added = landing.columns_in_order(summary.first_landing, known)
             columns = known + [name for name, _ in added]
@@ -233,29 +234,30 @@ class BronzeTable:
             )
             folder = self._gen(generation)
             typed.write.mode("overwrite").parquet(f"{folder}/data/run={run}")
-            written = (
-                self.spark.read.parquet(f"{folder}/data/run={run}")
-                .groupBy(F.col("source_file").alias("file_path"), F.col("source_landed_at").alias("landed_at"))
-                .agg(F.count(F.lit(1)).alias("rows"))
-            )
-            record = chosen.join(written, on=["file_path", "landed_at"], how="left").select(
-                "file_path", "landed_at", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
-            )
-            record.write.mode("overwrite").parquet(f"{folder}/loaded/run={run}")
-            self.spark.createDataFrame(
-                [(i + 1, name, t, seen) for i, (name, t, seen) in enumerate(schema_rows)], TRACKED_SCHEMA
-            ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/schema/run={run}")
-            rows = self.spark.read.parquet(f"{folder}/loaded/run={run}").agg(F.sum("rows")).first()[0] or 0
-            self._commit(generation, run, started, summary.total_files, int(rows))
+            chosen.select("file_path", "landed_at").write.mode("overwrite").parquet(f"{folder}/loaded/run={run}")
+            # Row count of the written run, answered from the Parquet footers.
+            rows = self.spark.read.parquet(f"{folder}/data/run={run}").count()
+            self._commit(generation, run, started, summary.total_files, int(rows), _encode_schema(schema_rows))
             return LoadResult(generation, run, started, summary.total_files, int(rows), tuple(n for n, _ in added))
         finally:
             chosen.unpersist()
 
-    def _commit(self, generation: int, run: int, started: dt.datetime, files: int, rows: int) -> None:
+    def _commit(
+        self, generation: int, run: int, started: dt.datetime, files: int, rows: int, schema_json: str
+    ) -> None:
         """Make a run visible: append its row to the log (one small file)."""
-        self.spark.createDataFrame([(generation, run, started, files, rows)], LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.base}/log")
+        entry = [(generation, run, started, files, rows, schema_json)]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/log")
+
+
+def _encode_schema(columns: list[tuple[str, str, object]]) -> str:
+    return json.dumps([[name, t, seen.isoformat() if seen is not None else None] for name, t, seen in columns])
+
+
+def _decode_schema(text: str | None) -> list[tuple[str, str, object]]:
+    if not text:
+        return []
+    return [(name, t, dt.datetime.fromisoformat(seen) if seen else None) for name, t, seen in json.loads(text)]
 
 
 def load_schedule(versions: DataFrame, run_key) -> DataFrame:
