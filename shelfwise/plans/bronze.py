@@ -91,7 +91,7 @@ class BronzeTable:
         self,
         spark: SparkSession,
         base: str,
-        broadcast_limit: int = 2_000_000,
+        broadcast_limit: int = 200_000,
         min_type_share: float = 0.9,
         inference_fraction: float = 1.0,
     ):

@@ -69,7 +69,7 @@ def bronze_deduplicated(bronze_with_lineage: DataFrame) -> DataFrame:
     return latest_by_key(rows, "transaction_id", ["source_landed_at", "source_file", "source_line_no"], columns)
 
 
-def scan_latest_text(lines: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def scan_latest_text(lines: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
     """Latest version of every path, cells bound by header name, all as text."""
     lines = lines.select("file_path", "landed_at", "line_no", "line")
     chosen = landing.pick_version(landing.version_headers(lines), latest=True)
@@ -80,15 +80,20 @@ def scan_latest_text(lines: DataFrame, broadcast_limit: int = 2_000_000) -> Data
     return cells.select(*columns, F.col("file_path").alias("source_file"))
 
 
-def preview_typed(lines: DataFrame, rows: int = 10, sample_fraction: float | None = None) -> DataFrame:
-    """A sample of ``rows`` landed rows, typed as an inferring CSV reader would type them.
+def typed_scan(lines: DataFrame, sample_fraction: float | None = None) -> DataFrame:
+    """Latest version of every file, header-bound, each column typed by inference.
 
-    Types are inferred over all latest versions (or a ``sample_fraction`` of
-    their rows); the limit is the point of a preview.
+    Types are inferred over all rows (or a ``sample_fraction`` of them); cells
+    that do not parse as their column's type are NULL and listed in
+    ``_rescued_data``.
     """
     text = scan_latest_text(lines)
     columns = [c for c in text.columns if c != "source_file"]
     basis = text.sample(fraction=sample_fraction, seed=7) if sample_fraction else text
     types = landing.infer_types(basis, columns)
-    typed = landing.typed_with_rescue(text, [(c, types[c]) for c in columns], passthrough=["source_file"])
-    return typed.drop("_rescued_data").limit(rows)
+    return landing.typed_with_rescue(text, [(c, types[c]) for c in columns], passthrough=["source_file"])
+
+
+def preview_typed(lines: DataFrame, rows: int = 10, sample_fraction: float | None = None) -> DataFrame:
+    """A sample of ``rows`` landed rows with header names and inferred types; the limit is the point."""
+    return typed_scan(lines, sample_fraction).drop("_rescued_data").limit(rows)

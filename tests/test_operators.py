@@ -147,3 +147,25 @@ def test_refresh_outcome_agrees_with_quality_metrics(spark, sf001):
     assert outcome["inventory"]["rows_out"] == jobs.silver_inventory_snapshot(spark, sf001).count()
     b = outcome["bronze_transactions"]
     assert b["rows_in"] == b["rows_out"] and b["rows_dropped"] == 0 and not b["failed"]
+
+
+def test_batch_hook_runs_on_a_stream(spark, sf0001):
+    from shelfwise.plans.batches import map_batches
+    from shelfwise.sources.tables import table_path
+    from shelfwise.streaming.gated import table_stream
+
+    path = table_path(sf0001, "account")
+    stream = current_versions(table_stream(spark, path, spark.read.parquet(path).schema)).select("Id", "Name", "Phone", "Website")
+    out = map_batches(stream, jobs._contact_card, jobs.CONTACT_CARD_SCHEMA)
+    folder = shared_folder(spark, "test_hook_stream")
+    query = (
+        out.writeStream.format("parquet")
+        .option("path", f"{folder}/table")
+        .option("checkpointLocation", f"{folder}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    streamed = spark.read.parquet(f"{folder}/table")
+    batch = jobs.account_batch_hook(spark, sf0001)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
