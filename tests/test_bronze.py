@@ -191,3 +191,14 @@ def test_mostly_unparsable_column_stays_text(spark):
     assert dict(bronze.dtypes)["amount"] == "string"
     assert sorted(r["amount"] for r in bronze.collect()) == ["4.5", "n/a", "none"]
     assert bronze.where("_rescued_data IS NOT NULL").count() == 0
+
+
+def test_shuffle_join_path_gives_the_same_rows(spark, sf0001):
+    lines = read_table(spark, sf0001, "landing_lines")
+    by_broadcast = BronzeTable(spark, f"{shared_folder(spark, 'test_bc')}/bronze")
+    by_shuffle = BronzeTable(spark, f"{shared_folder(spark, 'test_sj')}/bronze", broadcast_limit=0)
+    by_broadcast.load(lines)
+    by_shuffle.load(lines)
+    a = by_broadcast.read().drop("ingestion_timestamp")
+    b = by_shuffle.read().drop("ingestion_timestamp")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
