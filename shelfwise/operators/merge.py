@@ -1,39 +1,42 @@
-"""Upserts into a keyed Parquet table without a transactional table format.
-
-Each merge writes the complete new state into a fresh version folder
-(``<path>/v=<n>``) and then appends one row to the table's commit log
-(``<path>/log``). Readers take the highest committed version, so a merge that
-dies halfway leaves the previous state readable and a retry writes the same
-version again. The new state is computed with a key join (or a partially
-aggregated max), never by collecting keys.
+"""Replacements and upserts of Parquet tables without a transactional table format.
+
+Each change writes new data into a fresh version folder (``<path>/v=<n>``)
+and then appends one row to the table's commit log (``<path>/log``) naming
+the folders that make up the table from then on. Readers take the highest
+committed version, so a change that dies halfway leaves the previous state
+readable and a retry writes the same version again.
+
+A keyed table is split into hash buckets of its key. A merge reads and
+rewrites only the buckets its changes touch; the other buckets keep pointing
+at the folders of earlier versions. The new state is computed with a key
+join or a map-side combined max per key, never by collecting keys.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from shelfwise.operators.latest import latest_by_key
 from shelfwise.sources.tables import read_parquet_or_empty, write_table
 
-_LOG_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "version", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "committed_at", "type": "timestamp", "nullable": True, "metadata": {}},
-            {"name": "operation", "type": "string", "nullable": True, "metadata": {}},
-        ],
-    }
+_LOG_SCHEMA = StructType(
+    [
+        StructField("version", LongType()),
+        StructField("committed_at", TimestampType()),
+        StructField("operation", StringType()),
+        StructField("folders", StringType()),
+    ]
 )
 
 
 class VersionedTable:
-    """A Parquet table whose every change writes a complete new version.
+    """A Parquet table whose every change commits a new version.
 
     Replacing the contents is atomic for readers: they keep reading the last
     committed version until the new one is complete and logged.
@@ -44,47 +47,81 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def current_version(self) -> int | None:
+    def _head(self) -> tuple[int | None, dict[str, str]]:
+        """Latest committed version and its folders (by part name)."""
         log = read_parquet_or_empty(self.spark, f"{self.path}/log", _LOG_SCHEMA)
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        row = log.orderBy(F.col("version").desc()).select("version", "folders").first()
+        if row is None:
+            return None, {}
+        return int(row["version"]), json.loads(row["folders"])
+
+    def current_version(self) -> int | None:
+        return self._head()[0]
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        _, folders = self._head()
+        return self._read_folders(list(folders.values()))
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
+        paths = [f"{self.path}/{f}" for f in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def _log(self, version: int, operation: str, folders: dict[str, str]) -> None:
+        entry = [(version, dt.datetime.now(dt.timezone.utc), operation, json.dumps(folders, sort_keys=True))]
+        self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def replace(self, contents: DataFrame, cluster_by: Sequence[str] = (), tie_breaker: Sequence[str] = ()) -> DataFrame:
         """Replace the contents (optionally clustered) and return the table as read back."""
-        return self._commit(contents, "replace", cluster_by, tie_breaker)
-
-    def _commit(
-        self, new_state: DataFrame, operation: str, cluster_by: Sequence[str] = (), tie_breaker: Sequence[str] = ()
-    ) -> DataFrame:
         version = (self.current_version() or 0) + 1
-        target = f"{self.path}/v={version}"
+        folder = f"v={version}"
         write_table(
-            new_state.select(*self.schema.fieldNames()),
-            target,
+            contents.select(*self.schema.fieldNames()),
+            f"{self.path}/{folder}",
             mode="overwrite",
             cluster_by=cluster_by,
             tie_breaker=tie_breaker,
         )
-        entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), operation)], _LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        self._log(version, "replace", {"all": folder})
         return self.read()
 
 
-
 class KeyedTable(VersionedTable):
-    """A table holding one row per key, maintained by merges."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | Sequence[str]):
+    """A table holding one row per key, maintained by merges, stored in hash buckets of the key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str | Sequence[str],
+        buckets: int = 64,
+    ):
         super().__init__(spark, path, schema)
         self.keys = [key] if isinstance(key, str) else list(key)
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _merge(self, changes: DataFrame, new_state) -> DataFrame:
+        """Rewrite the buckets ``changes`` touch with ``new_state(stored rows of those buckets)``."""
+        version, folders = self._head()
+        version = (version or 0) + 1
+        touched = sorted(r[0] for r in changes.select(self._bucket()).distinct().collect())
+        if not touched:
+            return self.read()
+        stored = self._read_folders([folders[str(b)] for b in touched if str(b) in folders])
+        state = new_state(stored).withColumn("bucket", self._bucket())
+        target = f"{self.path}/v={version}"
+        state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+        written = read_parquet_or_empty(self.spark, target, StructType([StructField("bucket", LongType())]))
+        present = {int(r[0]) for r in written.select("bucket").distinct().collect()}
+        updated = {k: v for k, v in folders.items() if int(k) not in touched}
+        updated.update({str(b): f"v={version}/bucket={b}" for b in touched if b in present})
+        self._log(version, "merge", updated)
+        return self.read()
 
     def upsert_replacing(self, upserts: DataFrame, affected_keys: DataFrame | None = None) -> DataFrame:
         """Replace stored rows of every affected key by that key's upsert row, if any.
@@ -93,14 +130,22 @@ class KeyedTable(VersionedTable):
         upsert row; their stored rows are deleted.
         """
         affected = (affected_keys if affected_keys is not None else upserts).select(*self.keys).distinct()
-        stored = self.read()
-        untouched = stored.join(affected, on=self.keys, how="left_anti")
-        return self._commit(untouched.unionByName(upserts.select(*self.schema.fieldNames())), "upsert")
+        rows = upserts.select(*self.schema.fieldNames())
+
+        def new_state(stored: DataFrame) -> DataFrame:
+            untouched = stored.join(affected, on=self.keys, how="left_anti")
+            return untouched.unionByName(rows)
+
+        return self._merge(affected, new_state)
 
     def upsert_latest(self, changes: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Keep per key whichever of the stored row and the incoming rows is greatest by ``order``.
 
         A late change older than the stored state therefore changes nothing.
         """
-        combined = self.read().unionByName(changes.select(*self.schema.fieldNames()))
-        return self._commit(latest_by_key(combined, self.keys, order, self.schema.fieldNames()), "upsert_latest")
+        rows = changes.select(*self.schema.fieldNames())
+
+        def new_state(stored: DataFrame) -> DataFrame:
+            return latest_by_key(stored.unionByName(rows), self.keys, order, self.schema.fieldNames())
+
+        return self._merge(rows, new_state)

@@ -169,3 +169,18 @@ def test_batch_hook_runs_on_a_stream(spark, sf0001):
     streamed = spark.read.parquet(f"{folder}/table")
     batch = jobs.account_batch_hook(spark, sf0001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    schema = "inventory_id string, product_id string, store_id string, stock_quantity int, reorder_level int, warehouse_location string, last_stock_update timestamp"
+    table = KeyedTable(spark, f"{shared_folder(spark, 'test_buckets')}/table", inv.SILVER_INVENTORY_SCHEMA, "inventory_id", buckets=8)
+    first = spark.createDataFrame([(f"I{i}", "P", "S", i, 2, "a", dt.datetime(2024, 6, 1)) for i in range(40)], schema)
+    jobs.merge_inventory(table, first, DEFAULT_AS_OF)
+    _, before = table._head()
+    one = spark.createDataFrame([("I7", "P", "S", 70, 2, "a", dt.datetime(2024, 7, 1))], schema)
+    jobs.merge_inventory(table, one, DEFAULT_AS_OF)
+    version, after = table._head()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1 and after[changed.pop()].startswith(f"v={version}/")
+    rows = {r["inventory_id"]: r["stock_quantity"] for r in table.read().collect()}
+    assert len(rows) == 40 and rows["I7"] == 70 and rows["I8"] == 8
