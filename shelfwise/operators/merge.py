@@ -96,7 +96,7 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: StructType,
         key: str | Sequence[str],
-        buckets: int = 64,
+        buckets: int = 32,
     ):
         super().__init__(spark, path, schema)
         self.keys = [key] if isinstance(key, str) else list(key)
@@ -115,7 +115,10 @@ class KeyedTable(VersionedTable):
         stored = self._read_folders([folders[str(b)] for b in touched if str(b) in folders])
         state = new_state(stored).withColumn("bucket", self._bucket())
         target = f"{self.path}/v={version}"
-        state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+        # Range partitions over (bucket, key): each task writes one or two bucket
+        # folders, and a large bucket is split over several tasks.
+        ranged = state.repartitionByRange(F.col("bucket"), *[F.col(k) for k in self.keys])
+        ranged.write.mode("overwrite").partitionBy("bucket").parquet(target)
         written = read_parquet_or_empty(self.spark, target, StructType([StructField("bucket", LongType())]))
         present = {int(r[0]) for r in written.select("bucket").distinct().collect()}
         updated = {k: v for k, v in folders.items() if int(k) not in touched}
