@@ -93,18 +93,20 @@ class BronzeTable:
         base: str,
         broadcast_limit: int = 200_000,
         min_type_share: float = 0.9,
-        inference_fraction: float = 1.0,
+        inference_files: int = 1000,
     ):
         """``broadcast_limit``: most file versions per run joined by broadcast.
         ``min_type_share``: share of a new column's non-empty cells that must
-        parse for it to get a non-text type. ``inference_fraction``: share of
-        the run's lines sampled to infer new columns' types (all by default).
+        parse for it to get a non-text type. ``inference_files``: a new
+        column's type is inferred from the cells of at most this many of the
+        earliest landed files naming it, so a large backfill is not parsed
+        twice.
         """
         self.spark = spark
         self.base = base.rstrip("/")
         self.broadcast_limit = broadcast_limit
         self.min_type_share = min_type_share
-        self.inference_fraction = inference_fraction
+        self.inference_files = inference_files
 
     # -- state ---------------------------------------------------------------
 
@@ -213,12 +215,7 @@ class BronzeTable:
             added = landing.columns_in_order(summary.first_landing, known)
             columns = known + [name for name, _ in added]
             tagged = landing.data_lines_of(lines, chosen, summary, self.broadcast_limit)
-            sample = tagged.sample(fraction=self.inference_fraction, seed=17) if self.inference_fraction < 1 else tagged
-            inferred = landing.infer_types(
-                landing.cells_by_name(sample, layouts, [name for name, _ in added]),
-                [name for name, _ in added],
-                self.min_type_share,
-            )
+            inferred = self._infer(lines, chosen, summary, [name for name, _ in added])
             schema_rows = [(name, t, seen) for name, t, seen in tracked] + [
                 (name, inferred[name], seen) for name, seen in added
             ]
@@ -242,6 +239,30 @@ class BronzeTable:
         finally:
             chosen.unpersist()
 
+    def _infer(self, lines: DataFrame, chosen: DataFrame, summary, new_columns: list[str]) -> dict[str, str]:
+        """Types of the new columns, from the earliest landed files of the layouts naming them."""
+        if not new_columns:
+            return {}
+        layouts = summary.layouts
+        naming = [h for h, names in zip(layouts.headers, layouts.names) if set(names) & set(new_columns)]
+        if any(summary.files[h] > self.inference_files for h in naming):
+            # Sampling is the point here: each layout's earliest files stand for it
+            # (a per-partition top-k, merged; no layout is gathered in one task).
+            parts = [
+                chosen.where(F.col("header") == F.lit(h)).orderBy("landed_at", "file_path").limit(self.inference_files)
+                for h in naming
+            ]
+            basis = parts[0]
+            for part in parts[1:]:
+                basis = basis.unionByName(part)
+            summary = landing.summarize_layouts(basis)
+        else:
+            basis = chosen.where(F.col("header").isin(naming))
+        sample = landing.data_lines_of(lines, basis, summary, self.broadcast_limit)
+        return landing.infer_types(
+            landing.cells_by_name(sample, summary.layouts, new_columns), new_columns, self.min_type_share
+        )
+
     def _commit(
         self, generation: int, run: int, started: dt.datetime, files: int, rows: int, schema_json: str
     ) -> None:

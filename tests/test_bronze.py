@@ -202,3 +202,11 @@ def test_shuffle_join_path_gives_the_same_rows(spark, sf0001):
     a = by_broadcast.read().drop("ingestion_timestamp")
     b = by_shuffle.read().drop("ingestion_timestamp")
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_types_inferred_from_a_few_early_files(spark, sf0001):
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_few')}/bronze", inference_files=5)
+    table.load(read_table(spark, sf0001, "landing_lines"))
+    types = dict(table.read().dtypes)
+    for c, t in model.EXPECTED_TYPES.items():
+        assert types[c] == t, (c, types[c])
