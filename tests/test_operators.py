@@ -184,3 +184,46 @@ def test_merge_rewrites_only_touched_buckets(spark):
     assert len(changed) == 1 and after[changed.pop()].startswith(f"v={version}/")
     rows = {r["inventory_id"]: r["stock_quantity"] for r in table.read().collect()}
     assert len(rows) == 40 and rows["I7"] == 70 and rows["I8"] == 8
+
+
+INVENTORY_DDL = (
+    "inventory_id string, product_id string, store_id string, stock_quantity int, reorder_level int, "
+    "warehouse_location string, last_stock_update timestamp"
+)
+
+
+def test_stream_picks_up_appended_files_once(spark):
+    from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
+
+    folder = shared_folder(spark, "test_append")
+    source = f"{folder}/source"
+    day = dt.datetime(2024, 6, 1)
+    part1 = spark.createDataFrame([(f"I{i}", "P", "S", i, 5, "a", day) for i in range(10)], INVENTORY_DDL)
+    part1.coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        stream = table_stream(spark, source, part1.schema)
+        run_gated_stream(stream, inv.clean_inventory, inv.inventory_rules(), f"{folder}/table", f"{folder}/ck")
+        return read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA).count()
+
+    assert run() == 10
+    part2 = spark.createDataFrame([(f"J{i}", "P", "S", i, 5, "a", day) for i in range(4)] + [("", "P", "S", 1, 1, "a", day)], INVENTORY_DDL)
+    part2.coalesce(1).write.mode("append").parquet(source)
+    assert run() == 14
+    assert run() == 14
+
+
+def test_stream_fail_rule_stops_before_writing(spark):
+    from pyspark.errors import StreamingQueryException
+
+    from shelfwise.streaming.gated import run_gated_stream, table_stream
+
+    folder = shared_folder(spark, "test_stream_fail")
+    account = _accounts(spark, [("A1", "ok", False, T1, None), (None, "x", False, T1, None)])
+    account.coalesce(1).write.parquet(f"{folder}/source")
+    stream = current_versions(table_stream(spark, f"{folder}/source", account.schema))
+    with pytest.raises(StreamingQueryException) as err:
+        run_gated_stream(stream, acc.clean_accounts, acc.ACCOUNT_RULES, f"{folder}/table", f"{folder}/ck")
+    assert "valid_account_id" in str(err.value)
+    with pytest.raises(Exception):
+        spark.read.parquet(f"{folder}/table").count()
