@@ -33,7 +33,7 @@ from shelfwise.plans.bronze_reports import (
     scan_latest_text,
 )
 from shelfwise.sources import landing
-from shelfwise.sources.tables import read_table, shared_folder, write_table
+from shelfwise.sources.tables import read_table, shared_folder, spread, write_table
 from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
 from shelfwise.sources.tables import table_path
 
@@ -41,6 +41,11 @@ from shelfwise.sources.tables import table_path
 DEFAULT_SNAPSHOT_AT = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
 
 
+def _input(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """An input table for per-row cleaning, spread over the cores if it arrives in few partitions."""
+    return spread(read_table(spark, tables, name))
+
+
 # --- snapshots of versioned tables -------------------------------------------
 
 
@@ -86,7 +91,7 @@ def silver_inventory_snapshot(spark: SparkSession, tables: str, as_of: dt.dateti
     """Rebuild silver inventory from the whole inventory table, replacing its contents."""
     as_of = as_utc(as_of)
     table = VersionedTable(spark, f"{shared_folder(spark, 'silver_inventory')}/table", inv.SILVER_INVENTORY_SCHEMA)
-    cleaned = inv.clean_inventory(read_table(spark, tables, "inventory"), as_of)
+    cleaned = inv.clean_inventory(_input(spark, tables, "inventory"), as_of)
     return refresh_versioned(table, cleaned, inv.inventory_rules(as_of))
 
 
@@ -94,7 +99,7 @@ def silver_product_catalog(spark: SparkSession, tables: str, as_of: dt.datetime
     """Refresh the silver product catalog view, clustered by category and subcategory."""
     as_of = as_utc(as_of)
     view = VersionedTable(spark, f"{shared_folder(spark, 'silver_product_catalog')}/view", prod.SILVER_PRODUCT_SCHEMA)
-    cleaned = prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of)
+    cleaned = prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of)
     return refresh_versioned(view, cleaned, prod.PRODUCT_RULES, prod.CLUSTER_BY, ("product_id",))
 
 
@@ -102,7 +107,7 @@ def silver_accounts_snapshot(spark: SparkSession, tables: str, as_of: dt.datetim
     """Rebuild silver accounts in one batch from the current account snapshot."""
     as_of = as_utc(as_of)
     table = VersionedTable(spark, f"{shared_folder(spark, 'silver_accounts')}/table", acc.SILVER_ACCOUNT_SCHEMA)
-    cleaned = acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of)
+    cleaned = acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of)
     return refresh_versioned(table, cleaned, acc.ACCOUNT_RULES, acc.CLUSTER_BY, ("Id",))
 
 
@@ -113,7 +118,7 @@ def silver_accounts_partial_source(
     absent: tuple[str, ...] = ("NumberOfEmployees", "ShippingState", "Description"),
 ) -> DataFrame:
     """Silver accounts over a source lacking some columns (typed NULLs, fallbacks)."""
-    account = read_table(spark, tables, "account").drop(*absent)
+    account = _input(spark, tables, "account").drop(*absent)
     return acc.silver_accounts(account, as_utc(as_of))
 
 
@@ -129,7 +134,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFra
 def account_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the account rows the drop rules remove to a quarantine table."""
     return _write_and_read(
-        spark, acc.account_quarantine(read_table(spark, tables, "account"), as_utc(as_of)), "account_quarantine"
+        spark, acc.account_quarantine(_input(spark, tables, "account"), as_utc(as_of)), "account_quarantine"
     )
 
 
@@ -137,7 +142,7 @@ def product_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DE
     """Write the product rows the drop rules remove to a quarantine table."""
     return _write_and_read(
         spark,
-        prod.product_quarantine(read_table(spark, tables, "product_catalog"), as_utc(as_of)),
+        prod.product_quarantine(_input(spark, tables, "product_catalog"), as_utc(as_of)),
         "product_quarantine",
     )
 
@@ -145,7 +150,7 @@ def product_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DE
 def inventory_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the inventory rows the drop rules remove to a quarantine table."""
     return _write_and_read(
-        spark, inv.inventory_quarantine(read_table(spark, tables, "inventory"), as_utc(as_of)), "inventory_quarantine"
+        spark, inv.inventory_quarantine(_input(spark, tables, "inventory"), as_utc(as_of)), "inventory_quarantine"
     )
 
 
@@ -214,7 +219,7 @@ def merge_accounts(table: KeyedTable, account: DataFrame, as_of: dt.datetime) ->
 def silver_accounts_merge(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Maintain silver accounts at one row per Id by upserting instead of appending."""
     table = KeyedTable(spark, f"{shared_folder(spark, 'silver_accounts_merge')}/table", acc.SILVER_ACCOUNT_SCHEMA, "Id")
-    return merge_accounts(table, read_table(spark, tables, "account"), as_utc(as_of))
+    return merge_accounts(table, _input(spark, tables, "account"), as_utc(as_of))
 
 
 def merge_inventory(table: KeyedTable, inventory: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -227,11 +232,11 @@ def inventory_latest(spark: SparkSession, tables: str, as_of: dt.datetime = DEFA
     table = KeyedTable(
         spark, f"{shared_folder(spark, 'inventory_latest')}/table", inv.SILVER_INVENTORY_SCHEMA, "inventory_id"
     )
-    return merge_inventory(table, read_table(spark, tables, "inventory"), as_utc(as_of))
+    return merge_inventory(table, _input(spark, tables, "inventory"), as_utc(as_of))
 
 
 def _latest_inventory(spark: SparkSession, tables: str, as_of: dt.datetime) -> DataFrame:
-    return inv.latest_inventory(inv.silver_inventory(read_table(spark, tables, "inventory"), as_of))
+    return inv.latest_inventory(inv.silver_inventory(_input(spark, tables, "inventory"), as_of))
 
 
 def reorder_list(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -257,9 +262,9 @@ def quality_metrics(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAU
     """Rows checked and violations of all sixteen rules of the three silver tables."""
     as_of = as_utc(as_of)
     parts = [
-        (acc.ACCOUNT_RULES, acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of)),
-        (prod.PRODUCT_RULES, prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of)),
-        (inv.inventory_rules(as_of), inv.clean_inventory(read_table(spark, tables, "inventory"), as_of)),
+        (acc.ACCOUNT_RULES, acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of)),
+        (prod.PRODUCT_RULES, prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of)),
+        (inv.inventory_rules(as_of), inv.clean_inventory(_input(spark, tables, "inventory"), as_of)),
     ]
     frames = [rules.metrics_rows(rules.measure(df)) for rules, df in parts]
     result = frames[0]
@@ -413,19 +418,19 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
     flows = [
         (
             "accounts",
-            acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of),
+            acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of),
             acc.ACCOUNT_RULES,
             acc.CLUSTER_BY,
             ("Id",),
         ),
         (
             "product_catalog",
-            prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of),
+            prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of),
             prod.PRODUCT_RULES,
             prod.CLUSTER_BY,
             ("product_id",),
         ),
-        ("inventory", inv.clean_inventory(read_table(spark, tables, "inventory"), as_of), inv.inventory_rules(as_of), (), ()),
+        ("inventory", inv.clean_inventory(_input(spark, tables, "inventory"), as_of), inv.inventory_rules(as_of), (), ()),
     ]
     for flow, cleaned, rules, cluster_by, tie_breaker in flows:
         report = rules.check(cleaned)

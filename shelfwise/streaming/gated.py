@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.quality import RuleSet
-from shelfwise.sources.tables import clustered
+from shelfwise.sources.tables import clustered, spread
 
 
 def run_gated_stream(
@@ -33,7 +33,7 @@ def run_gated_stream(
     """Process every available input of ``source`` in micro-batches, then stop."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = transform(batch)
+        cleaned = transform(spread(batch))
         report = rules.check(cleaned)
         report.raise_on_failure()
         kept = rules.kept(cleaned)
