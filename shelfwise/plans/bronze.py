@@ -70,7 +70,6 @@ LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"))
 TRACKED_SCHEMA = _schema(
     ("position", "int"), ("column_name", "string"), ("data_type", "string"), ("first_seen", "timestamp")
 )
-LINEAGE = ("_rescued_data", "ingestion_timestamp", "source_file")
 HIDDEN_LINEAGE = ("source_landed_at", "source_line_no")
 
 
@@ -241,26 +240,8 @@ class BronzeTable:
 
     def _infer(self, lines: DataFrame, chosen: DataFrame, summary, new_columns: list[str]) -> dict[str, str]:
         """Types of the new columns, from the earliest landed files of the layouts naming them."""
-        if not new_columns:
-            return {}
-        layouts = summary.layouts
-        naming = [h for h, names in zip(layouts.headers, layouts.names) if set(names) & set(new_columns)]
-        if any(summary.files[h] > self.inference_files for h in naming):
-            # Sampling is the point here: each layout's earliest files stand for it
-            # (a per-partition top-k, merged; no layout is gathered in one task).
-            parts = [
-                chosen.where(F.col("header") == F.lit(h)).orderBy("landed_at", "file_path").limit(self.inference_files)
-                for h in naming
-            ]
-            basis = parts[0]
-            for part in parts[1:]:
-                basis = basis.unionByName(part)
-            summary = landing.summarize_layouts(basis)
-        else:
-            basis = chosen.where(F.col("header").isin(naming))
-        sample = landing.data_lines_of(lines, basis, summary, self.broadcast_limit)
-        return landing.infer_types(
-            landing.cells_by_name(sample, summary.layouts, new_columns), new_columns, self.min_type_share
+        return landing.infer_from_earliest_files(
+            lines, chosen, summary, new_columns, self.inference_files, self.min_type_share, self.broadcast_limit
         )
 
     def _commit(

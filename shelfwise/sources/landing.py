@@ -20,14 +20,12 @@ from pyspark.sql import Window
 from shelfwise.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
 from shelfwise.sources.tables import spread
 
-LINE_SCHEMA = "file_path string, landed_at timestamp, line_no int, line string"
 VERSION_KEY = ("file_path", "landed_at")
 
 # RFC 4180 reading: fields quoted by '"', a doubled '""' inside a quoted field.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SUPPORTED_TYPES = ("int", "bigint", "double", "timestamp", "string")
 
 
 def landed_files_as_lines(spark: SparkSession, directory: str, pattern: str = "*.csv") -> DataFrame:
@@ -261,3 +259,41 @@ def columns_in_order(first_landing: dict, known: Sequence[str] = ()) -> list[tup
                 seen.add(name)
                 added.append((name, landed))
     return added
+
+
+def infer_from_earliest_files(
+    lines: DataFrame,
+    versions: DataFrame,
+    summary: LayoutSummary,
+    columns: Sequence[str],
+    files_per_layout: int = 1000,
+    min_share: float = 0.9,
+    broadcast_limit: int = 200_000,
+) -> dict[str, str]:
+    """Infer types of ``columns`` from the earliest ``files_per_layout`` files of each layout naming them.
+
+    Sampling is the point here: a layout's earliest files stand for it, so
+    inference costs the same for a day's drop and for a multi-year backfill.
+    Each layout's files are picked with a per-partition top-k that is merged,
+    so no layout is gathered in one task.
+    """
+    columns = list(columns)
+    if not columns:
+        return {}
+    layouts = summary.layouts
+    naming = [h for h, names in zip(layouts.headers, layouts.names) if set(names) & set(columns)]
+    if not naming:
+        return {c: "string" for c in columns}
+    if any(summary.files[h] > files_per_layout for h in naming):
+        parts = [
+            versions.where(F.col("header") == F.lit(h)).orderBy("landed_at", "file_path").limit(files_per_layout)
+            for h in naming
+        ]
+        basis = parts[0]
+        for part in parts[1:]:
+            basis = basis.unionByName(part)
+        summary = summarize_layouts(basis)
+    else:
+        basis = versions.where(F.col("header").isin(naming))
+    sample = data_lines_of(lines, basis, summary, broadcast_limit)
+    return infer_types(cells_by_name(sample, summary.layouts, columns), columns, min_share)

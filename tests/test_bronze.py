@@ -210,3 +210,17 @@ def test_types_inferred_from_a_few_early_files(spark, sf0001):
     types = dict(table.read().dtypes)
     for c, t in model.EXPECTED_TYPES.items():
         assert types[c] == t, (c, types[c])
+
+
+def test_preview_has_ten_typed_rows(spark, sf0001):
+    preview = jobs.transactions_preview(spark, sf0001)
+    rows = preview.collect()
+    assert len(rows) == 10
+    types = dict(preview.dtypes)
+    for c, t in model.EXPECTED_TYPES.items():
+        assert types[c] == t, (c, types[c])
+    scan = jobs.csv_batch_scan(spark, sf0001)
+    lines = [r.asDict() for r in read_table(spark, sf0001, "landing_lines").collect()]
+    order, _ = model.load(lines, latest=True)
+    assert scan.columns == [*order, "source_file"]
+    assert all(t == "string" for _, t in scan.dtypes)
