@@ -216,6 +216,25 @@ def typed_with_rescue(cells: DataFrame, schema: Sequence[tuple[str, str]], passt
     return cells.select(*typed, rescued.alias("_rescued_data"), *passthrough)
 
 
+def cell_kind(raw: Column) -> Column:
+    """Narrowest type a cell parses as: 0 int, 1 bigint, 2 double, 3 timestamp, 4 text.
+
+    Every int also parses as bigint and double, and every bigint as double, so
+    one short-circuit classification per cell answers all four questions.
+    """
+    # Numbers and timestamps start with a digit, a sign or a point; other text
+    # is classified without running the patterns.
+    starts_like_number = F.substring(raw, 1, 1).isin(*"0123456789+-.")
+    return (
+        F.when(~starts_like_number, F.lit(4))
+        .when(raw.rlike(INTEGER_PATTERN) & raw.try_cast("int").isNotNull(), F.lit(0))
+        .when(raw.rlike(INTEGER_PATTERN) & raw.try_cast("bigint").isNotNull(), F.lit(1))
+        .when(typed_value(raw, "double").isNotNull(), F.lit(2))
+        .when(typed_value(raw, "timestamp").isNotNull(), F.lit(3))
+        .otherwise(F.lit(4))
+    )
+
+
 def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.9) -> dict[str, str]:
     """Pick a type per column: the narrowest of int, bigint, double, timestamp
     that at least ``min_share`` of the non-empty cells parse as, else string.
@@ -225,13 +244,18 @@ def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.9
     """
     if not columns:
         return {}
+    kinds = cells.select(*[F.when(F.col(c).isNotNull(), cell_kind(F.col(c))).alias(f"k{i}") for i, c in enumerate(columns)])
     aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        aggs.append(F.count(v).alias(f"n{i}"))
-        for t in ("int", "bigint", "double", "timestamp"):
-            aggs.append(F.count(typed_value(v, t)).alias(f"{t}{i}"))
-    row = cells.agg(*aggs).first()
+    for i in range(len(columns)):
+        k = F.col(f"k{i}")
+        aggs += [
+            F.count(k).alias(f"n{i}"),
+            F.count_if(k == 0).alias(f"int{i}"),
+            F.count_if(k <= 1).alias(f"bigint{i}"),
+            F.count_if(k <= 2).alias(f"double{i}"),
+            F.count_if(k == 3).alias(f"timestamp{i}"),
+        ]
+    row = kinds.agg(*aggs).first()
     result = {}
     for i, c in enumerate(columns):
         n = row[f"n{i}"]
@@ -244,7 +268,6 @@ def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.9
         result[c] = chosen
     return result
 
-
 def columns_in_order(first_landing: dict, known: Sequence[str] = ()) -> list[tuple[str, object]]:
     """Known columns first, then each new column by the landing of the first
     layout naming it, then by its place in that header.
