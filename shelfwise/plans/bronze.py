@@ -93,19 +93,21 @@ class BronzeTable:
         broadcast_limit: int = 200_000,
         min_type_share: float = 0.9,
         inference_files: int = 1000,
+        max_layouts: int = landing.MAX_LAYOUTS,
     ):
         """``broadcast_limit``: most file versions per run joined by broadcast.
         ``min_type_share``: share of a new column's non-empty cells that must
         parse for it to get a non-text type. ``inference_files``: a new
         column's type is inferred from the cells of at most this many of the
         earliest landed files naming it, so a large backfill is not parsed
-        twice.
+        twice. ``max_layouts``: most distinct header lines a run accepts.
         """
         self.spark = spark
         self.base = base.rstrip("/")
         self.broadcast_limit = broadcast_limit
         self.min_type_share = min_type_share
         self.inference_files = inference_files
+        self.max_layouts = max_layouts
 
     # -- state ---------------------------------------------------------------
 
@@ -206,7 +208,7 @@ class BronzeTable:
         fresh = landing.version_headers(lines).join(loaded, on="file_path", how="left_anti")
         chosen = landing.pick_version(fresh, latest=latest).persist()
         try:
-            summary = landing.summarize_layouts(chosen)
+            summary = landing.summarize_layouts(chosen, self.max_layouts)
             if not summary.total_files:
                 return None
             layouts = summary.layouts

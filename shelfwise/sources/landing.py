@@ -102,13 +102,31 @@ class LayoutSummary:
         return sum(self.files.values())
 
 
-def summarize_layouts(versions: DataFrame) -> LayoutSummary:
-    """Collect one row per distinct header (a handful of layouts, not one row per file)."""
+# Most distinct header layouts a landing area may show; more means files
+# without headers or a wrong source, and loading stops instead of guessing.
+MAX_LAYOUTS = 1000
+
+
+class TooManyLayouts(RuntimeError):
+    """The files name more distinct headers than a landing area plausibly holds."""
+
+
+def summarize_layouts(versions: DataFrame, max_layouts: int = MAX_LAYOUTS) -> LayoutSummary:
+    """Collect one row per distinct header (a handful of layouts, not one row per file).
+
+    At most ``max_layouts`` rows are brought to the driver; beyond that the
+    load stops with an error.
+    """
     rows = (
         versions.groupBy("header")
         .agg(F.min("landed_at").alias("first"), F.count(F.lit(1)).alias("files"))
+        .limit(max_layouts + 1)
         .collect()
     )
+    if len(rows) > max_layouts:
+        raise TooManyLayouts(
+            f"more than {max_layouts} distinct header lines: are these files without a header row?"
+        )
     known = [r for r in rows if r["header"] is not None]
     return LayoutSummary({r["header"]: r["first"] for r in known}, {r["header"]: r["files"] for r in rows})
 

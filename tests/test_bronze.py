@@ -224,3 +224,14 @@ def test_preview_has_ten_typed_rows(spark, sf0001):
     order, _ = model.load(lines, latest=True)
     assert scan.columns == [*order, "source_file"]
     assert all(t == "string" for _, t in scan.dtypes)
+
+
+def test_files_without_headers_stop_the_load(spark):
+    from shelfwise.sources.landing import TooManyLayouts
+
+    # Made-up files whose first line is data, so every "header" differs.
+    files = [(f"d/{i}.csv", _t(2), [f"{i},S1,1.0,2024-01-01 10:00:00", f"{i + 100},S1,2.0,2024-01-01 11:00:00"]) for i in range(6)]
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_noheader')}/bronze", max_layouts=5)
+    with pytest.raises(TooManyLayouts):
+        table.load(_lines(spark, files))
+    assert table.read().count() == 0
