@@ -38,3 +38,22 @@ def test_directory_files_load_by_header(spark):
     assert rows[3]["store_id"] == "S2" and rows[3]["notes"] == 'said "hi", left'
     assert rows[3]["source_file"].endswith("2024/01/03/b.csv")
     assert table.load(landed_files_as_lines(spark, landing)) is None
+
+
+def test_streamed_landing_directory_loads_new_files_once(spark):
+    from shelfwise.streaming.landing import ingest_landing_directory
+
+    landing = tempfile.mkdtemp(prefix="landing-stream-")
+    folder = shared_folder(spark, "test_landing_stream")
+    table = BronzeTable(spark, f"{folder}/bronze")
+    _write(landing, "a.csv", "transaction_id,amount\n1,1.5\n2,2.5\n", 1704160800)
+    ingest_landing_directory(table, landing, f"{folder}/ck", max_files_per_trigger=1)
+    assert sorted(r["transaction_id"] for r in table.read().collect()) == [1, 2]
+
+    _write(landing, "b.csv", "amount,transaction_id,channel\n3.5,3,web\n", 1704247200)
+    ingest_landing_directory(table, landing, f"{folder}/ck")
+    rows = {r["transaction_id"]: r for r in table.read().collect()}
+    assert sorted(rows) == [1, 2, 3] and rows[3]["channel"] == "web" and rows[1]["channel"] is None
+
+    ingest_landing_directory(table, landing, f"{folder}/ck")
+    assert table.read().count() == 3
