@@ -227,3 +227,30 @@ def test_stream_fail_rule_stops_before_writing(spark):
     assert "valid_account_id" in str(err.value)
     with pytest.raises(Exception):
         spark.read.parquet(f"{folder}/table").count()
+
+
+def test_clustered_write_gives_sorted_disjoint_file_ranges(spark, sf001):
+    from shelfwise.sources.tables import write_table
+
+    target = f"{shared_folder(spark, 'test_cluster')}/table"
+    kept = acc.silver_accounts(read_table(spark, sf001, "account"))
+    # Small data would otherwise be coalesced into a single file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_table(kept, target, cluster_by=acc.CLUSTER_BY, tie_breaker=("Id",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = spark.read.parquet(target).select(
+        F.col("_metadata.file_path").alias("f"), F.struct("Industry", "Type", "Id").alias("k")
+    ).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["f"], []).append(tuple("" if v is None else v for v in r["k"]))
+    assert len(by_file) > 1
+    ranges = []
+    for keys in by_file.values():
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
