@@ -103,3 +103,8 @@ def typed_scan(lines: DataFrame, inference_files: int = 1000, broadcast_limit: i
 def preview_typed(lines: DataFrame, rows: int = 10, inference_files: int = 1000) -> DataFrame:
     """A sample of ``rows`` landed rows with header names and inferred types; the limit is the point."""
     return typed_scan(lines, inference_files).drop("_rescued_data").limit(rows)
+
+
+def read_csv_directory(spark, directory: str, pattern: str = "*.csv", inference_files: int = 1000) -> DataFrame:
+    """Read a directory of CSV files with headers: cells bound by header name, types inferred."""
+    return typed_scan(landing.landed_files_as_lines(spark, directory, pattern), inference_files)

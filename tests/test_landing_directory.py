@@ -57,3 +57,14 @@ def test_streamed_landing_directory_loads_new_files_once(spark):
 
     ingest_landing_directory(table, landing, f"{folder}/ck")
     assert table.read().count() == 3
+
+
+def test_read_csv_directory_types_columns(spark):
+    from shelfwise.plans.bronze_reports import read_csv_directory
+
+    folder = tempfile.mkdtemp(prefix="csv-dir-")
+    _write(folder, "x/1.csv", "id,price,when,label\n1,2.5,2024-01-01 00:00:00,a\n2,3,2024-01-02 00:00:00,b\n", 1704160800)
+    _write(folder, "x/2.csv", "label,id\nc,3\n", 1704247200)
+    df = read_csv_directory(spark, folder)
+    assert df.dtypes[:4] == [("id", "int"), ("price", "double"), ("when", "timestamp"), ("label", "string")]
+    assert sorted((r["id"], r["label"]) for r in df.collect()) == [(1, "a"), (2, "b"), (3, "c")]
