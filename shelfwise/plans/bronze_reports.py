@@ -46,19 +46,44 @@ def csv_columns(bronze: DataFrame) -> list[str]:
 def bronze_duplicates(bronze: DataFrame) -> DataFrame:
     """Ids found in more than one row: copies, distinct files, and whether the copies differ.
 
-    Min and max of the row's CSV values are combined map-side, so a hot id
-    does not pile its rows into one task; the copies differ exactly when the
-    smallest and the greatest row differ (NULL equal to NULL).
+    Counting runs as hash aggregates on (id, file) and then id, combined
+    map-side, so a hot id is reduced inside each task. A 64-bit hash of each
+    row's CSV values rides along: copies whose hashes differ certainly
+    differ; only duplicated ids whose hashes all agree are compared on the
+    rows themselves (NULL equal to NULL), so the exact comparison touches the
+    repeated rows alone, not the whole table.
     """
-    content = F.struct(*[F.col(c) for c in csv_columns(bronze)])
-    grouped = bronze.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-        F.count(F.lit(1)).cast("long").alias("copies"),
-        F.count_distinct("source_file").cast("long").alias("files"),
-        F.min(content).alias("lo"),
-        F.max(content).alias("hi"),
+    columns = csv_columns(bronze)
+    ids = bronze.where(F.col("transaction_id").isNotNull())
+    hashed = ids.withColumn("_h", F.xxhash64(*[F.col(c) for c in columns]))
+    per_file = hashed.groupBy("transaction_id", "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_h").alias("lo"), F.max("_h").alias("hi")
     )
-    return grouped.where(F.col("copies") > 1).select(
-        "transaction_id", "copies", "files", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting")
+    per_id = (
+        per_file.groupBy("transaction_id")
+        .agg(
+            F.sum("n").cast("long").alias("copies"),
+            F.count(F.lit(1)).cast("long").alias("files"),
+            F.min("lo").alias("lo"),
+            F.max("hi").alias("hi"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    agreeing = per_id.where(F.col("lo") == F.col("hi")).select("transaction_id")
+    content = F.struct(*[F.col(c) for c in columns])
+    confirmed = (
+        ids.join(agreeing, on="transaction_id", how="left_semi")
+        .groupBy("transaction_id")
+        .agg(F.min(content).alias("first"), F.max(content).alias("last"))
+        .select("transaction_id", (~F.col("first").eqNullSafe(F.col("last"))).alias("differ"))
+    )
+    return per_id.join(confirmed, on="transaction_id", how="left").select(
+        "transaction_id",
+        "copies",
+        "files",
+        F.when(F.col("lo") != F.col("hi"), F.lit(True)).otherwise(F.coalesce(F.col("differ"), F.lit(False))).alias(
+            "conflicting"
+        ),
     )
 
 

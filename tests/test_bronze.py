@@ -235,3 +235,19 @@ def test_files_without_headers_stop_the_load(spark):
     with pytest.raises(TooManyLayouts):
         table.load(_lines(spark, files))
     assert table.read().count() == 0
+
+
+def test_duplicates_compare_rows_exactly(spark):
+    from shelfwise.plans.bronze_reports import bronze_duplicates
+
+    schema = "transaction_id bigint, store_id string, amount double, notes string, _rescued_data string, ingestion_timestamp timestamp, source_file string"
+    rows = [
+        (1, "S1", 1.0, None, None, None, "a"), (1, "S1", 1.0, None, None, None, "b"),
+        (2, "S1", None, "x", None, None, "a"), (2, "S1", 1.0, "x", None, None, "a"),
+        # Same values moved between columns: an equal row hash must not hide the difference.
+        (3, "x", None, None, None, None, "a"), (3, None, None, "x", None, None, "a"),
+        (4, "S1", 1.0, None, '{"amount":"oops"}', None, "a"), (4, "S1", 1.0, None, None, None, "a"),
+        (5, "S1", 1.0, None, None, None, "a"), (None, "S1", 1.0, None, None, None, "a"), (None, "S1", 1.0, None, None, None, "a"),
+    ]
+    got = {r["transaction_id"]: (r["copies"], r["files"], r["conflicting"]) for r in bronze_duplicates(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: (2, 2, False), 2: (2, 1, True), 3: (2, 1, True), 4: (2, 1, False)}
