@@ -59,6 +59,7 @@ def bronze_duplicates(bronze: DataFrame) -> DataFrame:
     per_file = hashed.groupBy("transaction_id", "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("_h").alias("lo"), F.max("_h").alias("hi")
     )
+    # Only duplicated ids, used twice below: written once to the checkpoint folder.
     per_id = (
         per_file.groupBy("transaction_id")
         .agg(
@@ -68,7 +69,7 @@ def bronze_duplicates(bronze: DataFrame) -> DataFrame:
             F.max("hi").alias("hi"),
         )
         .where(F.col("copies") > 1)
-    )
+    ).checkpoint()
     agreeing = per_id.where(F.col("lo") == F.col("hi")).select("transaction_id")
     content = F.struct(*[F.col(c) for c in columns])
     confirmed = (
