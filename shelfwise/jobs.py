@@ -103,23 +103,22 @@ def silver_product_catalog(spark: SparkSession, tables: str, as_of: dt.datetime
     return refresh_versioned(view, cleaned, prod.PRODUCT_RULES, prod.CLUSTER_BY, ("product_id",))
 
 
-def silver_accounts_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild silver accounts in one batch from the current account snapshot."""
+def refresh_silver_accounts(spark: SparkSession, account: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild a silver accounts table from a versioned account source, replacing its contents.
+
+    The source may lack some of the 49 account columns: they become typed
+    NULLs, a missing revenue or head-count column leaves every tier at
+    ``Small`` and a missing address part leaves that address flag false.
+    """
     as_of = as_utc(as_of)
     table = VersionedTable(spark, f"{shared_folder(spark, 'silver_accounts')}/table", acc.SILVER_ACCOUNT_SCHEMA)
-    cleaned = acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of)
+    cleaned = acc.accounts_reaching_rules(spread(account), as_of)
     return refresh_versioned(table, cleaned, acc.ACCOUNT_RULES, acc.CLUSTER_BY, ("Id",))
 
 
-def silver_accounts_partial_source(
-    spark: SparkSession,
-    tables: str,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    absent: tuple[str, ...] = ("NumberOfEmployees", "ShippingState", "Description"),
-) -> DataFrame:
-    """Silver accounts over a source lacking some columns (typed NULLs, fallbacks)."""
-    account = _input(spark, tables, "account").drop(*absent)
-    return acc.silver_accounts(account, as_utc(as_of))
+def silver_accounts_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild silver accounts in one batch from the current account snapshot."""
+    return refresh_silver_accounts(spark, read_table(spark, tables, "account"), as_of)
 
 
 # --- quarantines --------------------------------------------------------------

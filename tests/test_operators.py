@@ -254,3 +254,17 @@ def test_clustered_write_gives_sorted_disjoint_file_ranges(spark, sf001):
     ranges.sort()
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+
+
+def test_account_source_lacking_columns(spark):
+    account = _accounts(spark, [("A1", "acme", False, T1, None)]).withColumns(
+        {"AnnualRevenue": F.lit("2e8"), "NumberOfEmployees": F.lit("10"), "ShippingStreet": F.lit("s"),
+         "ShippingCity": F.lit("c"), "ShippingState": F.lit("st"), "ShippingCountry": F.lit("k")}
+    )
+    full = acc.silver_accounts(account).first()
+    assert (full["account_tier"], full["has_complete_shipping_address"]) == ("Enterprise", True)
+    partial = acc.silver_accounts(account.drop("NumberOfEmployees", "ShippingState", "Description")).first()
+    assert (partial["account_tier"], partial["has_complete_shipping_address"]) == ("Small", False)
+    assert partial["NumberOfEmployees"] is None and partial["ShippingState"] is None
+    assert partial["AnnualRevenue"] == 2e8
+    assert acc.silver_accounts(account.drop("Description")).columns == acc.SILVER_ACCOUNT_SCHEMA.fieldNames()
