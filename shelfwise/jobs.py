@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DEFAULT_AS_OF, as_utc, utc_date
 from shelfwise.operators.merge import KeyedTable, VersionedTable
-from shelfwise.operators.quality import QualityReport
 from shelfwise.operators.scd import START, current_versions, versions_as_of
 from shelfwise.plans import accounts as acc
 from shelfwise.plans import inventory as inv
@@ -33,9 +32,9 @@ from shelfwise.plans.bronze_reports import (
     scan_latest_text,
 )
 from shelfwise.sources import landing
-from shelfwise.sources.tables import read_table, shared_folder, spread, write_table
-from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
+from shelfwise.sources.tables import read_table, shared_folder, spread
 from shelfwise.sources.tables import table_path
+from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
 
 # Instant of the default point-in-time product snapshot.
 DEFAULT_SNAPSHOT_AT = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
@@ -67,20 +66,6 @@ def product_catalog_as_of(spark: SparkSession, tables: str, at: dt.datetime = DE
 # --- gated batch refreshes ----------------------------------------------------
 
 
-def refresh_table(
-    cleaned: DataFrame,
-    rules,
-    target: str,
-    cluster_by=(),
-    tie_breaker=(),
-) -> QualityReport:
-    """Count every rule, abort on a fail rule, then replace ``target`` with the kept rows."""
-    report = rules.check(cleaned)
-    report.raise_on_failure()
-    write_table(rules.kept(cleaned), target, mode="overwrite", cluster_by=cluster_by, tie_breaker=tie_breaker)
-    return report
-
-
 def refresh_versioned(table: VersionedTable, cleaned: DataFrame, rules, cluster_by=(), tie_breaker=()) -> DataFrame:
     """Count every rule, abort on a fail rule, then atomically replace ``table``'s contents."""
     rules.check(cleaned).raise_on_failure()
@@ -125,9 +110,8 @@ def silver_accounts_snapshot(spark: SparkSession, tables: str, as_of: dt.datetim
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    target = f"{shared_folder(spark, purpose)}/table"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Replace a table's contents with ``df`` (atomically, as a new version) and read it back."""
+    return VersionedTable(spark, f"{shared_folder(spark, purpose)}/table", df.schema).replace(df)
 
 
 def account_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -419,6 +403,7 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
             "accounts",
             acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of),
             acc.ACCOUNT_RULES,
+            acc.SILVER_ACCOUNT_SCHEMA,
             acc.CLUSTER_BY,
             ("Id",),
         ),
@@ -426,17 +411,26 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
             "product_catalog",
             prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of),
             prod.PRODUCT_RULES,
+            prod.SILVER_PRODUCT_SCHEMA,
             prod.CLUSTER_BY,
             ("product_id",),
         ),
-        ("inventory", inv.clean_inventory(_input(spark, tables, "inventory"), as_of), inv.inventory_rules(as_of), (), ()),
+        (
+            "inventory",
+            inv.clean_inventory(_input(spark, tables, "inventory"), as_of),
+            inv.inventory_rules(as_of),
+            inv.SILVER_INVENTORY_SCHEMA,
+            (),
+            (),
+        ),
     ]
-    for flow, cleaned, rules, cluster_by, tie_breaker in flows:
+    for flow, cleaned, rules, schema, cluster_by, tie_breaker in flows:
         report = rules.check(cleaned)
         if report.failed:
             outcomes.append((flow, report.rows_checked, 0, report.rows_dropped, report.rows_warned, True))
             continue
-        write_table(rules.kept(cleaned), f"{folder}/{flow}", cluster_by=cluster_by, tie_breaker=tie_breaker)
+        table = VersionedTable(spark, f"{folder}/{flow}", schema)
+        table.replace(rules.kept(cleaned), cluster_by=cluster_by, tie_breaker=tie_breaker)
         outcomes.append((flow, report.rows_checked, report.rows_kept, report.rows_dropped, report.rows_warned, False))
     return spark.createDataFrame(outcomes, REFRESH_SCHEMA)
 

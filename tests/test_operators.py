@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise import jobs
 from shelfwise.functions.dates import DEFAULT_AS_OF
 from shelfwise.operators.latest import latest_by_key
-from shelfwise.operators.merge import KeyedTable
+from shelfwise.operators.merge import KeyedTable, VersionedTable
 from shelfwise.operators.quality import QualityFailure
 from shelfwise.operators.scd import current_versions, versions_as_of
 from shelfwise.plans import accounts as acc
@@ -30,13 +30,14 @@ def _accounts(spark, rows):
 
 def test_fail_rule_aborts_before_writing(spark):
     account = _accounts(spark, [(" ", "x", False, T1, None), ("A1", None, None, T1, None)])
-    target = f"{shared_folder(spark, 'test_fail')}/table"
+    table = VersionedTable(spark, f"{shared_folder(spark, 'test_fail')}/table", acc.SILVER_ACCOUNT_SCHEMA)
+    table.replace(acc.silver_accounts(_accounts(spark, [("A0", "kept", False, T1, None)])))
     cleaned = acc.accounts_reaching_rules(account)
     with pytest.raises(QualityFailure) as err:
-        jobs.refresh_table(cleaned, acc.ACCOUNT_RULES, target)
+        jobs.refresh_versioned(table, cleaned, acc.ACCOUNT_RULES)
     assert err.value.violations == {"valid_account_id": 1}
-    with pytest.raises(Exception):
-        spark.read.parquet(target).count()
+    assert table.current_version() == 1
+    assert [r["Id"] for r in table.read().collect()] == ["A0"]
 
 
 def test_closed_versions_are_not_checked(spark):
