@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DEFAULT_AS_OF, as_utc, utc_date
+from shelfwise.functions.text import strip_text
 from shelfwise.operators.merge import KeyedTable, VersionedTable
 from shelfwise.operators.scd import START, current_versions, versions_as_of
 from shelfwise.plans import accounts as acc
@@ -193,9 +194,7 @@ def merge_accounts(table: KeyedTable, account: DataFrame, as_of: dt.datetime) ->
     cleaned = acc.clean_accounts(current_versions(account, keep_validity=True), as_of, keep=(START,))
     acc.ACCOUNT_RULES.check(cleaned).raise_on_failure()
     upserts = acc.latest_account_per_id(acc.ACCOUNT_RULES.kept(cleaned))
-    affected = account.select(F.col("Id").alias("raw")).select(
-        acc.strip_text(F.col("raw")).alias("Id")
-    )
+    affected = account.select(strip_text(F.col("Id")).alias("Id"))
     return table.upsert_replacing(upserts, affected)
 
 
@@ -259,8 +258,11 @@ def quality_metrics(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAU
 # --- user batch hook ----------------------------------------------------------
 
 
-def _contact_card(batch: pd.DataFrame) -> pd.DataFrame:
-    """Example user function: a compact contact card per account row."""
+def contact_card(batch: pd.DataFrame) -> pd.DataFrame:
+    """Example user function: a compact contact card per account row.
+
+    Name title-cased, phone reduced to its digits, website reduced to its host.
+    """
     name = batch["Name"].astype("string").str.strip()
     phone_digits = batch["Phone"].astype("string").str.replace(r"\D", "", regex=True)
     return pd.DataFrame(
@@ -284,7 +286,7 @@ CONTACT_CARD_SCHEMA = "Id string, display_name string, phone_digits string, webs
 def account_batch_hook(spark: SparkSession, tables: str) -> DataFrame:
     """Apply a user pandas function to every batch of current account rows."""
     current = current_versions(read_table(spark, tables, "account")).select("Id", "Name", "Phone", "Website")
-    return map_batches(current, _contact_card, CONTACT_CARD_SCHEMA)
+    return map_batches(current, contact_card, CONTACT_CARD_SCHEMA)
 
 
 # --- bronze transactions ------------------------------------------------------

@@ -157,7 +157,7 @@ def test_batch_hook_runs_on_a_stream(spark, sf0001):
 
     path = table_path(sf0001, "account")
     stream = current_versions(table_stream(spark, path, spark.read.parquet(path).schema)).select("Id", "Name", "Phone", "Website")
-    out = map_batches(stream, jobs._contact_card, jobs.CONTACT_CARD_SCHEMA)
+    out = map_batches(stream, jobs.contact_card, jobs.CONTACT_CARD_SCHEMA)
     folder = shared_folder(spark, "test_hook_stream")
     query = (
         out.writeStream.format("parquet")
