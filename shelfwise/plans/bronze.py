@@ -65,6 +65,7 @@ LOG_SCHEMA = _schema(
     ("files", "bigint"),
     ("rows", "bigint"),
     ("tracked_schema", "string"),
+    ("landed_through", "timestamp"),
 )
 LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"))
 TRACKED_SCHEMA = _schema(
@@ -174,17 +175,32 @@ class BronzeTable:
 
     # -- loading -------------------------------------------------------------
 
-    def load(self, lines: DataFrame, landed_until: dt.datetime | None = None) -> LoadResult | None:
+    def load(
+        self, lines: DataFrame, landed_until: dt.datetime | None = None, incremental_scan: bool = False
+    ) -> LoadResult | None:
         """One incremental run: load every landed path not loaded before.
 
         ``landed_until`` limits the run to versions landed up to that instant
-        (for replaying a landing history). Returns None when nothing is new.
+        (for replaying a landing history). With ``incremental_scan`` the run
+        reads only lines landed after the latest landing any committed run
+        has seen, which a landing table ordered or partitioned by landing time
+        turns into skipped row groups or partitions; use it when lines are
+        only ever added with later landing times. Returns None when nothing
+        is new.
         """
         generation, runs, tracked = self._state()
         if generation is None:
             generation, runs = 1, []
+        if incremental_scan and runs:
+            seen = self._landed_through(generation)
+            if seen is not None:
+                lines = lines.where(F.col("landed_at") > F.lit(seen).cast("timestamp"))
         return self._run(lines, generation, runs, tracked, landed_until)
 
+    def _landed_through(self, generation: int):
+        row = self.log().where(F.col("generation") == generation).agg(F.max("landed_through")).first()
+        return None if row is None else row[0]
+
     def reload(self, lines: DataFrame) -> LoadResult | None:
         """Replace table, schema and loaded-file record by one load of every path's latest version."""
         generation, _ = self._head()
@@ -235,7 +251,9 @@ class BronzeTable:
             chosen.select("file_path", "landed_at").write.mode("overwrite").parquet(f"{folder}/loaded/run={run}")
             # Row count of the written run, answered from the Parquet footers.
             rows = self.spark.read.parquet(f"{folder}/data/run={run}").count()
-            self._commit(generation, run, started, summary.total_files, int(rows), _encode_schema(schema_rows))
+            self._commit(
+                generation, run, started, summary.total_files, int(rows), _encode_schema(schema_rows), summary.last_landing
+            )
             return LoadResult(generation, run, started, summary.total_files, int(rows), tuple(n for n, _ in added))
         finally:
             chosen.unpersist()
@@ -247,10 +265,17 @@ class BronzeTable:
         )
 
     def _commit(
-        self, generation: int, run: int, started: dt.datetime, files: int, rows: int, schema_json: str
+        self,
+        generation: int,
+        run: int,
+        started: dt.datetime,
+        files: int,
+        rows: int,
+        schema_json: str,
+        landed_through: dt.datetime | None,
     ) -> None:
         """Make a run visible: append its row to the log (one small file)."""
-        entry = [(generation, run, started, files, rows, schema_json)]
+        entry = [(generation, run, started, files, rows, schema_json, landed_through)]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/log")
 
 

@@ -92,6 +92,7 @@ class LayoutSummary:
 
     first_landing: dict
     files: dict
+    last_landing: object = None
 
     @property
     def layouts(self) -> "Layouts":
@@ -119,7 +120,7 @@ def summarize_layouts(versions: DataFrame, max_layouts: int = MAX_LAYOUTS) -> La
     """
     rows = (
         versions.groupBy("header")
-        .agg(F.min("landed_at").alias("first"), F.count(F.lit(1)).alias("files"))
+        .agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"), F.count(F.lit(1)).alias("files"))
         .limit(max_layouts + 1)
         .collect()
     )
@@ -128,7 +129,8 @@ def summarize_layouts(versions: DataFrame, max_layouts: int = MAX_LAYOUTS) -> La
             f"more than {max_layouts} distinct header lines: are these files without a header row?"
         )
     known = [r for r in rows if r["header"] is not None]
-    return LayoutSummary({r["header"]: r["first"] for r in known}, {r["header"]: r["files"] for r in rows})
+    last = max((r["last"] for r in rows if r["last"] is not None), default=None)
+    return LayoutSummary({r["header"]: r["first"] for r in known}, {r["header"]: r["files"] for r in rows}, last)
 
 
 def header_names(header: str) -> list[str]:

@@ -251,3 +251,17 @@ def test_duplicates_compare_rows_exactly(spark):
     ]
     got = {r["transaction_id"]: (r["copies"], r["files"], r["conflicting"]) for r in bronze_duplicates(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: (2, 2, False), 2: (2, 1, True), 3: (2, 1, True), 4: (2, 1, False)}
+
+
+def test_incremental_scan_reads_only_later_landings(spark):
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_scan')}/bronze")
+    f1 = ("e/1.csv", _t(2), [HEADER_A, "1,S1,1.0,2024-01-01 10:00:00"])
+    f2 = ("e/2.csv", _t(3), [HEADER_B, "2024-01-02 10:00:00,2.0,S1,2"])
+    table.load(_lines(spark, [f1]), incremental_scan=True)
+    result = table.load(_lines(spark, [f1, f2]), incremental_scan=True)
+    assert result.files == 1
+    # A version registered later with an older landing time is outside the scan.
+    f0 = ("e/0.csv", _t(1), [HEADER_A, "0,S1,0.5,2024-01-01 09:00:00"])
+    assert table.load(_lines(spark, [f0, f1, f2]), incremental_scan=True) is None
+    assert sorted(r["transaction_id"] for r in table.read().collect()) == [1, 2]
+    assert table.load(_lines(spark, [f0, f1, f2])).files == 1
