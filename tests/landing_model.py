@@ -102,3 +102,38 @@ def load(lines, latest=False):
 
 def rescued_json(rescued):
     return None if rescued is None else json.dumps(rescued, sort_keys=True)
+
+
+def scan_text(lines):
+    """Latest version of each path, cells bound by header name as raw text: (values by column, path)."""
+    files = versions(lines)
+    by_path = defaultdict(list)
+    for path, landed in files:
+        by_path[path].append(landed)
+    chosen = {(p, max(ls)): files[(p, max(ls))] for p, ls in by_path.items()}
+    order = column_order(chosen)
+    out = []
+    for (path, _), body in chosen.items():
+        names = next(csv.reader([body[0]]))
+        for line in body[1:]:
+            if line == "":
+                continue
+            cells = next(csv.reader([line]))
+            raw = {n: (cells[j] if j < len(cells) and cells[j] != "" else None) for j, n in enumerate(names)}
+            out.append(({c: raw.get(c) for c in order}, path))
+    return order, out
+
+
+def first_seen(lines):
+    """Earliest landing of a loaded version naming each column (one load, earliest versions)."""
+    files = versions(lines)
+    earliest = {}
+    for path, landed in files:
+        if path not in earliest or landed < earliest[path]:
+            earliest[path] = landed
+    seen = {}
+    for path, landed in earliest.items():
+        for name in next(csv.reader([files[(path, landed)][0]])):
+            if name not in seen or landed < seen[name]:
+                seen[name] = landed
+    return seen

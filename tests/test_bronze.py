@@ -265,3 +265,22 @@ def test_incremental_scan_reads_only_later_landings(spark):
     assert table.load(_lines(spark, [f0, f1, f2]), incremental_scan=True) is None
     assert sorted(r["transaction_id"] for r in table.read().collect()) == [1, 2]
     assert table.load(_lines(spark, [f0, f1, f2])).files == 1
+
+
+@pytest.mark.parametrize("folder_name", ["sf0001", "odd"])
+def test_batch_scan_text_matches_model(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    lines = [r.asDict() for r in read_table(spark, folder, "landing_lines").collect()]
+    order, rows = model.scan_text(lines)
+    scan = jobs.csv_batch_scan(spark, folder)
+    got = Counter(tuple(r[c] for c in order) + (r["source_file"],) for r in scan.collect())
+    want = Counter(tuple(v[c] for c in order) + (p,) for v, p in rows)
+    assert got == want
+
+
+def test_tracked_schema_types_and_first_landing(spark, sf0001):
+    lines = [r.asDict() for r in read_table(spark, sf0001, "landing_lines").collect()]
+    seen = model.first_seen(lines)
+    for r in jobs.transaction_schema(spark, sf0001).collect():
+        assert r["data_type"] == model.EXPECTED_TYPES.get(r["column_name"], "string")
+        assert r["first_seen"] == seen[r["column_name"]]

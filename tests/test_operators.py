@@ -269,3 +269,13 @@ def test_account_source_lacking_columns(spark):
     assert partial["NumberOfEmployees"] is None and partial["ShippingState"] is None
     assert partial["AnnualRevenue"] == 2e8
     assert acc.silver_accounts(account.drop("Description")).columns == acc.SILVER_ACCOUNT_SCHEMA.fieldNames()
+
+
+def test_batch_hook_equals_the_function_on_all_rows(spark, sf0001):
+    import pandas as pd
+
+    current = current_versions(read_table(spark, sf0001, "account")).select("Id", "Name", "Phone", "Website")
+    expected = jobs.contact_card(pd.DataFrame([r.asDict() for r in current.collect()], columns=current.columns))
+    want = sorted(tuple(None if pd.isna(v) else v for v in row) for row in expected.itertuples(index=False))
+    got = sorted(tuple(r) for r in jobs.account_batch_hook(spark, sf0001).collect())
+    assert got == want
