@@ -279,3 +279,32 @@ def test_batch_hook_equals_the_function_on_all_rows(spark, sf0001):
     want = sorted(tuple(None if pd.isna(v) else v for v in row) for row in expected.itertuples(index=False))
     got = sorted(tuple(r) for r in jobs.account_batch_hook(spark, sf0001).collect())
     assert got == want
+
+
+def test_stream_replayed_after_a_failure_adds_no_duplicates(spark, sf0001):
+    import os
+    import tempfile
+
+    from pyspark.errors import StreamingQueryException
+
+    from shelfwise.sources.tables import table_path
+    from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
+
+    folder = shared_folder(spark, "test_replay")
+    path = table_path(sf0001, "inventory")
+    # A plain file where the quality figures should go makes the batch fail after its table write.
+    blocker = os.path.join(tempfile.mkdtemp(prefix="blocker-"), "not-a-folder")
+    open(blocker, "w").close()
+
+    def run(metrics_path):
+        source = table_stream(spark, path, spark.read.parquet(path).schema)
+        run_gated_stream(source, inv.clean_inventory, inv.inventory_rules(), f"{folder}/table", f"{folder}/ck", metrics_path)
+
+    with pytest.raises(StreamingQueryException):
+        run(f"file://{blocker}/quality")
+    assert read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA).count() > 0
+    run(f"{folder}/quality")
+    streamed = read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA)
+    batch = inv.silver_inventory(read_table(spark, sf0001, "inventory"))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
