@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from shelfwise.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
+from shelfwise.functions.numeric import INTEGER_PATTERN, parse_decimal, parse_integer
 from shelfwise.sources.tables import spread
 
 VERSION_KEY = ("file_path", "landed_at")
@@ -159,14 +159,6 @@ class Layouts:
             expr = F.when(header == F.lit(h), F.lit(i)).otherwise(expr)
         return expr
 
-    def columns(self) -> list[str]:
-        seen: list[str] = []
-        for names in self.names:
-            for n in names:
-                if n not in seen:
-                    seen.append(n)
-        return seen
-
 
 def data_lines_of(
     lines: DataFrame, versions: DataFrame, summary: LayoutSummary, broadcast_limit: int
@@ -207,9 +199,9 @@ def cells_by_name(tagged: DataFrame, layouts: Layouts, columns: Sequence[str]) -
 def typed_value(raw: Column, data_type: str) -> Column:
     """Parse a cell as ``data_type``; NULL when it does not parse."""
     if data_type in ("int", "bigint"):
-        return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(data_type))
+        return parse_integer(raw, data_type)
     if data_type == "double":
-        return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
+        return parse_decimal(raw)
     if data_type == "timestamp":
         return F.when(
             raw.rlike(TIMESTAMP_PATTERN),
@@ -218,7 +210,9 @@ def typed_value(raw: Column, data_type: str) -> Column:
     return raw
 
 
-def typed_with_rescue(cells: DataFrame, schema: Sequence[tuple[str, str]], passthrough: Sequence[str]) -> DataFrame:
+def typed_with_rescue(
+    cells: DataFrame, schema: Sequence[tuple[str, str]], passthrough: Sequence[str | Column]
+) -> DataFrame:
     """Type every tracked column; cells that fail go to ``_rescued_data`` as JSON."""
     typed = [typed_value(F.col(name), t).alias(name) for name, t in schema]
     failed = [

@@ -284,3 +284,11 @@ def test_tracked_schema_types_and_first_landing(spark, sf0001):
     for r in jobs.transaction_schema(spark, sf0001).collect():
         assert r["data_type"] == model.EXPECTED_TYPES.get(r["column_name"], "string")
         assert r["first_seen"] == seen[r["column_name"]]
+
+
+def test_cells_beyond_the_double_range_are_rescued(spark):
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_range')}/bronze")
+    body = [HEADER_A] + [f"{i},S1,{i}.25,2024-01-01 10:00:00" for i in range(1, 12)] + ["99,S1,1e400,2024-01-01 10:00:00"]
+    table.load(_lines(spark, [("f/1.csv", _t(2), body)]))
+    row = table.read().where("transaction_id = 99").first()
+    assert row["amount"] is None and json.loads(row["_rescued_data"]) == {"amount": "1e400"}
