@@ -109,9 +109,13 @@ class KeyedTable(VersionedTable):
         """Rewrite the buckets ``changes`` touch with ``new_state(stored rows of those buckets)``."""
         version, folders = self._head()
         version = (version or 0) + 1
-        touched = sorted(r[0] for r in changes.select(self._bucket()).distinct().collect())
-        if not touched:
-            return self.read()
+        if folders:
+            touched = sorted(r[0] for r in changes.select(self._bucket()).distinct().collect())
+            if not touched:
+                return self.read()
+        else:
+            # An empty table: every bucket is new, no need to find the touched ones.
+            touched = list(range(self.buckets))
         stored = self._read_folders([folders[str(b)] for b in touched if str(b) in folders])
         state = new_state(stored).withColumn("bucket", self._bucket())
         target = f"{self.path}/v={version}"
