@@ -68,9 +68,17 @@ def product_catalog_as_of(spark: SparkSession, tables: str, at: dt.datetime = DE
 
 
 def refresh_versioned(table: VersionedTable, cleaned: DataFrame, rules, cluster_by=(), tie_breaker=()) -> DataFrame:
-    """Count every rule, abort on a fail rule, then atomically replace ``table``'s contents."""
-    rules.check(cleaned).raise_on_failure()
-    return table.replace(rules.kept(cleaned), cluster_by=cluster_by, tie_breaker=tie_breaker)
+    """Count every rule, abort on a fail rule, then atomically replace ``table``'s contents.
+
+    The rule counts of a successful refresh are kept beside the table, in
+    ``<table>/quality/v=<version>``.
+    """
+    report = rules.check(cleaned)
+    report.raise_on_failure()
+    result = table.replace(rules.kept(cleaned), cluster_by=cluster_by, tie_breaker=tie_breaker)
+    quality = report.to_frame(table.spark).coalesce(1)
+    quality.write.mode("overwrite").parquet(f"{table.path}/quality/v={table.current_version()}")
+    return result
 
 
 def silver_inventory_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -308,3 +308,11 @@ def test_stream_replayed_after_a_failure_adds_no_duplicates(spark, sf0001):
     batch = inv.silver_inventory(read_table(spark, sf0001, "inventory"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_refresh_keeps_rule_counts_beside_the_table(spark, sf0001):
+    table = VersionedTable(spark, f"{shared_folder(spark, 'test_quality')}/table", inv.SILVER_INVENTORY_SCHEMA)
+    jobs.refresh_versioned(table, inv.clean_inventory(read_table(spark, sf0001, "inventory")), inv.inventory_rules())
+    counts = {r["rule_name"]: r["violations"] for r in spark.read.parquet(f"{table.path}/quality/v=1").collect()}
+    metrics = {r["rule_name"]: r["violations"] for r in jobs.quality_metrics(spark, sf0001).where("table_name = 'inventory'").collect()}
+    assert counts == metrics
