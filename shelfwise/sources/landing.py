@@ -307,12 +307,10 @@ def infer_from_earliest_files(
     min_share: float = 0.9,
     broadcast_limit: int = 200_000,
 ) -> dict[str, str]:
-    """Infer types of ``columns`` from the earliest ``files_per_layout`` files of each layout naming them.
+    """Infer types of ``columns`` from about the earliest ``files_per_layout`` files of each layout naming them.
 
     Sampling is the point here: a layout's earliest files stand for it, so
     inference costs the same for a day's drop and for a multi-year backfill.
-    Each layout's files are picked with a per-partition top-k that is merged,
-    so no layout is gathered in one task.
     """
     columns = list(columns)
     if not columns:
@@ -321,16 +319,28 @@ def infer_from_earliest_files(
     naming = [h for h, names in zip(layouts.headers, layouts.names) if set(names) & set(columns)]
     if not naming:
         return {c: "string" for c in columns}
-    if any(summary.files[h] > files_per_layout for h in naming):
-        parts = [
-            versions.where(F.col("header") == F.lit(h)).orderBy("landed_at", "file_path").limit(files_per_layout)
-            for h in naming
+    large = [h for h in naming if summary.files[h] > files_per_layout]
+    keep = F.col("header").isin([h for h in naming if h not in large])
+    if large:
+        # Sampling is the point here. A landing-time cutoff per large layout,
+        # from an approximate quantile (a partial aggregate, accurate to a
+        # tenth of the sample size), keeps about its earliest files without
+        # gathering any layout in one task.
+        micros = F.unix_micros(F.col("landed_at"))
+        cuts = [
+            F.percentile_approx(
+                F.when(F.col("header") == F.lit(h), micros),
+                F.lit(files_per_layout / summary.files[h]),
+                F.lit(max(10_000, 10 * summary.files[h] // files_per_layout)),
+            ).alias(f"cut{i}")
+            for i, h in enumerate(large)
         ]
-        basis = parts[0]
-        for part in parts[1:]:
-            basis = basis.unionByName(part)
+        row = versions.where(F.col("header").isin(large)).agg(*cuts).first()
+        for i, h in enumerate(large):
+            keep = keep | ((F.col("header") == F.lit(h)) & (micros <= F.lit(row[f"cut{i}"])))
+        basis = versions.where(keep)
         summary = summarize_layouts(basis)
     else:
-        basis = versions.where(F.col("header").isin(naming))
+        basis = versions.where(keep)
     sample = data_lines_of(lines, basis, summary, broadcast_limit)
     return infer_types(cells_by_name(sample, summary.layouts, columns), columns, min_share)
