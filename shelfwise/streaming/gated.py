@@ -2,10 +2,12 @@
 
 Each micro-batch is cleaned, all rules are counted in one aggregate, a
 violated fail rule aborts the query before anything of that batch is written,
-and the kept rows are written to ``<table>/batch_id=<n>`` with overwrite. A
-replayed batch (after a crash between the write and the checkpoint commit)
-therefore replaces its own output instead of adding to it, and the
-checkpoint makes a re-run skip everything already processed.
+and the kept rows are written to ``<table>/batch_id=<n>`` with overwrite,
+after which the batch is recorded in ``<table>/batches``. Readers take only
+recorded batches, so a batch that fails halfway is never seen; a replayed
+batch (after a crash between the write and the checkpoint commit) replaces
+its own output instead of adding to it, and the checkpoint makes a re-run
+skip everything already processed.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.quality import RuleSet
-from shelfwise.sources.tables import clustered, spread
+from shelfwise.sources.tables import clustered, read_parquet_or_empty, spread
+
+# One row per written micro-batch of a streamed table.
+_BATCHES_SCHEMA = "batch_id long, rows long"
 
 
 def run_gated_stream(
@@ -28,7 +33,6 @@ def run_gated_stream(
     metrics_path: str | None = None,
     cluster_by: Sequence[str] = (),
     tie_breaker: Sequence[str] = (),
-    max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every available input of ``source`` in micro-batches, then stop."""
 
@@ -44,6 +48,8 @@ def run_gated_stream(
             report.to_frame(batch.sparkSession).withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode(
                 "overwrite"
             ).parquet(f"{metrics_path}/batch_id={batch_id}")
+        entry = batch.sparkSession.createDataFrame([(batch_id, report.rows_kept)], _BATCHES_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{table_path}/batches")
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
@@ -69,5 +75,10 @@ def table_stream(spark, path: str, schema, max_files_per_trigger: int | None = N
 
 
 def read_streamed_table(spark, table_path: str, schema) -> DataFrame:
-    """Read a table written by ``run_gated_stream`` (all committed batches)."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    """Read a table written by ``run_gated_stream``: every recorded batch."""
+    recorded = read_parquet_or_empty(spark, f"{table_path}/batches", _BATCHES_SCHEMA)
+    ids = sorted({r["batch_id"] for r in recorded.select("batch_id").collect()})
+    if not ids:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table_path}/batch_id={i}" for i in ids]
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

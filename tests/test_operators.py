@@ -302,7 +302,9 @@ def test_stream_replayed_after_a_failure_adds_no_duplicates(spark, sf0001):
 
     with pytest.raises(StreamingQueryException):
         run(f"file://{blocker}/quality")
-    assert read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA).count() > 0
+    # The batch's rows were written but the batch never completed, so readers do not see them.
+    assert spark.read.parquet(f"{folder}/table/batch_id=0").count() > 0
+    assert read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA).count() == 0
     run(f"{folder}/quality")
     streamed = read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA)
     batch = inv.silver_inventory(read_table(spark, sf0001, "inventory"))
