@@ -26,10 +26,13 @@ def parse_integer(text: Column, data_type: str = "int") -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Parse a plain decimal number (optional exponent) as double; else NULL."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    # An exponent beyond the double range gives an infinity; that is not a number.
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """Parse a plain decimal number (optional exponent) as double; else NULL.
+
+    The pattern admits no NaN spelling; a value beyond the double range
+    (such as ``1e400``) would cast to an infinity and is refused.
+    """
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def coerce_number(text: Column) -> Column:

@@ -213,11 +213,18 @@ def typed_value(raw: Column, data_type: str) -> Column:
 def typed_with_rescue(
     cells: DataFrame, schema: Sequence[tuple[str, str]], passthrough: Sequence[str | Column]
 ) -> DataFrame:
-    """Type every tracked column; cells that fail go to ``_rescued_data`` as JSON."""
+    """Type every tracked column; cells that fail go to ``_rescued_data`` as JSON.
+
+    Each cell is parsed once: the typed values are projected first and the
+    rescue map compares them with the raw text in a second projection.
+    """
+    raw = [F.col(name).alias(f"_raw{i}") for i, (name, _) in enumerate(schema)]
     typed = [typed_value(F.col(name), t).alias(name) for name, t in schema]
+    step = cells.select(*raw, *typed, *passthrough)
+    passed = step.columns[len(raw) + len(typed) :]
     failed = [
-        (name, F.when(F.col(name).isNotNull() & typed_value(F.col(name), t).isNull(), F.col(name)))
-        for name, t in schema
+        (name, F.when(F.col(f"_raw{i}").isNotNull() & F.col(name).isNull(), F.col(f"_raw{i}")))
+        for i, (name, t) in enumerate(schema)
         if t != "string"
     ]
     if failed:
@@ -227,7 +234,7 @@ def typed_with_rescue(
         rescued = F.when(F.size(rescued_map) > 0, F.to_json(rescued_map))
     else:
         rescued = F.lit(None).cast("string")
-    return cells.select(*typed, rescued.alias("_rescued_data"), *passthrough)
+    return step.select(*[name for name, _ in schema], rescued.alias("_rescued_data"), *passed)
 
 
 def cell_kind(raw: Column) -> Column:
