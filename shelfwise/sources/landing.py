@@ -203,8 +203,9 @@ def typed_value(raw: Column, data_type: str) -> Column:
     if data_type == "double":
         return parse_decimal(raw)
     if data_type == "timestamp":
+        # The pattern has exactly 19 characters; the length test spares the regex.
         return F.when(
-            raw.rlike(TIMESTAMP_PATTERN),
+            (F.length(raw) == 19) & raw.rlike(TIMESTAMP_PATTERN),
             F.try_to_timestamp(F.concat(raw, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
         )
     return raw
