@@ -77,7 +77,7 @@ def refresh_versioned(table: VersionedTable, cleaned: DataFrame, rules, cluster_
     report.raise_on_failure()
     result = table.replace(rules.kept(cleaned), cluster_by=cluster_by, tie_breaker=tie_breaker)
     quality = report.to_frame(table.spark).coalesce(1)
-    quality.write.mode("overwrite").parquet(f"{table.path}/quality/v={table.current_version()}")
+    quality.write.parquet(f"{table.path}/quality/v={table.current_version()}")
     return result
 
 

@@ -1,10 +1,10 @@
 """Replacements and upserts of Parquet tables without a transactional table format.
 
-Each change writes new data into a fresh version folder (``<path>/v=<n>``)
-and then appends one row to the table's commit log (``<path>/log``) naming
-the folders that make up the table from then on. Readers take the highest
-committed version, so a change that dies halfway leaves the previous state
-readable and a retry writes the same version again.
+Each change writes new data into a fresh folder (``<path>/v=<n>-<token>``,
+never overwriting anything) and then appends one row to the table's commit
+log (``<path>/log``) naming the folders that make up the table from then on.
+Readers take the highest committed version, so a change that dies halfway
+leaves the previous state readable and a retry simply writes a new folder.
 
 A keyed table is split into hash buckets of its key. A merge reads and
 rewrites only the buckets its changes touch; the other buckets keep pointing
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from shelfwise.operators.latest import latest_by_key
-from shelfwise.sources.tables import read_parquet_or_empty, write_table
+from shelfwise.sources.tables import attempt_token, read_parquet_or_empty, write_table
 
 _LOG_SCHEMA = StructType(
     [
@@ -75,11 +75,10 @@ class VersionedTable:
     def replace(self, contents: DataFrame, cluster_by: Sequence[str] = (), tie_breaker: Sequence[str] = ()) -> DataFrame:
         """Replace the contents (optionally clustered) and return the table as read back."""
         version = (self.current_version() or 0) + 1
-        folder = f"v={version}"
+        folder = f"v={version}-{attempt_token()}"
         write_table(
             contents.select(*self.schema.fieldNames()),
             f"{self.path}/{folder}",
-            mode="overwrite",
             cluster_by=cluster_by,
             tie_breaker=tie_breaker,
         )
@@ -118,15 +117,16 @@ class KeyedTable(VersionedTable):
             touched = list(range(self.buckets))
         stored = self._read_folders([folders[str(b)] for b in touched if str(b) in folders])
         state = new_state(stored).withColumn("bucket", self._bucket())
-        target = f"{self.path}/v={version}"
+        folder = f"v={version}-{attempt_token()}"
+        target = f"{self.path}/{folder}"
         # Range partitions over (bucket, key): each task writes one or two bucket
         # folders, and a large bucket is split over several tasks.
         ranged = state.repartitionByRange(F.col("bucket"), *[F.col(k) for k in self.keys])
-        ranged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        ranged.write.partitionBy("bucket").parquet(target)
         written = read_parquet_or_empty(self.spark, target, StructType([StructField("bucket", LongType())]))
         present = {int(r[0]) for r in written.select("bucket").distinct().collect()}
         updated = {k: v for k, v in folders.items() if int(k) not in touched}
-        updated.update({str(b): f"v={version}/bucket={b}" for b in touched if b in present})
+        updated.update({str(b): f"{folder}/bucket={b}" for b in touched if b in present})
         self._log(version, "merge", updated)
         return self.read()
 

@@ -3,16 +3,15 @@
 Storage layout under one base folder (all written with Spark, so it works on
 any Hadoop file system)::
 
-    log/                          one row per committed load run (the commit point),
-                                  with the tracked schema after that run
-    gen=<g>/data/run=<n>/         rows loaded by run n of generation g
-    gen=<g>/loaded/run=<n>/       file versions loaded by that run
-
-A run writes its data and loaded-file record into folders named by its run
-number, overwriting whatever a crashed attempt left there, and then appends
-its row to ``log``. Readers see only runs in the log, so a run that
-stops halfway is invisible and is simply redone: no file is lost or loaded
-twice. A full reload starts a new generation, which replaces the table, its
+    log/                                  one row per committed load run (the commit
+                                          point), with the tracked schema after it
+    gen=<g>/data/run=<n>/attempt=<a>/     rows loaded by run n of generation g
+    gen=<g>/loaded/run=<n>/attempt=<a>/   file versions loaded by that run
+
+A run writes its data and loaded-file record into fresh folders of its own
+attempt (nothing is ever overwritten) and then appends its row, naming the
+attempt, to ``log``. Readers see only logged attempts, so a run that stops
+halfway is invisible and is simply redone: no file is lost or loaded twice. A full reload starts a new generation, which replaces the table, its
 schema and its loaded-file record together the moment its first run commits.
 
 Loading rules: a path is loaded once, in the earliest version landed when it
@@ -42,7 +41,7 @@ from pyspark.sql.types import (
 )
 
 from shelfwise.sources import landing
-from shelfwise.sources.tables import read_parquet_or_empty
+from shelfwise.sources.tables import attempt_token, read_parquet_or_empty
 
 # Spark types of the type names a tracked schema uses.
 TYPES: dict[str, DataType] = {
@@ -66,6 +65,7 @@ LOG_SCHEMA = _schema(
     ("rows", "bigint"),
     ("tracked_schema", "string"),
     ("landed_through", "timestamp"),
+    ("attempt", "string"),
 )
 LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"))
 TRACKED_SCHEMA = _schema(
@@ -122,12 +122,21 @@ class BronzeTable:
 
     def _state(self) -> tuple[int | None, list[int], list[tuple[str, str, object]]]:
         """Current generation, its committed runs and the tracked schema after the last one."""
-        rows = self.log().select("generation", "run", "tracked_schema").collect()
+        generation, committed, tracked = self._committed()
+        return generation, [run for run, _ in committed], tracked
+
+    def _committed(self) -> tuple[int | None, list[tuple[int, str]], list[tuple[str, str, object]]]:
+        """Current generation, its committed (run, attempt) pairs and the tracked schema."""
+        rows = self.log().select("generation", "run", "attempt", "tracked_schema").collect()
         if not rows:
             return None, [], []
         generation = max(r["generation"] for r in rows)
         mine = sorted((r for r in rows if r["generation"] == generation), key=lambda r: r["run"])
-        return generation, [r["run"] for r in mine], _decode_schema(mine[-1]["tracked_schema"])
+        return generation, [(r["run"], r["attempt"]) for r in mine], _decode_schema(mine[-1]["tracked_schema"])
+
+    def _paths(self, generation: int, part: str) -> list[str]:
+        _, committed, _ = self._committed()
+        return [f"{self._gen(generation)}/{part}/run={run}/attempt={attempt}" for run, attempt in committed]
 
     def _gen(self, generation: int) -> str:
         return f"{self.base}/gen={generation}"
@@ -146,13 +155,7 @@ class BronzeTable:
     def _loaded(self, generation: int | None, runs: list[int]) -> DataFrame:
         if generation is None or not runs:
             return self.spark.createDataFrame([], LOADED_SCHEMA)
-        schema = StructType([*LOADED_SCHEMA.fields, StructField("run", IntegerType())])
-        return (
-            self.spark.read.schema(schema)
-            .parquet(f"{self._gen(generation)}/loaded")
-            .where(F.col("run").isin(runs))
-            .drop("run")
-        )
+        return self.spark.read.schema(LOADED_SCHEMA).parquet(*self._paths(generation, "loaded"))
 
     def read(self, hidden_lineage: bool = False) -> DataFrame:
         """The bronze table: every committed run of the current generation."""
@@ -164,13 +167,11 @@ class BronzeTable:
             ("source_file", "string"),
             ("source_landed_at", "timestamp"),
             ("source_line_no", "int"),
-            ("run", "int"),
         )
         if generation is None:
             df = self.spark.createDataFrame([], schema)
         else:
-            df = self.spark.read.schema(schema).parquet(f"{self._gen(generation)}/data").where(F.col("run").isin(runs))
-        df = df.drop("run")
+            df = self.spark.read.schema(schema).parquet(*self._paths(generation, "data"))
         return df if hidden_lineage else df.drop(*HIDDEN_LINEAGE)
 
     # -- loading -------------------------------------------------------------
@@ -247,12 +248,21 @@ class BronzeTable:
                 ],
             )
             folder = self._gen(generation)
-            typed.write.mode("overwrite").parquet(f"{folder}/data/run={run}")
-            chosen.select("file_path", "landed_at").write.mode("overwrite").parquet(f"{folder}/loaded/run={run}")
+            attempt = attempt_token()
+            data_path = f"{folder}/data/run={run}/attempt={attempt}"
+            typed.write.parquet(data_path)
+            chosen.select("file_path", "landed_at").write.parquet(f"{folder}/loaded/run={run}/attempt={attempt}")
             # Row count of the written run, answered from the Parquet footers.
-            rows = self.spark.read.parquet(f"{folder}/data/run={run}").count()
+            rows = self.spark.read.parquet(data_path).count()
             self._commit(
-                generation, run, started, summary.total_files, int(rows), _encode_schema(schema_rows), summary.last_landing
+                generation,
+                run,
+                started,
+                summary.total_files,
+                int(rows),
+                _encode_schema(schema_rows),
+                summary.last_landing,
+                attempt,
             )
             return LoadResult(generation, run, started, summary.total_files, int(rows), tuple(n for n, _ in added))
         finally:
@@ -273,9 +283,10 @@ class BronzeTable:
         rows: int,
         schema_json: str,
         landed_through: dt.datetime | None,
+        attempt: str,
     ) -> None:
         """Make a run visible: append its row to the log (one small file)."""
-        entry = [(generation, run, started, files, rows, schema_json, landed_through)]
+        entry = [(generation, run, started, files, rows, schema_json, landed_through, attempt)]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/log")
 
 

@@ -37,7 +37,7 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], tie_breaker: Sequence[st
 def write_table(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     cluster_by: Sequence[str] = (),
     tie_breaker: Sequence[str] = (),
 ) -> None:
@@ -70,6 +70,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def attempt_token() -> str:
+    """A fresh name part, so every write attempt gets its own folder and nothing is overwritten."""
+    return uuid.uuid4().hex[:12]
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs and state, under the cluster's checkpoint folder.
 

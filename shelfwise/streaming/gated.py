@@ -2,26 +2,28 @@
 
 Each micro-batch is cleaned, all rules are counted in one aggregate, a
 violated fail rule aborts the query before anything of that batch is written,
-and the kept rows are written to ``<table>/batch_id=<n>`` with overwrite,
-after which the batch is recorded in ``<table>/batches``. Readers take only
-recorded batches, so a batch that fails halfway is never seen; a replayed
-batch (after a crash between the write and the checkpoint commit) replaces
-its own output instead of adding to it, and the checkpoint makes a re-run
-skip everything already processed.
+and the kept rows are written to a fresh folder of this attempt,
+``<table>/batch_id=<n>/attempt=<a>`` (nothing is overwritten), after which
+the attempt is recorded in ``<table>/batches``. Readers take, per batch, its
+latest recorded attempt, so a batch that fails halfway is never seen and a
+replayed batch (after a crash between the write and the checkpoint commit)
+replaces its earlier attempt instead of adding to it; the checkpoint makes a
+re-run skip everything already processed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.quality import RuleSet
-from shelfwise.sources.tables import clustered, read_parquet_or_empty, spread
+from shelfwise.sources.tables import attempt_token, clustered, read_parquet_or_empty, spread
 
 # One row per written micro-batch of a streamed table.
-_BATCHES_SCHEMA = "batch_id long, rows long"
+_BATCHES_SCHEMA = "batch_id long, attempt string, rows long, recorded_at timestamp"
 
 
 def run_gated_stream(
@@ -43,12 +45,13 @@ def run_gated_stream(
         kept = rules.kept(cleaned)
         if cluster_by:
             kept = clustered(kept, cluster_by, tie_breaker)
-        kept.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        attempt = attempt_token()
+        kept.write.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
         if metrics_path:
-            report.to_frame(batch.sparkSession).withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(f"{metrics_path}/batch_id={batch_id}")
-        entry = batch.sparkSession.createDataFrame([(batch_id, report.rows_kept)], _BATCHES_SCHEMA)
+            figures = report.to_frame(batch.sparkSession).withColumn("batch_id", F.lit(batch_id))
+            figures.coalesce(1).write.parquet(f"{metrics_path}/batch_id={batch_id}/attempt={attempt}")
+        recorded = dt.datetime.now(dt.timezone.utc)
+        entry = batch.sparkSession.createDataFrame([(batch_id, attempt, report.rows_kept, recorded)], _BATCHES_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{table_path}/batches")
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -77,8 +80,11 @@ def table_stream(spark, path: str, schema, max_files_per_trigger: int | None = N
 def read_streamed_table(spark, table_path: str, schema) -> DataFrame:
     """Read a table written by ``run_gated_stream``: every recorded batch."""
     recorded = read_parquet_or_empty(spark, f"{table_path}/batches", _BATCHES_SCHEMA)
-    ids = sorted({r["batch_id"] for r in recorded.select("batch_id").collect()})
-    if not ids:
+    latest: dict[int, tuple] = {}
+    for r in recorded.collect():
+        if r["batch_id"] not in latest or r["recorded_at"] > latest[r["batch_id"]][0]:
+            latest[r["batch_id"]] = (r["recorded_at"], r["attempt"])
+    if not latest:
         return spark.createDataFrame([], schema)
-    paths = [f"{table_path}/batch_id={i}" for i in ids]
+    paths = [f"{table_path}/batch_id={b}/attempt={a}" for b, (_, a) in sorted(latest.items())]
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

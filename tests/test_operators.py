@@ -182,7 +182,7 @@ def test_merge_rewrites_only_touched_buckets(spark):
     jobs.merge_inventory(table, one, DEFAULT_AS_OF)
     version, after = table._head()
     changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1 and after[changed.pop()].startswith(f"v={version}/")
+    assert len(changed) == 1 and after[changed.pop()].startswith(f"v={version}-")
     rows = {r["inventory_id"]: r["stock_quantity"] for r in table.read().collect()}
     assert len(rows) == 40 and rows["I7"] == 70 and rows["I8"] == 8
 
