@@ -318,3 +318,20 @@ def test_refresh_keeps_rule_counts_beside_the_table(spark, sf0001):
     counts = {r["rule_name"]: r["violations"] for r in spark.read.parquet(f"{table.path}/quality/v=1").collect()}
     metrics = {r["rule_name"]: r["violations"] for r in jobs.quality_metrics(spark, sf0001).where("table_name = 'inventory'").collect()}
     assert counts == metrics
+
+
+def test_refresh_reports_a_failed_flow_and_runs_the_others(spark, sf0001):
+    folder = shared_folder(spark, "test_refresh_fail")
+    tables = f"{folder}/tables"
+    for name in ("product_catalog", "inventory", "landing_lines"):
+        read_table(spark, sf0001, name).write.parquet(f"{tables}/{name}.parquet")
+    # A made-up current account with a blank Id, which the fail rule rejects.
+    bad = _accounts(spark, [("A1", "ok", False, T1, None), ("  ", "blank id", False, T1, None)])
+    bad.select(*read_table(spark, sf0001, "account").columns).write.parquet(f"{tables}/account.parquet")
+    outcome = {r["flow"]: r for r in jobs.refresh_all(spark, tables, f"{folder}/out").collect()}
+    assert outcome["accounts"]["failed"] and outcome["accounts"]["rows_out"] == 0
+    assert outcome["accounts"]["rows_in"] == 2
+    assert VersionedTable(spark, f"{folder}/out/accounts", acc.SILVER_ACCOUNT_SCHEMA).current_version() is None
+    for flow in ("bronze_transactions", "product_catalog", "inventory"):
+        assert not outcome[flow]["failed"] and outcome[flow]["rows_out"] > 0
+    assert VersionedTable(spark, f"{folder}/out/inventory", inv.SILVER_INVENTORY_SCHEMA).read().count() == outcome["inventory"]["rows_out"]
