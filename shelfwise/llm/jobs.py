@@ -2,15 +2,68 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .bpe import decode_ids, encode_texts
+from .decontamination import find_passages
+from .language_id import identify_languages, train_languages
 from .line_dedup import drop_shared_lines
 from .quality import adaptive_quality
 from .sharding import assign_shards
 
 
+def word_tokenizer() -> str:
+    """The word-level tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+@F.arrow_udf("string")
+def ids_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
+    values, offsets = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.concatenate([[0], np.cumsum([len(x) for x in ids])])
+    return pa.array([hashlib.sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(offsets, offsets[1:])])
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document: the number and digest of its token ids, and the digest of the text they decode to."""
+    file = tokenizer_file or word_tokenizer()
+    ids = encode_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), file)
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        ids_digest("ids").alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), file), 256).alias("decoded_sha256"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the words that it shares with benchmark items in windows of ten words, and those items."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    return find_passages(docs, read_table(spark, sf_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict every document's language from the labels of three quarters of the documents."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, how many went as shared lines, and the SHA-256 of what stays."""
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
