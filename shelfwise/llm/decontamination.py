@@ -17,37 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import add_columns, shared, text_bytes
+from .batches import add_columns, shared
+from .hashing import byte_values, hashed_words
 
 #: Benchmark text that one pass searches for; a larger benchmark takes more passes.
 BLOCK_BYTES = 16 << 20
 SAMPLED = 16
-_RANDOM = np.random.default_rng(20240601).integers(1, 1 << 63, 257, dtype=np.uint64)
-STEP = np.uint64(_RANDOM[256] | np.uint64(1))
-_FOLD = np.arange(256)
-_FOLD[65:91] += 32
-#: 0 for bytes outside words (anything but letters, digits and non-ASCII characters); A-Z count as a-z.
-BYTE_VALUE = np.where([chr(b).isalnum() or b >= 128 for b in range(256)], _RANDOM[_FOLD], 0).astype(np.uint64)
-
-
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of all texts, and the number of words of each text."""
-    data, offsets = text_bytes(texts)
-    values = BYTE_VALUE[data]
-    at = np.flatnonzero(values)
-    if not len(at):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    first_of_text = np.zeros(len(data) + 1, bool)
-    first_of_text[offsets] = True
-    new = np.empty(len(at), bool)
-    new[0] = True
-    new[1:] = (np.diff(at) > 1) | first_of_text[at[1:]]
-    starts = np.flatnonzero(new)
-    place = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
-    powers = np.full(int(place.max()) + 1, STEP, np.uint64)
-    powers[0] = 1
-    hashes = np.add.reduceat(values[at] * np.multiply.accumulate(powers)[place], starts)
-    return hashes, np.diff(np.searchsorted(at[starts], offsets))
+#: Words are runs of letters, digits and non-ASCII characters; A-Z count as a-z.
+WORD_BYTES = byte_values(lambda b: chr(b).isalnum() or b >= 128)
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -146,7 +123,7 @@ class Windows:
     """The distinct word windows of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], width: int):
-        hashes, counts = hashed_words(pa.array([text for _, text in items], pa.string()))
+        hashes, counts = hashed_words(pa.array([text for _, text in items], pa.string()), WORD_BYTES)
         self.words = np.unique(hashes)
         numbers = np.searchsorted(self.words, hashes) + 1
         found: dict[tuple[int, ...], set[int]] = {}
@@ -163,7 +140,7 @@ class Windows:
 
 def scan(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int]]]:
     """(words of each text, first and end word of each match over all texts, (text, item) pairs)."""
-    hashes, counts = hashed_words(texts)
+    hashes, counts = hashed_words(texts, WORD_BYTES)
     ends = np.cumsum(counts)
     nothing = counts, np.zeros(0, np.int64), np.zeros(0, np.int64), []
     if not len(windows.words) or not len(hashes):
