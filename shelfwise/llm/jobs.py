@@ -17,6 +17,7 @@ from .language_id import identify_languages, train_languages
 from .line_dedup import drop_shared_lines
 from .quality import adaptive_quality
 from .sharding import assign_shards
+from .substring_dedup import remove_repeats
 
 
 def word_tokenizer() -> str:
@@ -85,3 +86,16 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def judged_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by fixed base rules and by thresholds of its language and source."""
     return adaptive_quality(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the bytes and runs removed as repeated strings, and the SHA-256 of what stays."""
+    cut = remove_repeats(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
