@@ -32,6 +32,8 @@ LEAD = LENGTH - GRAM - RUN + 1
 STARTS = LENGTH - GRAM - 2 * (RUN - 1) + 1
 SLICE = LENGTH + STARTS - 1
 _WEIGHTS = np.random.default_rng(5).integers(1, 1 << 63, max(ENTRY // 8, SLICE), dtype=np.uint64) | np.uint64(1)
+#: A random value for each byte.
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 #: Slices that are compared at once, entries kept whole.
 TOGETHER = 20_000
 
@@ -71,8 +73,17 @@ def _all_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([piece.column(0).take(pa.array(text)), pa.array(place.astype(np.int32)), pa.array(entry)], ["id", "place", "entry"])
 
 
+def _listed(owners: np.ndarray, rows: int, values: pa.Array) -> pa.Array:
+    """Lists of values, given the row of each value in ascending order."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(rows + 1)), pa.int32()), values)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each wanted trigger (columns id, text, places), with zeros beyond the text."""
+    """The bytes around each wanted trigger (columns id, text, places), with zeros beyond the text.
+
+    Equal slices of a piece become one row that lists where they stand, so
+    copies and texts that repeat themselves are small before the shuffle.
+    """
     for batch in batches:
         for piece in pieces(batch, 1, 1 << 20):
             text, place, entry, offsets = triggers(piece.column(1))
@@ -80,44 +91,70 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = piece.column(2)
             owner = np.repeat(np.arange(len(piece)), np.diff(wanted.offsets.to_numpy()))
             keep = np.isin(text << 32 | place, owner.astype(np.int64) << 32 | wanted.flatten().to_numpy())
-            text, place, entry = text[keep], place[keep], entry[keep]
-            index = (offsets[text] + place - LEAD)[:, None] + np.arange(SLICE)
-            beyond = (index < offsets[text][:, None]) | (index >= offsets[text + 1][:, None])
-            found = np.where(beyond, np.uint8(0), data[np.clip(index, 0, len(data) - 1)])
-            cuts = pa.py_buffer((np.arange(len(text) + 1) * SLICE).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(entry),
-                    piece.column(0).take(pa.array(text)),
-                    pa.array(place - LEAD),
-                    pa.array(np.diff(offsets)[text]),
-                    pa.Array.from_buffers(pa.binary(), len(text), [None, cuts, pa.py_buffer(np.ascontiguousarray(found))]),
-                ],
-                ["entry", "id", "first", "size", "bytes"],
-            )
+            kept = np.flatnonzero(keep)
+            # Text that repeats itself can have a trigger at every byte.
+            for part in (kept[k : k + TOGETHER] for k in range(0, len(kept), TOGETHER)):
+                yield _equal_slices(piece.column(0), data, offsets, text[part], place[part] - LEAD, entry[part])
+
+
+def _equal_slices(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, first: np.ndarray, entry: np.ndarray) -> pa.RecordBatch:
+    """One row for each distinct slice, with the ids and first bytes of all places that have it."""
+    index = (offsets[text] + first)[:, None] + np.arange(SLICE)
+    beyond = (index < offsets[text][:, None]) | (index >= offsets[text + 1][:, None])
+    found = np.where(beyond, np.uint8(0), data[np.clip(index, 0, max(0, len(data) - 1))])
+    low, high = np.maximum(0, -first), np.minimum(STARTS, np.diff(offsets)[text] - first - LENGTH + 1)
+    marks = mixed(_BYTES[found] * _WEIGHTS[:SLICE]).sum(axis=1, dtype=np.uint64) + mixed((low << 32 | high).astype(np.uint64) + np.uint64(1))
+    _, one, which = np.unique(marks, return_index=True, return_inverse=True)
+    # In the order of the texts, where neighbouring slices overlap and compress well.
+    in_text = np.argsort(one)
+    one, which = one[in_text], np.argsort(in_text)[which]
+    order = np.argsort(which, kind="stable")
+    cuts = pa.py_buffer((np.arange(len(one) + 1) * SLICE).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(entry[one]),
+            pa.array(low[one]),
+            pa.array(high[one]),
+            pa.Array.from_buffers(pa.binary(), len(one), [None, cuts, pa.py_buffer(np.ascontiguousarray(found[one]))]),
+            _listed(which[order], len(one), ids.take(pa.array(text[order]))),
+            _listed(which[order], len(one), pa.array(first[order])),
+        ],
+        ["entry", "low", "high", "bytes", "ids", "firsts"],
+    )
 
 
 def _repeats(rows: pa.Table) -> pa.RecordBatch:
-    """(id, first byte, end) covered by strings that two slices of one entry share."""
-    rows = rows.combine_chunks()
-    entry, first, size = (rows[c].to_numpy() for c in ("entry", "first", "size"))
-    slices = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(-1, SLICE)
-    sums = np.zeros((len(rows), SLICE + 1), np.uint64)
-    np.cumsum(mixed(slices.astype(np.uint64) + np.uint64(1)) * _WEIGHTS[:SLICE], axis=1, out=sums[:, 1:])
-    # Strings are compared at equal offsets only, so the weights need no shift.
+    """(id, first byte, end) covered by strings that slices of one entry share."""
+    entry, low, high = (rows[c].to_numpy() for c in ("entry", "low", "high"))
     offset = np.arange(STARTS)
-    strings = mixed(sums[:, LENGTH:] - sums[:, :STARTS] + mixed(entry.view(np.uint64))[:, None] + _WEIGHTS[:STARTS])
-    valid = (first[:, None] + offset >= 0) & (first[:, None] + offset + LENGTH <= size[:, None])
+    strings = np.empty((len(rows), STARTS), np.uint64)
+    for at in range(0, len(rows), 4096):
+        part = rows.slice(at, 4096)
+        slices = np.frombuffer(b"".join(part["bytes"].to_pylist()), np.uint8).reshape(-1, SLICE)
+        sums = np.zeros((len(part), SLICE + 1), np.uint64)
+        np.cumsum(_BYTES[slices] * _WEIGHTS[:SLICE], axis=1, out=sums[:, 1:])
+        # Strings are compared at equal offsets only, so the weights need no shift.
+        own = mixed(entry[at : at + 4096].view(np.uint64))[:, None] + _WEIGHTS[:STARTS]
+        strings[at : at + 4096] = mixed(sums[:, LENGTH:] - sums[:, :STARTS] + own)
+    valid = (offset >= low[:, None]) & (offset < high[:, None])
     order = np.argsort(strings[valid])
     values = strings[valid][order]
     same = values[1:] == values[:-1]
     twice = np.zeros(len(values), bool)
     twice[order] = np.append(same, False) | np.append(False, same)
+    ids, firsts = rows["ids"].combine_chunks(), rows["firsts"].combine_chunks()
+    begins = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+    count = np.diff(begins)
     shared = np.zeros((len(rows), STARTS + 2), np.int8)
-    shared[:, 1:-1][valid] = twice
-    row, begin = np.nonzero(np.diff(shared, axis=1) == 1)
-    _, end = np.nonzero(np.diff(shared, axis=1) == -1)
-    return pa.RecordBatch.from_arrays([rows["id"].combine_chunks().take(pa.array(row)), pa.array(first[row] + begin), pa.array(first[row] + end - 1 + LENGTH)], ["id", "first", "end"])
+    shared[:, 1:-1][valid] = twice | np.repeat(count > 1, valid.sum(axis=1))
+    edges = np.diff(shared, axis=1)
+    row, begin = np.nonzero(edges == 1)
+    _, end = np.nonzero(edges == -1)
+    # Each run of shared strings holds wherever its slice stands.
+    run = np.repeat(np.arange(len(row)), count[row])
+    place = np.arange(len(run)) - np.repeat(np.cumsum(count[row]) - count[row], count[row]) + begins[row][run]
+    first = firsts.flatten().to_numpy()[place]
+    return pa.RecordBatch.from_arrays([ids.flatten().take(pa.array(place)), pa.array(first + begin[run]), pa.array(first + end[run] - 1 + LENGTH)], ["id", "first", "end"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +206,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     common = found.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
     found.join(common, "entry").groupBy("id").agg(F.collect_list("place").alias("places")).join(copies.where("not keeper"), "id", "left_anti").write.parquet(f"{at}/places")
     slices = texts.join(spark.read.parquet(f"{at}/places"), "id").select("id", "text", F.col("places").cast("array<long>").alias("places"))
-    slices = slices.mapInArrow(_slices, f"entry long, id {id_type}, first long, size long, bytes binary")
+    slices = slices.mapInArrow(_slices, f"entry long, low long, high long, bytes binary, ids array<{id_type}>, firsts array<long>")
     spans = slices.repartition("entry").sortWithinPartitions("entry").mapInArrow(_compare, f"id {id_type}, first long, end long")
     merged_spans(spans).join(copies, "id", "left_anti").write.parquet(f"{at}/spans")
     whole = copies.select("id", F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("end"))).alias("spans"))
