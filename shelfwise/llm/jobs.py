@@ -14,6 +14,7 @@ from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
 from .decontamination import find_passages
 from .language_id import identify_languages, train_languages
+from .language_model import score_texts
 from .line_dedup import drop_shared_lines
 from .quality import adaptive_quality
 from .sharding import assign_shards
@@ -99,3 +100,10 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by a language model of six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), ~held_out)
+    return scored.withColumn("held_out", held_out)
