@@ -16,6 +16,7 @@ from .decontamination import find_passages
 from .language_id import identify_languages, train_languages
 from .language_model import score_texts
 from .line_dedup import drop_shared_lines
+from .ngram_join import link_texts
 from .quality import adaptive_quality
 from .sharding import assign_shards
 from .substring_dedup import remove_repeats
@@ -107,3 +108,8 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = score_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share 85 of 100 four-word shingles or more."""
+    return link_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
