@@ -147,20 +147,24 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     compared = spark.read.parquet(f"{at}/compared")
     links = compared.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
 
-    # Two texts near a hub, one of them (a) not linked to it: they share a difference to it, and more than
-    # (1 - (1 - t) / (1 + t)) / 2 of the differences of b. So one of b's rarest others must be among them.
-    open_hubs = compared.where("not linked").select("hub").distinct()
-    apart = compared.join(open_hubs, "hub", "left_semi").select("hub", "id", "n", "linked", F.size("apart").alias("m"), F.explode("apart").alias("gram"))
+    # Two texts near a hub, one of them (a) not linked to it, share so many differences to it that one of the
+    # rarest of either is among them. How many count as rarest follows from the sizes of the two.
+    # They are looked for around the hub nearest to b, where differences are fewest.
+    nearest = F.row_number().over(Window.partitionBy("id").orderBy(F.size("apart"), "hub")) == 1
+    close = compared.where(3 * F.size("apart") <= F.col("n") + F.col("n_hub")).withColumn("nearest", nearest)
+    open_hubs = close.where("not linked").select("hub").distinct()
+    apart = close.join(open_hubs, "hub", "left_semi").where("nearest or not linked").select("hub", "id", "n", "linked", "nearest", F.size("apart").alias("m"), F.explode("apart").alias("gram"))
     often = apart.groupBy("hub", "gram").agg(F.count("*").alias("often")).where("often > 1")
-    least = (1 - (100 - percent) / (100 + percent)) / 2
+    own_rows = Window.partitionBy("hub", "id")
     # Differences that no other text has come first in the order and cannot be shared.
-    common = apart.join(often, ["hub", "gram"])
-    rank = F.row_number().over(Window.partitionBy("hub", "id").orderBy("often", "gram")) + F.col("m") - F.count("*").over(Window.partitionBy("hub", "id"))
-    rarest = common.withColumn("rank", rank).where(F.col("rank") <= F.col("m") - F.ceil(least * F.col("m")) + 1)
-    b = rarest.select("hub", "gram", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b"))
-    a = common.where("not linked").select("hub", "gram", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("m").alias("m_a"))
+    rank = F.row_number().over(own_rows.orderBy("often", "gram")) + F.col("m") - F.count("*").over(own_rows)
+    common = apart.join(often, ["hub", "gram"]).withColumn("rank", rank)
+    end = lambda name: common.select("hub", "gram", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "m", "rank", "linked", "nearest")])
     allowed = (F.col("n_a") + F.col("n_b")) * ((100 - percent) / (100 + percent)) + 1e-6
-    pairs = a.join(b, ["hub", "gram"]).where((F.col("a") != F.col("b")) & (F.abs(F.col("m_a") - F.col("m_b")) <= allowed)).select("hub", "a", "b").distinct()
+    needed = F.greatest(F.ceil((F.col("m_a") + F.col("m_b") - allowed) / 2), F.lit(1))
+    within = (F.col("rank_a") <= F.col("m_a") - needed + 1) & (F.col("rank_b") <= F.col("m_b") - needed + 1)
+    pairs = end("a").where("not linked_a").join(end("b").where("nearest_b"), ["hub", "gram"]).where((F.col("id_a") != F.col("id_b")) & within)
+    pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.min("hub").alias("hub"))
     side = lambda name: compared.select("hub", F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("apart").alias(f"apart_{name}"))
     checked = pairs.join(side("a"), ["hub", "a"]).join(side("b"), ["hub", "b"])
     differences = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
