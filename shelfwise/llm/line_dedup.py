@@ -30,7 +30,8 @@ def drop_shared_lines(
     """Drop every line whose key is found in ``min_docs`` documents or more, except in the smallest id.
 
     Returns ``docs`` with the shortened text, and with counts of lines and
-    dropped lines where names for them are given; all other columns stay.
+    dropped lines where names for them are given, in place of columns of those
+    names; all other columns stay.
     Keys under ``min_chars`` code points never count. A NULL or empty text is
     one empty line; NULL stays NULL. Rows that share an id are one document:
     each keeps or loses its own lines. NULL ids together are one document that
@@ -72,6 +73,6 @@ def drop_shared_lines(
     counts = {n_lines: F.coalesce(F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1)), F.lit(1)).cast("long")} if n_lines else {}
     counts |= {n_dropped: F.coalesce(F.size(gone), F.lit(0)).cast("long")} if n_dropped else {}
     return joined.select(
-        *[kept.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns],
+        *[kept.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns if c not in counts],
         *[value.alias(name) for name, value in counts.items()],
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import shared_folder
@@ -73,12 +73,11 @@ def assign_shards(
     0.1 a shard may hold a tenth more than the mean and fewer rows leave their
     first shard. One more shard moves few rows besides those that it takes.
     Rows with equal or NULL keys start at one point of the ring and may be
-    split; an empty table stays empty. ``shard`` and ``slot`` must be free names.
+    split; an empty table stays empty. Columns of these names are replaced.
     The rows are written once to the shared folder, so pass slim rows: keys and
     sizes, not texts.
     """
-    if clash := {"shard", "slot"} & {c.lower() for c in rows.columns}:
-        raise ValueError(f"columns {sorted(clash)} exist already")
+    rows = rows.drop("shard", "slot")
     spark, columns = rows.sparkSession, rows.columns
     path = shared_folder(spark, "ring")
     # The part is fixed by the write: later reads must see the same one.
@@ -103,8 +102,6 @@ def assign_shards(
     ]
     # About as many rows as cells have parts, a few MB: small enough for every executor.
     plan_df = spark.createDataFrame(plan, "cell int, part int, first long, last long, shard int, start long")
-    from pyspark.sql import Window
-
     ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("cell", "part").orderBy(F.xxhash64(F.col(f"row.`{key_col}`")), F.xxhash64("row"))).cast("long") - 1)
     return (
         ranked.join(F.broadcast(plan_df), ["cell", "part"])

@@ -1,0 +1,162 @@
+"""Operators on small odd rows: NULLs, empty texts, ties, repeats, clashing columns and empty tables."""
+
+import datetime as dt
+import os
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from shelfwise.llm.bpe import decode_ids, encode_texts
+from shelfwise.llm.decontamination import find_passages
+from shelfwise.llm.language_id import identify_languages, train_languages
+from shelfwise.llm.language_model import score_texts
+from shelfwise.llm.line_dedup import drop_shared_lines
+from shelfwise.llm.ngram_join import link_texts
+from shelfwise.llm.quality import adaptive_quality
+from shelfwise.llm.revisits import canonical_url, resolve_revisits
+from shelfwise.llm.sharding import assign_shards, deal
+from shelfwise.llm.substring_dedup import remove_repeats
+
+SCHEMA = "doc_id long, text string, lang string, source string, `n` int, ids string"
+
+
+def sentence(seed: int, words: int = 40) -> str:
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 8))) for _ in range(words))
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    common = "A line that two documents share"
+    texts = [None, "", " \n\t", common + "\nmine", "x\n  " + common.upper() + " ", sentence(1), sentence(1), sentence(1) + " end", "é " * 300, "!!!"]
+    rows = [(i, t, ["en", None, "fr"][i % 3], None if i == 4 else "web", i, "kept") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def by_id(df, *columns):
+    return {r[0]: r[1] if len(columns) == 1 else tuple(r[1:]) for r in df.select("doc_id", *columns).collect()}
+
+
+def test_shared_lines_stay_in_the_first_document_only(docs):
+    found = by_id(drop_shared_lines(docs, n_lines="n", n_dropped="gone"), "text", "n", "gone")
+    assert found[0] == (None, 1, 0) and found[1] == ("", 1, 0)
+    assert found[3] == ("A line that two documents share\nmine", 2, 0)
+    assert found[4] == ("x", 2, 1)
+    assert found[6] == ("", 1, 1)
+
+
+def test_encoding_equals_the_library_and_decodes(docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    encoded = encode_texts(docs, file)
+    assert encoded.columns.count("ids") == 1
+    for text, ids, decoded in encoded.select("text", "ids", decode_ids(F.col("ids"), file)).collect():
+        assert ids == library.encode(text or "", add_special_tokens=False).ids
+        assert decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_shards_are_equal_and_one_more_moves_few_rows(spark):
+    rows = spark.range(3001).select(F.when(F.col("id") > 5, F.col("id")).alias("doc_id"), F.lit("a").alias("shard"))
+    placed = assign_shards(rows, shards=7).toPandas()
+    sizes = placed.groupby("shard").slot.agg(["count", "min", "max"])
+    assert sizes["count"].max() - sizes["count"].min() <= 1
+    assert (sizes["min"] == 0).all() and (sizes["max"] == sizes["count"] - 1).all()
+    counts = dict.fromkeys(range(0, 8192, 2), 100)
+    where = lambda shards: {(c, r): s for c, a, b, s, _ in deal(counts, shards, 128, 0.1) for r in range(a, b)}
+    seven, eight = where(7), where(8)
+    assert sum(eight[k] not in (7, s) for k, s in seven.items()) < 0.25 * len(seven)
+
+
+def test_near_copies_are_linked_through_others(spark):
+    words = sentence(3, 200).split()
+    edited = lambda *at: " ".join(w + "q" * (i in at) for i, w in enumerate(words))
+    texts = {9: edited(), 4: edited(5, 50, 100), 7: edited(5, 50, 100, 150, 190), 5: sentence(4), 6: None, 8: "one two", 3: "One TWO", 2: ""}
+    found = by_id(link_texts(spark.createDataFrame([*texts.items()], "doc_id long, text string")), "n_shingles", "component_id")
+    assert [found[i][1] for i in (9, 4, 7)] == [4, 4, 4]
+    assert found[5] == (37, 5) and found[6] == (0, 6) and found[2] == (0, 2)
+    assert found[8] == found[3] == (1, 3)
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, block_bytes):
+    passage = sentence(5, 12)
+    docs = spark.createDataFrame([(1, f"before {passage.upper()}! after"), (2, None), (3, sentence(6)), (4, "Short item, twice: short ITEM")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, passage), (11, "short item"), (None, sentence(6)), (12, None), (13, sentence(7)), (14, passage)], "item_id long, text string")
+    found = by_id(find_passages(docs, items, block_bytes=block_bytes), "n_words", "n_hit", "items")
+    assert (found[1][:2], sorted(found[1][2])) == ((14, 12), ["10", "14"])
+    assert found[2] == (0, 0, []) and found[3] == (40, 40, []) and found[4] == (5, 4, ["11"])
+
+
+def test_languages_of_mixed_and_empty_texts(spark):
+    # Made-up training rows: two languages with letters of their own.
+    rows = [(i, " ".join(["the and of"] * 20) if i % 2 else " ".join(["uno dos que"] * 20), "en" if i % 2 else "es") for i in range(20)]
+    train = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_languages(train)
+    tested = spark.createDataFrame([(1, "the and the of"), (2, None), (3, "12 !"), (4, "the and of " * 60 + "uno dos que " * 50)], "doc_id long, text string")
+    found = by_id(identify_languages(tested, model), "lang_pred", "languages")
+    assert found[1][0] == "en" and found[2] == ("und", {}) and found[3] == ("und", {})
+    assert found[4][0] == "en" and set(found[4][1]) == {"en", "es"}
+    assert by_id(identify_languages(tested, train_languages(train.limit(0))), "lang_pred")[1] == "und"
+
+
+def test_scores_sum_over_tokens_and_prefer_seen_texts(spark):
+    rows = [(i, f"{sentence(i % 3)} {i}", i != 7) for i in range(12)] + [(20, None, False), (21, "unseen words only", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, t boolean")
+    found = by_id(score_texts(docs, F.col("t")), "n_tokens", "n_known", "base_score", "score")
+    assert found[20][:2] == (1, 1) and found[21][:2] == (4, 1) and found[7][:2] == (42, 41)
+    assert found[7][3] > found[7][2] and all(np.isfinite(v[3]) for v in found.values())
+
+
+def test_repeated_strings_are_cut_inside_and_across_texts(spark):
+    long = sentence(8, 60)[:250]
+    texts = {1: f"one {long} 1", 2: f"two {long} 2", 3: sentence(9, 80), 4: None, 5: "a" * 201, 6: "b" * 200, 7: long[:199], 8: sentence(10, 90), 9: sentence(10, 90)}
+    found = by_id(remove_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string")), "kept")
+    # The blank on either side is shared, too.
+    assert (found[1], found[2]) == (b"one1", b"two2")
+    assert found[3] == texts[3].encode() and found[4] == b"" and found[5] == b"" and found[6] == b"b" * 200
+    assert found[7] == texts[7].encode() and found[8] == found[9] == b""
+
+
+def test_quality_thresholds_follow_the_group(spark):
+    rows = [(i, sentence(i, 60), "en", "a") for i in range(150)] + [(200, "#%&$ " * 60 + sentence(1, 60), "en", "a"), (201, None, None, None), (202, sentence(3, 60), None, None)]
+    found = by_id(adaptive_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "base_failed", "kept")
+    assert all(found[i] == (False, True) for i in range(150))
+    assert not found[200][1] and found[201] == (True, False) and found[202] == (False, True)
+
+
+def test_revisits_take_the_latest_earlier_response(spark):
+    day = lambda d, h=0: dt.datetime(2024, 1, d, h)
+    page, again = "http://Site.example:80", "http://site.example/#part"
+    rows = [
+        ("r1", "response", page, day(1), 200, {"ETag": '"1"', "Content-Type": "text/html"}, "old"),
+        ("r2", "response", page, day(3), 200, {"ETag": '"2"', "Date": "then"}, "new"),
+        ("v1", "revisit", again, day(2), 304, {"etag": 'W/"1"', "Content-Type": "no"}, None),
+        ("v2", "revisit", again, day(3, 5), 304, {"DATE": "now"}, None),
+        ("v3", "revisit", again, day(4), 304, {"ETag": '"1"'}, None),
+        ("v4", "revisit", again, day(1), 304, None, None),
+        ("v5", "revisit", None, day(5), 304, None, None),
+    ]
+    schema = "record_id string, record_type string, url string, captured_at timestamp, status int, headers map<string,string>, content string"
+    found = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    assert (found["v1"].content, found["v1"].headers) == ("old", {"etag": 'W/"1"', "content-type": "text/html"})
+    assert (found["v2"].content, found["v2"].headers) == ("new", {"etag": '"2"', "date": "now"})
+    assert [found[v].outcome for v in ("v3", "v4", "v5")] == ["changed", "no earlier response", "no earlier response"]
+
+
+def test_canonical_addresses(spark):
+    urls = ["HTTPS://me@A.example.:443?", "http://a.example:8080/B?q=1#x", "no address", None]
+    found = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()]
+    assert found == ["https://a.example/", "http://a.example:8080/B?q=1", "no address", None]
+
+
+def test_empty_tables_give_empty_results(docs):
+    none = docs.limit(0)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for result in (
+        drop_shared_lines(none), encode_texts(none, file), assign_shards(none), link_texts(none), adaptive_quality(none),
+        find_passages(none, none.select(F.col("doc_id").alias("item_id"), "text")), score_texts(none, F.lit(True)), remove_repeats(none),
+    ):
+        assert result.count() == 0
