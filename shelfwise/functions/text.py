@@ -23,6 +23,9 @@ STRIP_CHARACTERS = (
 # A run of cased letters: lower, upper or title case (Java regex classes).
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
+# A private-use character, which text does not contain.
+_MARK = "\ue000"
+
 
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
@@ -33,11 +36,11 @@ def title_text(col: Column | str) -> Column:
     """Title-case each run of cased letters and lower-case the rest of the run.
 
     ``initcap`` only starts a word after a space, so every run of cased letters
-    is first given a leading space, ``initcap`` is applied, and the added spaces
-    are removed again: ``o'neil-smith 3m`` becomes ``O'Neil-Smith 3M``.
+    is first given a leading mark and space, ``initcap`` is applied, and exactly
+    these pairs are removed again: ``o'neil-smith 3m`` becomes ``O'Neil-Smith 3M``.
     """
-    spaced = F.regexp_replace(_col(col), f"({_CASED}+)", " $1")
-    return F.regexp_replace(F.initcap(spaced), f" ({_CASED})", "$1")
+    spaced = F.regexp_replace(_col(col), f"({_CASED}+)", f"{_MARK} $1")
+    return F.replace(F.initcap(spaced), F.lit(f"{_MARK} "), F.lit(""))
 
 
 def upper_text(col: Column | str) -> Column:

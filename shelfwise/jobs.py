@@ -300,12 +300,23 @@ def account_batch_hook(spark: SparkSession, tables: str) -> DataFrame:
 # --- bronze transactions ------------------------------------------------------
 
 
+#: The columns that point-of-sale files are known to have.
+TRANSACTION_TYPES = {
+    "transaction_id": "bigint",
+    "quantity": "int",
+    "unit_price": "double",
+    "amount": "double",
+    "transaction_ts": "timestamp",
+    "discount_pct": "int",
+} | dict.fromkeys(["store_id", "customer_id", "product_id", "payment_method", "channel", "notes"], "string")
+
+
 def _landing(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "landing_lines")
 
 
 def _bronze_table(spark: SparkSession, purpose: str) -> BronzeTable:
-    return BronzeTable(spark, f"{shared_folder(spark, purpose)}/bronze_transactions")
+    return BronzeTable(spark, f"{shared_folder(spark, purpose)}/bronze_transactions", TRANSACTION_TYPES)
 
 
 def load_bronze(spark: SparkSession, tables: str, purpose: str = "bronze") -> BronzeTable:
@@ -402,7 +413,7 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
     """
     as_of = as_utc(as_of)
     outcomes = []
-    bronze = BronzeTable(spark, f"{folder}/bronze_transactions")
+    bronze = BronzeTable(spark, f"{folder}/bronze_transactions", TRANSACTION_TYPES)
     bronze.load(_landing(spark, tables))
     totals = bronze.read().agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_rescued_data").isNotNull()).alias("warned")

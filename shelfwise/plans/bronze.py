@@ -91,23 +91,19 @@ class BronzeTable:
         self,
         spark: SparkSession,
         base: str,
-        broadcast_limit: int = 200_000,
+        column_types: dict[str, str] | None = None,
         min_type_share: float = 0.9,
-        inference_files: int = 1000,
         max_layouts: int = landing.MAX_LAYOUTS,
     ):
-        """``broadcast_limit``: most file versions per run joined by broadcast.
-        ``min_type_share``: share of a new column's non-empty cells that must
-        parse for it to get a non-text type. ``inference_files``: a new
-        column's type is inferred from the cells of at most this many of the
-        earliest landed files naming it, so a large backfill is not parsed
-        twice. ``max_layouts``: most distinct header lines a run accepts.
+        """``column_types``: types of the columns that the files are known to
+        have. ``min_type_share``: share of any other new column's non-empty
+        cells that must parse for it to get a non-text type. ``max_layouts``:
+        most distinct header lines a run accepts.
         """
         self.spark = spark
         self.base = base.rstrip("/")
-        self.broadcast_limit = broadcast_limit
+        self.column_types = column_types or {}
         self.min_type_share = min_type_share
-        self.inference_files = inference_files
         self.max_layouts = max_layouts
 
     # -- state ---------------------------------------------------------------
@@ -176,32 +172,20 @@ class BronzeTable:
 
     # -- loading -------------------------------------------------------------
 
-    def load(
-        self, lines: DataFrame, landed_until: dt.datetime | None = None, incremental_scan: bool = False
-    ) -> LoadResult | None:
+    def load(self, lines: DataFrame, landed_until: dt.datetime | None = None) -> LoadResult | None:
         """One incremental run: load every landed path not loaded before.
 
         ``landed_until`` limits the run to versions landed up to that instant
-        (for replaying a landing history). With ``incremental_scan`` the run
-        reads only lines landed after the latest landing any committed run
-        has seen, which a landing table ordered or partitioned by landing time
-        turns into skipped row groups or partitions; use it when lines are
-        only ever added with later landing times. Returns None when nothing
-        is new.
+        (for replaying a landing history). Lines are read only from the landing
+        times of the files to load, which a landing table ordered or partitioned
+        by landing time turns into skipped row groups or partitions. Returns
+        None when nothing is new.
         """
         generation, runs, tracked = self._state()
         if generation is None:
             generation, runs = 1, []
-        if incremental_scan and runs:
-            seen = self._landed_through(generation)
-            if seen is not None:
-                lines = lines.where(F.col("landed_at") > F.lit(seen).cast("timestamp"))
         return self._run(lines, generation, runs, tracked, landed_until)
 
-    def _landed_through(self, generation: int):
-        row = self.log().where(F.col("generation") == generation).agg(F.max("landed_through")).first()
-        return None if row is None else row[0]
-
     def reload(self, lines: DataFrame) -> LoadResult | None:
         """Replace table, schema and loaded-file record by one load of every path's latest version."""
         generation, _ = self._head()
@@ -227,12 +211,16 @@ class BronzeTable:
         try:
             summary = landing.summarize_layouts(chosen, self.max_layouts)
             if not summary.total_files:
+                if latest and generation > 1:
+                    self._commit_empty(generation, run, started)
                 return None
+            # Every line of a chosen version has one of their landing times.
+            lines = lines.where(F.col("landed_at").between(F.lit(min(summary.first_landing.values())), F.lit(summary.last_landing)))
             layouts = summary.layouts
             known = [name for name, _, _ in tracked]
             added = landing.columns_in_order(summary.first_landing, known)
             columns = known + [name for name, _ in added]
-            tagged = landing.data_lines_of(lines, chosen, summary, self.broadcast_limit)
+            tagged = landing.data_lines_of(lines, chosen, summary)
             inferred = self._infer(lines, chosen, summary, [name for name, _ in added])
             schema_rows = [(name, t, seen) for name, t, seen in tracked] + [
                 (name, inferred[name], seen) for name, seen in added
@@ -268,11 +256,18 @@ class BronzeTable:
         finally:
             chosen.unpersist()
 
+    def _commit_empty(self, generation: int, run: int, started: dt.datetime) -> None:
+        """Start a generation without files, columns or rows: what a reload of an empty landing area leaves."""
+        attempt = attempt_token()
+        for part in ("data", "loaded"):
+            self.spark.createDataFrame([], LOADED_SCHEMA).write.parquet(f"{self._gen(generation)}/{part}/run={run}/attempt={attempt}")
+        self._commit(generation, run, started, 0, 0, _encode_schema([]), None, attempt)
+
     def _infer(self, lines: DataFrame, chosen: DataFrame, summary, new_columns: list[str]) -> dict[str, str]:
-        """Types of the new columns, from the earliest landed files of the layouts naming them."""
-        return landing.infer_from_earliest_files(
-            lines, chosen, summary, new_columns, self.inference_files, self.min_type_share, self.broadcast_limit
-        )
+        """Declared types of the new columns; those of undeclared ones from all their cells."""
+        declared = {name: self.column_types[name] for name in new_columns if name in self.column_types}
+        others = [name for name in new_columns if name not in declared]
+        return declared | landing.infer_from_files(lines, chosen, summary, others, self.min_type_share)
 
     def _commit(
         self,

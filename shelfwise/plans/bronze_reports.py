@@ -95,42 +95,39 @@ def bronze_deduplicated(bronze_with_lineage: DataFrame) -> DataFrame:
     return latest_by_key(rows, "transaction_id", ["source_landed_at", "source_file", "source_line_no"], columns)
 
 
-def _latest_text(lines: DataFrame, broadcast_limit: int):
+def _latest_text(lines: DataFrame):
     lines = lines.select("file_path", "landed_at", "line_no", "line")
     chosen = landing.pick_version(landing.version_headers(lines), latest=True)
     summary = landing.summarize_layouts(chosen)
     columns = [name for name, _ in landing.columns_in_order(summary.first_landing)]
-    tagged = landing.data_lines_of(lines, chosen, summary, broadcast_limit)
+    tagged = landing.data_lines_of(lines, chosen, summary)
     cells = landing.cells_by_name(tagged, summary.layouts, columns)
     return lines, chosen, summary, columns, cells
 
 
-def scan_latest_text(lines: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
+def scan_latest_text(lines: DataFrame) -> DataFrame:
     """Latest version of every path, cells bound by header name, all as text."""
-    _, _, _, columns, cells = _latest_text(lines, broadcast_limit)
+    _, _, _, columns, cells = _latest_text(lines)
     return cells.select(*columns, F.col("file_path").alias("source_file"))
 
 
-def typed_scan(lines: DataFrame, inference_files: int = 1000, broadcast_limit: int = 200_000) -> DataFrame:
+def typed_scan(lines: DataFrame) -> DataFrame:
     """Latest version of every file, header-bound, each column typed by inference.
 
-    Types are inferred from the earliest ``inference_files`` files of each
-    header layout; cells that do not parse as their column's type are NULL and
+    Types are inferred from all cells; cells that do not parse as their column's type are NULL and
     listed in ``_rescued_data``.
     """
-    lines, chosen, summary, columns, cells = _latest_text(lines, broadcast_limit)
-    types = landing.infer_from_earliest_files(
-        lines, chosen, summary, columns, inference_files, broadcast_limit=broadcast_limit
-    )
+    lines, chosen, summary, columns, cells = _latest_text(lines)
+    types = landing.infer_from_files(lines, chosen, summary, columns)
     text = cells.select(*columns, F.col("file_path").alias("source_file"))
     return landing.typed_with_rescue(text, [(c, types[c]) for c in columns], passthrough=["source_file"])
 
 
-def preview_typed(lines: DataFrame, rows: int = 10, inference_files: int = 1000) -> DataFrame:
+def preview_typed(lines: DataFrame, rows: int = 10) -> DataFrame:
     """A sample of ``rows`` landed rows with header names and inferred types; the limit is the point."""
-    return typed_scan(lines, inference_files).drop("_rescued_data").limit(rows)
+    return typed_scan(lines).drop("_rescued_data").limit(rows)
 
 
-def read_csv_directory(spark, directory: str, pattern: str = "*.csv", inference_files: int = 1000) -> DataFrame:
+def read_csv_directory(spark, directory: str, pattern: str = "*.csv") -> DataFrame:
     """Read a directory of CSV files with headers: cells bound by header name, types inferred."""
-    return typed_scan(landing.landed_files_as_lines(spark, directory, pattern), inference_files)
+    return typed_scan(landing.landed_files_as_lines(spark, directory, pattern))

@@ -160,20 +160,15 @@ class Layouts:
         return expr
 
 
-def data_lines_of(
-    lines: DataFrame, versions: DataFrame, summary: LayoutSummary, broadcast_limit: int
-) -> DataFrame:
+def data_lines_of(lines: DataFrame, versions: DataFrame, summary: LayoutSummary) -> DataFrame:
     """Non-empty data lines of the chosen versions, tagged with their layout number.
 
-    The version table has one row per file; it is broadcast only when its
-    counted size (``summary.total_files``) is under ``broadcast_limit`` rows,
-    else joined by shuffle, where adaptive execution splits a skewed file's
-    partition.
+    The version table has one row per file. Spark broadcasts it if it is small;
+    otherwise adaptive execution splits a skewed file's partition.
     """
     tagged = versions.select(*VERSION_KEY, summary.layouts.layout_id(F.col("header")).alias("layout"))
     data = spread(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
-    small = F.broadcast(tagged) if summary.total_files <= broadcast_limit else tagged
-    return data.join(small, on=list(VERSION_KEY), how="inner")
+    return data.join(tagged, on=list(VERSION_KEY), how="inner")
 
 
 def cells_by_name(tagged: DataFrame, layouts: Layouts, columns: Sequence[str]) -> DataFrame:
@@ -306,49 +301,13 @@ def columns_in_order(first_landing: dict, known: Sequence[str] = ()) -> list[tup
     return added
 
 
-def infer_from_earliest_files(
-    lines: DataFrame,
-    versions: DataFrame,
-    summary: LayoutSummary,
-    columns: Sequence[str],
-    files_per_layout: int = 1000,
-    min_share: float = 0.9,
-    broadcast_limit: int = 200_000,
+def infer_from_files(
+    lines: DataFrame, versions: DataFrame, summary: LayoutSummary, columns: Sequence[str], min_share: float = 0.9
 ) -> dict[str, str]:
-    """Infer types of ``columns`` from about the earliest ``files_per_layout`` files of each layout naming them.
-
-    Sampling is the point here: a layout's earliest files stand for it, so
-    inference costs the same for a day's drop and for a multi-year backfill.
-    """
-    columns = list(columns)
-    if not columns:
-        return {}
+    """Infer types of ``columns`` from all cells of the files whose header names any of them."""
     layouts = summary.layouts
     naming = [h for h, names in zip(layouts.headers, layouts.names) if set(names) & set(columns)]
     if not naming:
         return {c: "string" for c in columns}
-    large = [h for h in naming if summary.files[h] > files_per_layout]
-    keep = F.col("header").isin([h for h in naming if h not in large])
-    if large:
-        # Sampling is the point here. A landing-time cutoff per large layout,
-        # from an approximate quantile (a partial aggregate, accurate to a
-        # tenth of the sample size), keeps about its earliest files without
-        # gathering any layout in one task.
-        micros = F.unix_micros(F.col("landed_at"))
-        cuts = [
-            F.percentile_approx(
-                F.when(F.col("header") == F.lit(h), micros),
-                F.lit(files_per_layout / summary.files[h]),
-                F.lit(max(10_000, 10 * summary.files[h] // files_per_layout)),
-            ).alias(f"cut{i}")
-            for i, h in enumerate(large)
-        ]
-        row = versions.where(F.col("header").isin(large)).agg(*cuts).first()
-        for i, h in enumerate(large):
-            keep = keep | ((F.col("header") == F.lit(h)) & (micros <= F.lit(row[f"cut{i}"])))
-        basis = versions.where(keep)
-        summary = summarize_layouts(basis)
-    else:
-        basis = versions.where(keep)
-    sample = data_lines_of(lines, basis, summary, broadcast_limit)
-    return infer_types(cells_by_name(sample, summary.layouts, columns), columns, min_share)
+    files = data_lines_of(lines, versions.where(F.col("header").isin(naming)), summary)
+    return infer_types(cells_by_name(files, layouts, columns), columns, min_share)

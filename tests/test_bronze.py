@@ -196,16 +196,21 @@ def test_mostly_unparsable_column_stays_text(spark):
 def test_shuffle_join_path_gives_the_same_rows(spark, sf0001):
     lines = read_table(spark, sf0001, "landing_lines")
     by_broadcast = BronzeTable(spark, f"{shared_folder(spark, 'test_bc')}/bronze")
-    by_shuffle = BronzeTable(spark, f"{shared_folder(spark, 'test_sj')}/bronze", broadcast_limit=0)
+    by_shuffle = BronzeTable(spark, f"{shared_folder(spark, 'test_sj')}/bronze")
     by_broadcast.load(lines)
-    by_shuffle.load(lines)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_shuffle.load(lines)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     a = by_broadcast.read().drop("ingestion_timestamp")
     b = by_shuffle.read().drop("ingestion_timestamp")
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
-def test_types_inferred_from_a_few_early_files(spark, sf0001):
-    table = BronzeTable(spark, f"{shared_folder(spark, 'test_few')}/bronze", inference_files=5)
+def test_types_inferred_from_all_cells(spark, sf0001):
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_few')}/bronze")
     table.load(read_table(spark, sf0001, "landing_lines"))
     types = dict(table.read().dtypes)
     for c, t in model.EXPECTED_TYPES.items():
@@ -253,18 +258,25 @@ def test_duplicates_compare_rows_exactly(spark):
     assert got == {1: (2, 2, False), 2: (2, 1, True), 3: (2, 1, True), 4: (2, 1, False)}
 
 
-def test_incremental_scan_reads_only_later_landings(spark):
-    table = BronzeTable(spark, f"{shared_folder(spark, 'test_scan')}/bronze")
-    f1 = ("e/1.csv", _t(2), [HEADER_A, "1,S1,1.0,2024-01-01 10:00:00"])
-    f2 = ("e/2.csv", _t(3), [HEADER_B, "2024-01-02 10:00:00,2.0,S1,2"])
-    table.load(_lines(spark, [f1]), incremental_scan=True)
-    result = table.load(_lines(spark, [f1, f2]), incremental_scan=True)
-    assert result.files == 1
-    # A version registered later with an older landing time is outside the scan.
-    f0 = ("e/0.csv", _t(1), [HEADER_A, "0,S1,0.5,2024-01-01 09:00:00"])
-    assert table.load(_lines(spark, [f0, f1, f2]), incremental_scan=True) is None
-    assert sorted(r["transaction_id"] for r in table.read().collect()) == [1, 2]
-    assert table.load(_lines(spark, [f0, f1, f2])).files == 1
+def test_files_registered_late_are_loaded_and_types_do_not_depend_on_the_first_drop(spark):
+    types = {"transaction_id": "bigint", "amount": "double"}
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_late')}/bronze", types)
+    f1 = ("e/1.csv", _t(2), [HEADER_A, "1,S1,10,2024-01-01 10:00:00"])
+    same_time = ("e/2.csv", _t(2), [HEADER_A, "2,S1,10.50,2024-01-01 10:00:00"])
+    older = ("e/0.csv", _t(1), [HEADER_A, "0,S1,0.5,2024-01-01 09:00:00"])
+    table.load(_lines(spark, [f1]))
+    assert table.load(_lines(spark, [f1, same_time, older])).files == 2
+    assert {r["transaction_id"]: r["amount"] for r in table.read().collect()} == {0: 0.5, 1: 10.0, 2: 10.5}
+    assert dict(table.read().dtypes)["transaction_id"] == "bigint"
+
+
+def test_reloading_an_empty_landing_area_empties_the_table(spark):
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_empty')}/bronze")
+    lines = _lines(spark, [("e/1.csv", _t(2), [HEADER_A, "1,S1,10,2024-01-01 10:00:00"])])
+    table.load(lines)
+    assert table.reload(lines.limit(0)) is None
+    assert table.read().count() == 0 and table.loaded_files().count() == 0
+    assert table.load(lines).files == 1 and table.read().count() == 1
 
 
 @pytest.mark.parametrize("folder_name", ["sf0001", "odd"])

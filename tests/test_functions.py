@@ -77,3 +77,7 @@ def test_days_since(spark):
     dates = spark.createDataFrame([(dt.date(2024, 12, 31),), (dt.date(2025, 1, 1),), (dt.date(2025, 1, 2),)], "d date")
     got = [x[0] for x in dates.select(whole_days_since(F.col("d"), DEFAULT_AS_OF, is_date=True)).collect()]
     assert got == [1, 0, -1]
+
+
+def test_title_case_keeps_letters_that_grow_in_upper_case(spark):
+    assert spark.sql("SELECT 'ŉamen o''neil 3m' AS t").select(title_text("t")).first()[0] == "ʼNamen O'Neil 3M"
