@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.bpe import decode_ids, encode_texts
+from shelfwise.llm.bpe import encode_texts
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.jobs import word_tokenizer
 from shelfwise.llm.language_id import UNDETERMINED, identify_languages, train_languages
@@ -43,8 +43,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    encoded = encode_texts(docs, word_tokenizer())
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", decode_ids(F.col("ids"), word_tokenizer()).alias("decoded"))
+    encoded = encode_texts(docs, word_tokenizer(), decoded_col="decoded")
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

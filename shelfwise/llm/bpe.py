@@ -26,7 +26,7 @@ from .batches import add_columns, shared
 
 WORD_END = "</w>"
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: The symbols of a word are its bytes, with this added to the last one; 2 * LAST stands between words.
 LAST = 256
 NEVER = np.int64(1) << 40
@@ -181,37 +181,49 @@ class WordBpe:
         return [b"".join([b"".join(map(special if i % 2 else word, words)) for i, words in enumerate(parts)]) for parts in split]
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add the token ids of every whole text as ``ids_col`` (array of int).
+def token_texts(definition: str) -> list[str]:
+    """The token of every id, special ones included."""
+    parsed = json.loads(definition)
+    vocab = parsed["model"]["vocab"] | {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    tokens = [""] * (max(vocab.values()) + 1)
+    for token, i in vocab.items():
+        tokens[i] = token
+    return tokens
+
+
+def joined_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list of ids with a blank between; NULL is empty."""
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0))])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.take(ids.flatten())), " ")
 
-    NULL and empty texts have no ids. A column of that name is replaced. The
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
+    """Add the token ids of every whole text as ``ids_col`` (array of int), and what they decode to as ``decoded_col``.
+
+    NULL and empty texts have no ids. Columns of these names are replaced. The
     tokenizer's file is read by the driver and sent to the executors.
     """
     tables = shared(docs.sparkSession, BpeTables(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        bpe = None
+        bpe = WordBpe(tables())
+        tokens = pa.array(token_texts(bpe.tables.definition), pa.string()) if decoded_col else None
         for piece in texts:
-            bpe = bpe or WordBpe(tables())
             ids = bpe.encode([t or "" for t in piece.to_pylist()])
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            yield [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))]
+            lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
+            yield [lists, joined_tokens(lists, tokens)] if decoded_col else [lists]
 
-    return add_columns(docs, text_col, f"`{ids_col}` array<int>", encode, 4 << 20)
+    schema = f"`{ids_col}` array<int>" + (f", `{decoded_col}` string" if decoded_col else "")
+    return add_columns(docs, text_col, schema, encode, 2 << 20)
 
 
 def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     """The text of token ids: their tokens, special ones included, with a blank between."""
-    definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    vocab = definition["model"]["vocab"] | {t["content"]: t["id"] for t in definition["added_tokens"]}
-    tokens = [""] * (max(vocab.values()) + 1)
-    for token, i in vocab.items():
-        tokens[i] = token
+    tokens = token_texts(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(column).fill_null(0))])
-        words = pa.array(tokens, pa.string()).take(column.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words), " ")
+        return joined_tokens(column, pa.array(tokens, pa.string()))
 
     return decode(ids)
