@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
@@ -27,7 +28,7 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def ids_digest(ids: pa.Array) -> pa.Array:
     """SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
     values, offsets = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.concatenate([[0], np.cumsum([len(x) for x in ids])])
