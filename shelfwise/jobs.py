@@ -2,9 +2,10 @@
 
 Every job takes a Spark session and the folder holding the input tables
 (``account``, ``product_catalog``, ``inventory``, ``landing_lines`` as
-``<name>.parquet``) and returns a DataFrame. Jobs that maintain a table write
-it into a fresh folder under the cluster's ``spark.checkpoint.dir`` and return
-the table as read back, so the result is what a downstream reader would see.
+``<name>.parquet``) and returns a DataFrame. Jobs that maintain a table return
+it as read back, so the result is what a downstream reader would see. They keep
+it, with its checkpoint, in the folder ``target``, where the next call goes on;
+without one, each call starts in a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shelfwise.plans import accounts as acc
 from shelfwise.plans import inventory as inv
 from shelfwise.plans import products as prod
 from shelfwise.plans.batches import map_batches
-from shelfwise.plans.bronze import BronzeTable, load_schedule
+from shelfwise.plans.bronze import BronzeTable
 from shelfwise.plans.bronze_reports import (
     bronze_audit,
     bronze_deduplicated,
@@ -33,7 +34,7 @@ from shelfwise.plans.bronze_reports import (
     scan_latest_text,
 )
 from shelfwise.sources import landing
-from shelfwise.sources.tables import read_table, shared_folder, spread
+from shelfwise.sources.tables import read_table, shared_folder
 from shelfwise.sources.tables import table_path
 from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
 
@@ -41,9 +42,9 @@ from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, tab
 DEFAULT_SNAPSHOT_AT = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
 
 
-def _input(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """An input table for per-row cleaning, spread over the cores if it arrives in few partitions."""
-    return spread(read_table(spark, tables, name))
+def _home(spark: SparkSession, purpose: str, target: str | None) -> str:
+    """The folder of a maintained table: the standing one that is named, or else a fresh one."""
+    return target.rstrip("/") if target else shared_folder(spark, purpose)
 
 
 # --- snapshots of versioned tables -------------------------------------------
@@ -81,23 +82,23 @@ def refresh_versioned(table: VersionedTable, cleaned: DataFrame, rules, cluster_
     return result
 
 
-def silver_inventory_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_inventory_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Rebuild silver inventory from the whole inventory table, replacing its contents."""
     as_of = as_utc(as_of)
-    table = VersionedTable(spark, f"{shared_folder(spark, 'silver_inventory')}/table", inv.SILVER_INVENTORY_SCHEMA)
-    cleaned = inv.clean_inventory(_input(spark, tables, "inventory"), as_of)
+    table = VersionedTable(spark, f"{_home(spark, 'silver_inventory', target)}/table", inv.SILVER_INVENTORY_SCHEMA)
+    cleaned = inv.clean_inventory(read_table(spark, tables, "inventory"), as_of)
     return refresh_versioned(table, cleaned, inv.inventory_rules(as_of))
 
 
-def silver_product_catalog(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_product_catalog(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Refresh the silver product catalog view, clustered by category and subcategory."""
     as_of = as_utc(as_of)
-    view = VersionedTable(spark, f"{shared_folder(spark, 'silver_product_catalog')}/view", prod.SILVER_PRODUCT_SCHEMA)
-    cleaned = prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of)
+    view = VersionedTable(spark, f"{_home(spark, 'silver_product_catalog', target)}/view", prod.SILVER_PRODUCT_SCHEMA)
+    cleaned = prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of)
     return refresh_versioned(view, cleaned, prod.PRODUCT_RULES, prod.CLUSTER_BY, ("product_id",))
 
 
-def refresh_silver_accounts(spark: SparkSession, account: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_silver_accounts(spark: SparkSession, account: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Rebuild a silver accounts table from a versioned account source, replacing its contents.
 
     The source may lack some of the 49 account columns: they become typed
@@ -105,14 +106,16 @@ def refresh_silver_accounts(spark: SparkSession, account: DataFrame, as_of: dt.d
     ``Small`` and a missing address part leaves that address flag false.
     """
     as_of = as_utc(as_of)
-    table = VersionedTable(spark, f"{shared_folder(spark, 'silver_accounts')}/table", acc.SILVER_ACCOUNT_SCHEMA)
-    cleaned = acc.accounts_reaching_rules(spread(account), as_of)
+    table = VersionedTable(spark, f"{_home(spark, 'silver_accounts', target)}/table", acc.SILVER_ACCOUNT_SCHEMA)
+    cleaned = acc.accounts_reaching_rules(account, as_of)
     return refresh_versioned(table, cleaned, acc.ACCOUNT_RULES, acc.CLUSTER_BY, ("Id",))
 
 
-def silver_accounts_snapshot(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_accounts_snapshot(
+    spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
     """Rebuild silver accounts in one batch from the current account snapshot."""
-    return refresh_silver_accounts(spark, read_table(spark, tables, "account"), as_of)
+    return refresh_silver_accounts(spark, read_table(spark, tables, "account"), as_of, target)
 
 
 # --- quarantines --------------------------------------------------------------
@@ -126,7 +129,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFra
 def account_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the account rows the drop rules remove to a quarantine table."""
     return _write_and_read(
-        spark, acc.account_quarantine(_input(spark, tables, "account"), as_utc(as_of)), "account_quarantine"
+        spark, acc.account_quarantine(read_table(spark, tables, "account"), as_utc(as_of)), "account_quarantine"
     )
 
 
@@ -134,7 +137,7 @@ def product_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DE
     """Write the product rows the drop rules remove to a quarantine table."""
     return _write_and_read(
         spark,
-        prod.product_quarantine(_input(spark, tables, "product_catalog"), as_utc(as_of)),
+        prod.product_quarantine(read_table(spark, tables, "product_catalog"), as_utc(as_of)),
         "product_quarantine",
     )
 
@@ -142,17 +145,17 @@ def product_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DE
 def inventory_quarantine(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the inventory rows the drop rules remove to a quarantine table."""
     return _write_and_read(
-        spark, inv.inventory_quarantine(_input(spark, tables, "inventory"), as_utc(as_of)), "inventory_quarantine"
+        spark, inv.inventory_quarantine(read_table(spark, tables, "inventory"), as_utc(as_of)), "inventory_quarantine"
     )
 
 
 # --- streams ------------------------------------------------------------------
 
 
-def silver_inventory(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_inventory(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Stream the inventory table's appended rows into silver inventory, then read it back."""
     as_of = as_utc(as_of)
-    folder = shared_folder(spark, "silver_inventory_stream")
+    folder = _home(spark, "silver_inventory_stream", target)
     source_path = table_path(tables, "inventory")
     source = table_stream(spark, source_path, spark.read.parquet(source_path).schema)
     run_gated_stream(
@@ -166,14 +169,14 @@ def silver_inventory(spark: SparkSession, tables: str, as_of: dt.datetime = DEFA
     return read_streamed_table(spark, f"{folder}/table", inv.SILVER_INVENTORY_SCHEMA)
 
 
-def silver_accounts(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_accounts(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Stream current account versions as they are appended into silver accounts, then read it back.
 
     Rows that are current when they arrive are appended; a version closed
     later is not retracted (use ``silver_accounts_snapshot`` for a true snapshot).
     """
     as_of = as_utc(as_of)
-    folder = shared_folder(spark, "silver_accounts_stream")
+    folder = _home(spark, "silver_accounts_stream", target)
     source_path = table_path(tables, "account")
     source = table_stream(spark, source_path, spark.read.parquet(source_path).schema)
     run_gated_stream(
@@ -206,10 +209,10 @@ def merge_accounts(table: KeyedTable, account: DataFrame, as_of: dt.datetime) ->
     return table.upsert_replacing(upserts, affected)
 
 
-def silver_accounts_merge(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_accounts_merge(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Maintain silver accounts at one row per Id by upserting instead of appending."""
-    table = KeyedTable(spark, f"{shared_folder(spark, 'silver_accounts_merge')}/table", acc.SILVER_ACCOUNT_SCHEMA, "Id")
-    return merge_accounts(table, _input(spark, tables, "account"), as_utc(as_of))
+    table = KeyedTable(spark, f"{_home(spark, 'silver_accounts_merge', target)}/table", acc.SILVER_ACCOUNT_SCHEMA, "Id")
+    return merge_accounts(table, read_table(spark, tables, "account"), as_utc(as_of))
 
 
 def merge_inventory(table: KeyedTable, inventory: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -217,16 +220,16 @@ def merge_inventory(table: KeyedTable, inventory: DataFrame, as_of: dt.datetime)
     return table.upsert_latest(inv.silver_inventory(inventory, as_of), inv.LATEST_ORDER)
 
 
-def inventory_latest(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def inventory_latest(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Current-stock table: the latest kept state of each stock record."""
     table = KeyedTable(
-        spark, f"{shared_folder(spark, 'inventory_latest')}/table", inv.SILVER_INVENTORY_SCHEMA, "inventory_id"
+        spark, f"{_home(spark, 'inventory_latest', target)}/table", inv.SILVER_INVENTORY_SCHEMA, "inventory_id"
     )
-    return merge_inventory(table, _input(spark, tables, "inventory"), as_utc(as_of))
+    return merge_inventory(table, read_table(spark, tables, "inventory"), as_utc(as_of))
 
 
 def _latest_inventory(spark: SparkSession, tables: str, as_of: dt.datetime) -> DataFrame:
-    return inv.latest_inventory(inv.silver_inventory(_input(spark, tables, "inventory"), as_of))
+    return inv.latest_inventory(inv.silver_inventory(read_table(spark, tables, "inventory"), as_of))
 
 
 def reorder_list(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -252,9 +255,9 @@ def quality_metrics(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAU
     """Rows checked and violations of all sixteen rules of the three silver tables."""
     as_of = as_utc(as_of)
     parts = [
-        (acc.ACCOUNT_RULES, acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of)),
-        (prod.PRODUCT_RULES, prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of)),
-        (inv.inventory_rules(as_of), inv.clean_inventory(_input(spark, tables, "inventory"), as_of)),
+        (acc.ACCOUNT_RULES, acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of)),
+        (prod.PRODUCT_RULES, prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of)),
+        (inv.inventory_rules(as_of), inv.clean_inventory(read_table(spark, tables, "inventory"), as_of)),
     ]
     frames = [rules.metrics_rows(rules.measure(df)) for rules, df in parts]
     result = frames[0]
@@ -315,25 +318,25 @@ def _landing(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "landing_lines")
 
 
-def _bronze_table(spark: SparkSession, purpose: str) -> BronzeTable:
-    return BronzeTable(spark, f"{shared_folder(spark, purpose)}/bronze_transactions", TRANSACTION_TYPES)
+def _bronze_table(spark: SparkSession, purpose: str, target: str | None = None) -> BronzeTable:
+    return BronzeTable(spark, f"{_home(spark, purpose, target)}/bronze_transactions", TRANSACTION_TYPES)
 
 
-def load_bronze(spark: SparkSession, tables: str, purpose: str = "bronze") -> BronzeTable:
-    """Run one incremental load of everything landed into a fresh bronze table."""
-    table = _bronze_table(spark, purpose)
+def load_bronze(spark: SparkSession, tables: str, purpose: str = "bronze", target: str | None = None) -> BronzeTable:
+    """Run one incremental load of everything landed that the bronze table does not have yet."""
+    table = _bronze_table(spark, purpose, target)
     table.load(_landing(spark, tables))
     return table
 
 
-def bronze_transactions(spark: SparkSession, tables: str) -> DataFrame:
+def bronze_transactions(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Incrementally load the landed transaction files into bronze; return the table."""
-    return load_bronze(spark, tables, "bronze_transactions").read()
+    return load_bronze(spark, tables, "bronze_transactions", target).read()
 
 
-def bronze_transactions_reload(spark: SparkSession, tables: str) -> DataFrame:
+def bronze_transactions_reload(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Replace bronze, its schema and loaded-file record by one load of every path's latest version."""
-    table = _bronze_table(spark, "bronze_transactions_reload")
+    table = _bronze_table(spark, "bronze_transactions_reload", target)
     table.reload(_landing(spark, tables))
     return table.read()
 
@@ -385,16 +388,18 @@ def transactions_preview(spark: SparkSession, tables: str, rows: int = 10) -> Da
     return preview_typed(_landing(spark, tables), rows)
 
 
-def transaction_load_log(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay landing as one incremental run per UTC day: which version each path got."""
-    versions = landing.file_versions(_landing(spark, tables))
-    schedule = load_schedule(versions, utc_date(F.col("landed_at")))
-    return schedule.select(
-        "file_path",
-        F.col("run_key").alias("run_date"),
-        "landed_at",
-        "rows_loaded",
-        "ignored_versions",
+def transaction_load_log(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Load landed files as one incremental run per UTC landing day; which version each path got, and when."""
+    table = _bronze_table(spark, "transaction_load_log", target)
+    lines = _landing(spark, tables)
+    table.load_by_day(lines)
+    versions = landing.version_headers(lines).groupBy("file_path").agg((F.count_distinct("landed_at") - 1).cast("int").alias("ignored_versions"))
+    rows = table.read(hidden_lineage=True).groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        table.loaded_files()
+        .join(rows, "file_path", "left")
+        .join(versions, "file_path", "left")
+        .select("file_path", utc_date(F.col("landed_through")).alias("run_date"), "landed_at", F.coalesce("rows", F.lit(0)).alias("rows_loaded"), "ignored_versions")
     )
 
 
@@ -422,7 +427,7 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
     flows = [
         (
             "accounts",
-            acc.accounts_reaching_rules(_input(spark, tables, "account"), as_of),
+            acc.accounts_reaching_rules(read_table(spark, tables, "account"), as_of),
             acc.ACCOUNT_RULES,
             acc.SILVER_ACCOUNT_SCHEMA,
             acc.CLUSTER_BY,
@@ -430,7 +435,7 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
         ),
         (
             "product_catalog",
-            prod.products_reaching_rules(_input(spark, tables, "product_catalog"), as_of),
+            prod.products_reaching_rules(read_table(spark, tables, "product_catalog"), as_of),
             prod.PRODUCT_RULES,
             prod.SILVER_PRODUCT_SCHEMA,
             prod.CLUSTER_BY,
@@ -438,7 +443,7 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
         ),
         (
             "inventory",
-            inv.clean_inventory(_input(spark, tables, "inventory"), as_of),
+            inv.clean_inventory(read_table(spark, tables, "inventory"), as_of),
             inv.inventory_rules(as_of),
             inv.SILVER_INVENTORY_SCHEMA,
             (),

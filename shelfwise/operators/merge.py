@@ -31,6 +31,7 @@ _LOG_SCHEMA = StructType(
         StructField("committed_at", TimestampType()),
         StructField("operation", StringType()),
         StructField("folders", StringType()),
+        StructField("buckets", LongType()),
     ]
 )
 
@@ -68,8 +69,8 @@ class VersionedTable:
         paths = [f"{self.path}/{f}" for f in folders]
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
-    def _log(self, version: int, operation: str, folders: dict[str, str]) -> None:
-        entry = [(version, dt.datetime.now(dt.timezone.utc), operation, json.dumps(folders, sort_keys=True))]
+    def _log(self, version: int, operation: str, folders: dict[str, str], buckets: int | None = None) -> None:
+        entry = [(version, dt.datetime.now(dt.timezone.utc), operation, json.dumps(folders, sort_keys=True), buckets)]
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def replace(self, contents: DataFrame, cluster_by: Sequence[str] = (), tie_breaker: Sequence[str] = ()) -> DataFrame:
@@ -97,10 +98,20 @@ class KeyedTable(VersionedTable):
         key: str | Sequence[str],
         buckets: int = 32,
     ):
+        """``buckets`` is the number of buckets of a table that does not exist yet.
+
+        It is stored with the table, and later merges use the stored number. A
+        merge rewrites whole buckets, so a large table with small changes wants many.
+        """
         super().__init__(spark, path, schema)
         self.keys = [key] if isinstance(key, str) else list(key)
         self.buckets = buckets
 
+    def _stored_buckets(self) -> int | None:
+        log = read_parquet_or_empty(self.spark, f"{self.path}/log", _LOG_SCHEMA)
+        row = log.orderBy(F.col("version").desc()).select("buckets").first()
+        return row and row["buckets"]
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
@@ -108,6 +119,7 @@ class KeyedTable(VersionedTable):
         """Rewrite the buckets ``changes`` touch with ``new_state(stored rows of those buckets)``."""
         version, folders = self._head()
         version = (version or 0) + 1
+        self.buckets = self._stored_buckets() or self.buckets
         if folders:
             touched = sorted(r[0] for r in changes.select(self._bucket()).distinct().collect())
             if not touched:
@@ -127,7 +139,7 @@ class KeyedTable(VersionedTable):
         present = {int(r[0]) for r in written.select("bucket").distinct().collect()}
         updated = {k: v for k, v in folders.items() if int(k) not in touched}
         updated.update({str(b): f"{folder}/bucket={b}" for b in touched if b in present})
-        self._log(version, "merge", updated)
+        self._log(version, "merge", updated, self.buckets)
         return self.read()
 
     def upsert_replacing(self, upserts: DataFrame, affected_keys: DataFrame | None = None) -> DataFrame:

@@ -5,13 +5,15 @@ any Hadoop file system)::
 
     log/                                  one row per committed load run (the commit
                                           point), with the tracked schema after it
-    gen=<g>/data/run=<n>/attempt=<a>/     rows loaded by run n of generation g
-    gen=<g>/loaded/run=<n>/attempt=<a>/   file versions loaded by that run
+    gen=<g>/data/load_run=<n>/load_attempt=<a>/     rows loaded by run n of generation g
+    gen=<g>/loaded/load_run=<n>/load_attempt=<a>/   file versions loaded by that run
 
 A run writes its data and loaded-file record into fresh folders of its own
 attempt (nothing is ever overwritten) and then appends its row, naming the
-attempt, to ``log``. Readers see only logged attempts, so a run that stops
-halfway is invisible and is simply redone: no file is lost or loaded twice. A full reload starts a new generation, which replaces the table, its
+attempt, to ``log``. Readers take schema and extent from the newest row of the
+log and join the log to the folders, so they see logged attempts only, and a run
+that stops halfway is invisible and is simply redone: no file is lost or loaded
+twice. A full reload starts a new generation, which replaces the table, its
 schema and its loaded-file record together the moment its first run commits.
 
 Loading rules: a path is loaded once, in the earliest version landed when it
@@ -40,6 +42,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from shelfwise.functions.dates import utc_date
 from shelfwise.sources import landing
 from shelfwise.sources.tables import attempt_token, read_parquet_or_empty
 
@@ -72,6 +75,17 @@ TRACKED_SCHEMA = _schema(
     ("position", "int"), ("column_name", "string"), ("data_type", "string"), ("first_seen", "timestamp")
 )
 HIDDEN_LINEAGE = ("source_landed_at", "source_line_no")
+# The folders of one write attempt.
+ATTEMPT = _schema(("load_run", "int"), ("load_attempt", "string"))
+
+
+@dataclass(frozen=True)
+class TableState:
+    """What one row of the log says: the generation, its runs up to ``run`` and the tracked schema after them."""
+
+    generation: int = 0
+    run: int = 0
+    tracked: tuple[tuple[str, str, object], ...] = ()
 
 
 @dataclass(frozen=True)
@@ -111,64 +125,42 @@ class BronzeTable:
     def log(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, f"{self.base}/log", LOG_SCHEMA)
 
-    def _head(self) -> tuple[int | None, list[int]]:
-        """Current generation and its committed runs (the log is one row per run)."""
-        generation, runs, _ = self._state()
-        return generation, runs
-
-    def _state(self) -> tuple[int | None, list[int], list[tuple[str, str, object]]]:
-        """Current generation, its committed runs and the tracked schema after the last one."""
-        generation, committed, tracked = self._committed()
-        return generation, [run for run, _ in committed], tracked
-
-    def _committed(self) -> tuple[int | None, list[tuple[int, str]], list[tuple[str, str, object]]]:
-        """Current generation, its committed (run, attempt) pairs and the tracked schema."""
-        rows = self.log().select("generation", "run", "attempt", "tracked_schema").collect()
-        if not rows:
-            return None, [], []
-        generation = max(r["generation"] for r in rows)
-        mine = sorted((r for r in rows if r["generation"] == generation), key=lambda r: r["run"])
-        return generation, [(r["run"], r["attempt"]) for r in mine], _decode_schema(mine[-1]["tracked_schema"])
-
-    def _paths(self, generation: int, part: str) -> list[str]:
-        _, committed, _ = self._committed()
-        return [f"{self._gen(generation)}/{part}/run={run}/attempt={attempt}" for run, attempt in committed]
+    def _state(self) -> TableState:
+        """The newest committed state; generation 0 before the first run."""
+        newest = self.log().orderBy(F.desc("generation"), F.desc("run")).select("generation", "run", "tracked_schema").first()
+        return TableState(newest[0], newest[1], tuple(_decode_schema(newest[2]))) if newest else TableState()
+
+    def _stored(self, state: TableState, part: str, schema: StructType) -> DataFrame:
+        """Rows of ``part`` that the runs of ``state`` committed, with their run and its last landing time."""
+        mine = (F.col("generation") == state.generation) & (F.col("run") <= state.run)
+        committed = self.log().where(mine).select(F.col("run").alias("load_run"), F.col("attempt").alias("load_attempt"), "landed_through")
+        rows = read_parquet_or_empty(self.spark, f"{self._gen(state.generation)}/{part}", StructType([*schema, *ATTEMPT]))
+        return rows.join(committed, ATTEMPT.names)
 
     def _gen(self, generation: int) -> str:
         return f"{self.base}/gen={generation}"
 
     def tracked_schema(self) -> DataFrame:
         """The tracked CSV columns: position, name, type and first landing naming it."""
-        _, _, tracked = self._state()
-        rows = [(i + 1, name, t, seen) for i, (name, t, seen) in enumerate(tracked)]
+        rows = [(i + 1, name, t, seen) for i, (name, t, seen) in enumerate(self._state().tracked)]
         return self.spark.createDataFrame(rows, TRACKED_SCHEMA)
 
     def loaded_files(self) -> DataFrame:
-        """File versions loaded by the committed runs of the current generation."""
-        generation, runs = self._head()
-        return self._loaded(generation, runs)
-
-    def _loaded(self, generation: int | None, runs: list[int]) -> DataFrame:
-        if generation is None or not runs:
-            return self.spark.createDataFrame([], LOADED_SCHEMA)
-        return self.spark.read.schema(LOADED_SCHEMA).parquet(*self._paths(generation, "loaded"))
+        """File versions loaded by the current generation, each with its run and the last landing time of that run."""
+        return self._stored(self._state(), "loaded", LOADED_SCHEMA).select("file_path", "landed_at", "load_run", "landed_through")
 
     def read(self, hidden_lineage: bool = False) -> DataFrame:
         """The bronze table: every committed run of the current generation."""
-        generation, runs, tracked = self._state()
+        state = self._state()
         schema = _schema(
-            *[(name, t) for name, t, _ in tracked],
+            *[(name, t) for name, t, _ in state.tracked],
             ("_rescued_data", "string"),
             ("ingestion_timestamp", "timestamp"),
             ("source_file", "string"),
             ("source_landed_at", "timestamp"),
             ("source_line_no", "int"),
         )
-        if generation is None:
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(*self._paths(generation, "data"))
-        return df if hidden_lineage else df.drop(*HIDDEN_LINEAGE)
+        return self._stored(state, "data", schema).select([c for c in schema.names if hidden_lineage or c not in HIDDEN_LINEAGE])
 
     # -- loading -------------------------------------------------------------
 
@@ -181,137 +173,106 @@ class BronzeTable:
         by landing time turns into skipped row groups or partitions. Returns
         None when nothing is new.
         """
-        generation, runs, tracked = self._state()
-        if generation is None:
-            generation, runs = 1, []
-        return self._run(lines, generation, runs, tracked, landed_until)
+        return self._run(lines, self._state(), landed_until)
+
+    def load_by_day(self, lines: DataFrame) -> LoadResult | None:
+        """Catch up on everything not loaded before, as one run for each UTC landing day.
+
+        The log, the loaded-file record and the table end up as after one
+        ``load`` at the end of each day, but all days are parsed and written
+        together. Types of undeclared columns follow from all days' cells.
+        """
+        return self._run(lines, self._state(), None, by_day=True)
 
     def reload(self, lines: DataFrame) -> LoadResult | None:
         """Replace table, schema and loaded-file record by one load of every path's latest version."""
-        generation, _ = self._head()
-        return self._run(lines, (generation or 0) + 1, [], [], None, latest=True)
+        return self._run(lines, TableState(self._state().generation + 1), None, latest=True)
 
     def _run(
-        self,
-        lines: DataFrame,
-        generation: int,
-        runs: list[int],
-        tracked: list[tuple[str, str, object]],
-        landed_until: dt.datetime | None,
-        latest: bool = False,
+        self, lines: DataFrame, state: TableState, landed_until: dt.datetime | None, latest: bool = False, by_day: bool = False
     ) -> LoadResult | None:
         started = dt.datetime.now(dt.timezone.utc)
-        run = (runs[-1] if runs else 0) + 1
+        generation, run, tracked = max(state.generation, 1), state.run + 1, state.tracked
         lines = lines.select("file_path", "landed_at", "line_no", "line")
         if landed_until is not None:
             lines = lines.where(F.col("landed_at") <= F.lit(landed_until))
-        loaded = self._loaded(generation, runs).select("file_path").distinct()
-        fresh = landing.version_headers(lines).join(loaded, on="file_path", how="left_anti")
+        fresh = landing.version_headers(lines)
+        if state.run:
+            fresh = fresh.join(self._stored(state, "loaded", LOADED_SCHEMA), on="file_path", how="left_anti")
         chosen = landing.pick_version(fresh, latest=latest).persist()
         try:
             summary = landing.summarize_layouts(chosen, self.max_layouts)
             if not summary.total_files:
                 if latest and generation > 1:
-                    self._commit_empty(generation, run, started)
+                    self._commit([(generation, run, started, 0, 0, _encode_schema([]), None, attempt_token())])
                 return None
+            # One row for each run: its number of files and last landing time.
+            parts = [(None, summary.total_files, summary.last_landing)]
+            number = F.lit(run)
+            if by_day:
+                day = F.unix_date(utc_date(F.col("landed_at")))
+                parts = chosen.groupBy(day.alias("day")).agg(F.count(F.lit(1)), F.max("landed_at")).orderBy("day").collect()
+                number = (F.array_position(F.array(*[F.lit(d) for d, _, _ in parts]), day) + (run - 1)).cast("int")
+            versions = chosen.withColumn("load_run", number)
             # Every line of a chosen version has one of their landing times.
             lines = lines.where(F.col("landed_at").between(F.lit(min(summary.first_landing.values())), F.lit(summary.last_landing)))
-            layouts = summary.layouts
             known = [name for name, _, _ in tracked]
             added = landing.columns_in_order(summary.first_landing, known)
             columns = known + [name for name, _ in added]
-            tagged = landing.data_lines_of(lines, chosen, summary)
+            tagged = landing.data_lines_of(lines, versions, summary)
+            if by_day:
+                # Days side by side, so that each task writes into few folders.
+                tagged = tagged.repartitionByRange("load_run", "file_path", "line_no")
             inferred = self._infer(lines, chosen, summary, [name for name, _ in added])
-            schema_rows = [(name, t, seen) for name, t, seen in tracked] + [
-                (name, inferred[name], seen) for name, seen in added
-            ]
+            schema_rows = [*tracked, *((name, inferred[name], seen) for name, seen in added)]
             typed = landing.typed_with_rescue(
-                landing.cells_by_name(tagged, layouts, columns),
+                landing.cells_by_name(tagged, summary.layouts, columns),
                 [(name, t) for name, t, _ in schema_rows],
                 passthrough=[
                     F.lit(started).cast("timestamp").alias("ingestion_timestamp"),
                     F.col("file_path").alias("source_file"),
                     F.col("landed_at").alias("source_landed_at"),
                     F.col("line_no").alias("source_line_no"),
+                    F.col("load_run"),
                 ],
             )
-            folder = self._gen(generation)
-            attempt = attempt_token()
-            data_path = f"{folder}/data/run={run}/attempt={attempt}"
-            typed.write.parquet(data_path)
-            chosen.select("file_path", "landed_at").write.parquet(f"{folder}/loaded/run={run}/attempt={attempt}")
-            # Row count of the written run, answered from the Parquet footers.
-            rows = self.spark.read.parquet(data_path).count()
+            attempt, folder = attempt_token(), self._gen(generation)
+            for part, rows in ("data", typed), ("loaded", versions.select(*LOADED_SCHEMA.names, "load_run")):
+                if by_day:
+                    rows.withColumn("load_attempt", F.lit(attempt)).write.partitionBy(*ATTEMPT.names).mode("append").parquet(f"{folder}/{part}")
+                else:
+                    rows.drop("load_run").write.parquet(f"{folder}/{part}/load_run={run}/load_attempt={attempt}")
+            # Row counts of what was written, answered from the Parquet footers.
+            written = read_parquet_or_empty(self.spark, f"{folder}/data/load_run=*/load_attempt={attempt}", ATTEMPT, base=f"{folder}/data")
+            counts = {r["load_run"]: r["count"] for r in written.groupBy("load_run").count().collect()}
+            # A column joins the schema with the run that first has it.
+            until = lambda last: [*tracked, *(c for c in schema_rows[len(tracked) :] if c[2] <= last)]
             self._commit(
-                generation,
-                run,
-                started,
-                summary.total_files,
-                int(rows),
-                _encode_schema(schema_rows),
-                summary.last_landing,
-                attempt,
+                [
+                    (generation, n, started, files, counts.get(n, 0), _encode_schema(until(last)), last, attempt)
+                    for n, (_, files, last) in enumerate(parts, start=run)
+                ]
             )
-            return LoadResult(generation, run, started, summary.total_files, int(rows), tuple(n for n, _ in added))
+            return LoadResult(generation, run + len(parts) - 1, started, summary.total_files, sum(counts.values()), tuple(n for n, _ in added))
         finally:
             chosen.unpersist()
 
-    def _commit_empty(self, generation: int, run: int, started: dt.datetime) -> None:
-        """Start a generation without files, columns or rows: what a reload of an empty landing area leaves."""
-        attempt = attempt_token()
-        for part in ("data", "loaded"):
-            self.spark.createDataFrame([], LOADED_SCHEMA).write.parquet(f"{self._gen(generation)}/{part}/run={run}/attempt={attempt}")
-        self._commit(generation, run, started, 0, 0, _encode_schema([]), None, attempt)
-
     def _infer(self, lines: DataFrame, chosen: DataFrame, summary, new_columns: list[str]) -> dict[str, str]:
         """Declared types of the new columns; those of undeclared ones from all their cells."""
         declared = {name: self.column_types[name] for name in new_columns if name in self.column_types}
         others = [name for name in new_columns if name not in declared]
         return declared | landing.infer_from_files(lines, chosen, summary, others, self.min_type_share)
 
-    def _commit(
-        self,
-        generation: int,
-        run: int,
-        started: dt.datetime,
-        files: int,
-        rows: int,
-        schema_json: str,
-        landed_through: dt.datetime | None,
-        attempt: str,
-    ) -> None:
-        """Make a run visible: append its row to the log (one small file)."""
-        entry = [(generation, run, started, files, rows, schema_json, landed_through, attempt)]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/log")
+    def _commit(self, entries: list[tuple]) -> None:
+        """Make runs visible together: append their rows to the log (one small file)."""
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/log")
 
 
 def _encode_schema(columns: list[tuple[str, str, object]]) -> str:
-    return json.dumps([[name, t, seen.isoformat() if seen is not None else None] for name, t, seen in columns])
-
-
-def _decode_schema(text: str | None) -> list[tuple[str, str, object]]:
-    if not text:
-        return []
-    return [(name, t, dt.datetime.fromisoformat(seen) if seen else None) for name, t, seen in json.loads(text)]
-
-
-def load_schedule(versions: DataFrame, run_key) -> DataFrame:
-    """Which version of each path an incremental load loads when runs are cut by ``run_key``.
-
-    ``run_key`` maps a version's landing to its run (for example its UTC date).
-    Runs go in key order and skip paths already loaded, so each path is loaded
-    by the first run that sees it, in the earliest version that run sees, and
-    all its other versions are ignored.
-    """
-    keyed = versions.withColumn("run_key", run_key)
-    first = keyed.groupBy("file_path").agg(
-        F.min(F.struct("run_key", "landed_at", "data_lines")).alias("first"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    return first.select(
-        "file_path",
-        F.col("first.run_key").alias("run_key"),
-        F.col("first.landed_at").alias("landed_at"),
-        F.col("first.data_lines").alias("rows_loaded"),
-        (F.col("versions") - 1).cast("int").alias("ignored_versions"),
-    )
+    """Columns as JSON; times as microseconds since the epoch, which mean the same on every machine."""
+    return json.dumps([[name, t, seen and round(seen.timestamp() * 1_000_000)] for name, t, seen in columns])
+
+
+def _decode_schema(text: str) -> list[tuple[str, str, object]]:
+    at = lambda micros: dt.datetime.fromtimestamp(micros // 1_000_000).replace(microsecond=micros % 1_000_000)
+    return [(name, t, seen and at(seen)) for name, t, seen in json.loads(text)]

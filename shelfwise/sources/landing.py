@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shelfwise.functions.numeric import INTEGER_PATTERN, parse_decimal, parse_integer
-from shelfwise.sources.tables import spread
 
 VERSION_KEY = ("file_path", "landed_at")
 
@@ -166,8 +165,8 @@ def data_lines_of(lines: DataFrame, versions: DataFrame, summary: LayoutSummary)
     The version table has one row per file. Spark broadcasts it if it is small;
     otherwise adaptive execution splits a skewed file's partition.
     """
-    tagged = versions.select(*VERSION_KEY, summary.layouts.layout_id(F.col("header")).alias("layout"))
-    data = spread(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
+    tagged = versions.withColumn("layout", summary.layouts.layout_id(F.col("header"))).drop("header")
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     return data.join(tagged, on=list(VERSION_KEY), how="inner")
 
 

@@ -47,29 +47,19 @@ def write_table(
     df.write.mode(mode).parquet(path)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet directory with a known schema; an absent directory reads as empty."""
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """Read a Parquet directory with a known schema; an absent directory reads as empty.
+
+    ``path`` may be a glob; partition columns are then taken from the folders below ``base``.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**({"basePath": base} if base else {})).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input held in fewer partitions than the cluster has cores.
-
-    Small tables often arrive as one Parquet row group, which would run the
-    per-row work in one task. Inputs already split at least that finely (any
-    large table) are left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def attempt_token() -> str:
     """A fresh name part, so every write attempt gets its own folder and nothing is overwritten."""
     return uuid.uuid4().hex[:12]

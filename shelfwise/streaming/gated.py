@@ -18,9 +18,10 @@ from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from shelfwise.operators.quality import RuleSet
-from shelfwise.sources.tables import attempt_token, clustered, read_parquet_or_empty, spread
+from shelfwise.sources.tables import attempt_token, clustered, read_parquet_or_empty
 
 # One row per written micro-batch of a streamed table.
 _BATCHES_SCHEMA = "batch_id long, attempt string, rows long, recorded_at timestamp"
@@ -39,7 +40,7 @@ def run_gated_stream(
     """Process every available input of ``source`` in micro-batches, then stop."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = transform(spread(batch))
+        cleaned = transform(batch)
         report = rules.check(cleaned)
         report.raise_on_failure()
         kept = rules.kept(cleaned)
@@ -77,14 +78,14 @@ def table_stream(spark, path: str, schema, max_files_per_trigger: int | None = N
     return reader.parquet(exact_glob(path))
 
 
-def read_streamed_table(spark, table_path: str, schema) -> DataFrame:
-    """Read a table written by ``run_gated_stream``: every recorded batch."""
+def read_streamed_table(spark, table_path: str, schema: StructType) -> DataFrame:
+    """Read a table written by ``run_gated_stream``: the latest recorded attempt of every batch.
+
+    The record of batches is joined to the folders' partition columns, so it
+    may grow without passing through the driver.
+    """
     recorded = read_parquet_or_empty(spark, f"{table_path}/batches", _BATCHES_SCHEMA)
-    latest: dict[int, tuple] = {}
-    for r in recorded.collect():
-        if r["batch_id"] not in latest or r["recorded_at"] > latest[r["batch_id"]][0]:
-            latest[r["batch_id"]] = (r["recorded_at"], r["attempt"])
-    if not latest:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table_path}/batch_id={b}/attempt={a}" for b, (_, a) in sorted(latest.items())]
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    latest = recorded.groupBy("batch_id").agg(F.max_by("attempt", "recorded_at").alias("attempt"))
+    stored = StructType([*schema]).add("batch_id", LongType()).add("attempt", StringType())
+    rows = read_parquet_or_empty(spark, f"{table_path}/batch_id=*", stored, base=table_path)
+    return rows.join(latest, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())

@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.plans.bronze import BronzeTable
@@ -304,3 +305,31 @@ def test_cells_beyond_the_double_range_are_rescued(spark):
     table.load(_lines(spark, [("f/1.csv", _t(2), body)]))
     row = table.read().where("transaction_id = 99").first()
     assert row["amount"] is None and json.loads(row["_rescued_data"]) == {"amount": "1e400"}
+
+
+def test_loading_by_day_equals_one_load_after_each_day(spark, sf0001):
+    lines = read_table(spark, sf0001, "landing_lines")
+    # Five landing days, so that the runs one by one take little time.
+    days = [r[0] for r in lines.selectExpr("date(landed_at) AS d").distinct().orderBy("d").limit(5).collect()]
+    some = lines.where(F.col("landed_at") < dt.datetime.combine(days[-1], dt.time()) + dt.timedelta(days=1))
+    together, single = (BronzeTable(spark, f"{shared_folder(spark, 'test_days')}/bronze", jobs.TRANSACTION_TYPES) for _ in range(2))
+    together.load_by_day(some)
+    for day in days:
+        single.load(some, dt.datetime.combine(day, dt.time(23, 59, 59)))
+    history = ["generation", "run", "files", "rows", "tracked_schema", "landed_through"]
+    for of in (lambda t: t.log().select(history), lambda t: t.loaded_files(), lambda t: t.read(hidden_lineage=True).drop("ingestion_timestamp")):
+        assert sorted(map(str, of(together).collect())) == sorted(map(str, of(single).collect()))
+    assert together.log().count() == 5 and together.load_by_day(some) is None
+
+
+def test_jobs_go_on_with_a_standing_table(spark, sf0001):
+    target = shared_folder(spark, "test_standing")
+    first = jobs.bronze_transactions(spark, sf0001, target=target)
+    rows = first.count()
+    again = jobs.bronze_transactions(spark, sf0001, target=target)
+    assert again.count() == rows and again.select("ingestion_timestamp").distinct().count() == 1
+    reloaded = jobs.bronze_transactions_reload(spark, sf0001, target=target)
+    assert reloaded.select("ingestion_timestamp").distinct().first() != again.select("ingestion_timestamp").distinct().first()
+    assert jobs.bronze_transactions(spark, sf0001, target=target).count() == reloaded.count()
+    # A reader that began before the reload still gets the rows of its time.
+    assert first.count() == rows

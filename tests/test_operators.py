@@ -335,3 +335,20 @@ def test_refresh_reports_a_failed_flow_and_runs_the_others(spark, sf0001):
     for flow in ("bronze_transactions", "product_catalog", "inventory"):
         assert not outcome[flow]["failed"] and outcome[flow]["rows_out"] > 0
     assert VersionedTable(spark, f"{folder}/out/inventory", inv.SILVER_INVENTORY_SCHEMA).read().count() == outcome["inventory"]["rows_out"]
+
+
+def test_a_stored_bucket_count_outlives_the_setting(spark):
+    path = f"{shared_folder(spark, 'test_bucket_count')}/table"
+    states = lambda n, q: spark.createDataFrame([(f"I{i}", "P", "S", q, 2, "a", dt.datetime(2024, 6, q)) for i in range(n)], INVENTORY_DDL)
+    for buckets, quantity in ((8, 1), (32, 2), (5, 3)):
+        table = KeyedTable(spark, path, inv.SILVER_INVENTORY_SCHEMA, "inventory_id", buckets=buckets)
+        jobs.merge_inventory(table, states(40 if quantity == 1 else 20, quantity), DEFAULT_AS_OF)
+    assert sorted(r["stock_quantity"] for r in table.read().collect()) == [1] * 20 + [3] * 20
+
+
+@pytest.mark.parametrize("job", [jobs.silver_inventory, jobs.silver_accounts, jobs.inventory_latest, jobs.silver_accounts_merge])
+def test_a_second_call_on_a_standing_table_adds_nothing(spark, sf0001, job):
+    target = shared_folder(spark, "test_standing")
+    first = job(spark, sf0001, target=target).drop("processed_at")
+    second = job(spark, sf0001, target=target).drop("processed_at")
+    assert first.count() == second.count() > 0 and first.exceptAll(second).count() == 0
