@@ -107,18 +107,15 @@ class BronzeTable:
         base: str,
         column_types: dict[str, str] | None = None,
         min_type_share: float = 0.9,
-        max_layouts: int = landing.MAX_LAYOUTS,
     ):
         """``column_types``: types of the columns that the files are known to
         have. ``min_type_share``: share of any other new column's non-empty
-        cells that must parse for it to get a non-text type. ``max_layouts``:
-        most distinct header lines a run accepts.
+        cells that must parse for it to get a non-text type.
         """
         self.spark = spark
         self.base = base.rstrip("/")
         self.column_types = column_types or {}
         self.min_type_share = min_type_share
-        self.max_layouts = max_layouts
 
     # -- state ---------------------------------------------------------------
 
@@ -201,7 +198,7 @@ class BronzeTable:
             fresh = fresh.join(self._stored(state, "loaded", LOADED_SCHEMA), on="file_path", how="left_anti")
         chosen = landing.pick_version(fresh, latest=latest).persist()
         try:
-            summary = landing.summarize_layouts(chosen, self.max_layouts)
+            summary = landing.summarize_layouts(chosen)
             if not summary.total_files:
                 if latest and generation > 1:
                     self._commit([(generation, run, started, 0, 0, _encode_schema([]), None, attempt_token())])
@@ -215,18 +212,18 @@ class BronzeTable:
                 number = (F.array_position(F.array(*[F.lit(d) for d, _, _ in parts]), day) + (run - 1)).cast("int")
             versions = chosen.withColumn("load_run", number)
             # Every line of a chosen version has one of their landing times.
-            lines = lines.where(F.col("landed_at").between(F.lit(min(summary.first_landing.values())), F.lit(summary.last_landing)))
+            lines = lines.where(F.col("landed_at").between(F.lit(summary.first_landing), F.lit(summary.last_landing)))
             known = [name for name, _, _ in tracked]
-            added = landing.columns_in_order(summary.first_landing, known)
+            added = [(name, seen) for name, seen in summary.columns if name not in known]
             columns = known + [name for name, _ in added]
-            tagged = landing.data_lines_of(lines, versions, summary)
+            tagged = landing.data_lines_of(lines, versions, summary, columns)
             if by_day:
                 # Days side by side, so that each task writes into few folders.
                 tagged = tagged.repartitionByRange("load_run", "file_path", "line_no")
             inferred = self._infer(lines, chosen, summary, [name for name, _ in added])
             schema_rows = [*tracked, *((name, inferred[name], seen) for name, seen in added)]
             typed = landing.typed_with_rescue(
-                landing.cells_by_name(tagged, summary.layouts, columns),
+                landing.cells_by_name(tagged, summary, columns),
                 [(name, t) for name, t, _ in schema_rows],
                 passthrough=[
                     F.lit(started).cast("timestamp").alias("ingestion_timestamp"),

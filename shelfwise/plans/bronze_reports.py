@@ -99,9 +99,9 @@ def _latest_text(lines: DataFrame):
     lines = lines.select("file_path", "landed_at", "line_no", "line")
     chosen = landing.pick_version(landing.version_headers(lines), latest=True)
     summary = landing.summarize_layouts(chosen)
-    columns = [name for name, _ in landing.columns_in_order(summary.first_landing)]
-    tagged = landing.data_lines_of(lines, chosen, summary)
-    cells = landing.cells_by_name(tagged, summary.layouts, columns)
+    columns = [name for name, _ in summary.columns]
+    tagged = landing.data_lines_of(lines, chosen, summary, columns)
+    cells = landing.cells_by_name(tagged, summary, columns)
     return lines, chosen, summary, columns, cells
 
 

@@ -3,13 +3,12 @@
 A landing source is a DataFrame of ``file_path``, ``landed_at`` (the version's
 modification time), ``line_no`` (1-based; line 1 is the header) and ``line``.
 Every file version is one ``(file_path, landed_at)``. Lines are parsed where
-they lie with ``from_csv``; only the distinct header texts (a handful of
-layouts) reach the driver, never lines or paths.
+they lie with ``from_csv``; only the distinct column names reach the driver,
+never lines, headers or paths.
 """
 
 from __future__ import annotations
 
-import csv
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -87,107 +86,59 @@ def pick_version(versions: DataFrame, latest: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class LayoutSummary:
-    """Per distinct header: earliest landing and number of file versions (a few rows)."""
+    """What the headers of some file versions say together; it grows with the columns, not with the files."""
 
-    first_landing: dict
-    files: dict
-    last_landing: object = None
+    #: (name, first landing) in order of that landing, then of the place in its header.
+    columns: tuple[tuple[str, object], ...]
+    #: Most cells that a header has.
+    width: int
+    total_files: int
+    first_landing: object
+    last_landing: object
 
-    @property
-    def layouts(self) -> "Layouts":
-        return Layouts(tuple(sorted(self.first_landing)))
 
-    @property
-    def total_files(self) -> int:
-        return sum(self.files.values())
+def _cells(line: Column, width: int) -> Column:
+    return F.from_csv(line, ", ".join(f"_c{i} STRING" for i in range(width)), CSV_OPTIONS)
 
 
-# Most distinct header layouts a landing area may show; more means files
-# without headers or a wrong source, and loading stops instead of guessing.
-MAX_LAYOUTS = 1000
+def _header_names(width: int) -> Column:
+    """The names in ``header`` as an array."""
+    return F.array(*[_cells(F.col("header"), width)[f"_c{i}"] for i in range(width)])
 
 
-class TooManyLayouts(RuntimeError):
-    """The files name more distinct headers than a landing area plausibly holds."""
+def summarize_layouts(versions: DataFrame) -> LayoutSummary:
+    """Which columns the headers of ``versions`` name, and when each first landed."""
+    headers = versions.groupBy("header").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"), F.count(F.lit(1)).alias("files"))
+    commas = F.length("header") - F.length(F.replace("header", F.lit(","), F.lit("")))
+    files, first, last, width = headers.agg(F.sum("files"), F.min("first"), F.max("last"), F.coalesce(F.max(commas), F.lit(0)) + 1).first()
+    named = headers.select("first", "header", F.posexplode(_header_names(width)).alias("place", "name")).where(F.col("name") != "")
+    columns = named.groupBy("name").agg(F.min(F.struct("first", "header", "place")).alias("at")).orderBy("at").select("name", "at.first").collect()
+    return LayoutSummary(tuple((name, seen) for name, seen in columns), width, files or 0, first, last)
 
 
-def summarize_layouts(versions: DataFrame, max_layouts: int = MAX_LAYOUTS) -> LayoutSummary:
-    """Collect one row per distinct header (a handful of layouts, not one row per file).
-
-    At most ``max_layouts`` rows are brought to the driver; beyond that the
-    load stops with an error.
-    """
-    rows = (
-        versions.groupBy("header")
-        .agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"), F.count(F.lit(1)).alias("files"))
-        .limit(max_layouts + 1)
-        .collect()
-    )
-    if len(rows) > max_layouts:
-        raise TooManyLayouts(
-            f"more than {max_layouts} distinct header lines: are these files without a header row?"
-        )
-    known = [r for r in rows if r["header"] is not None]
-    last = max((r["last"] for r in rows if r["last"] is not None), default=None)
-    return LayoutSummary({r["header"]: r["first"] for r in known}, {r["header"]: r["files"] for r in rows}, last)
-
-
-def header_names(header: str) -> list[str]:
-    """Column names of a header line (RFC 4180 quoting)."""
-    return next(csv.reader([header])) if header else []
-
-
-@dataclass(frozen=True)
-class Layouts:
-    """The distinct header layouts of a set of file versions, numbered."""
-
-    headers: tuple[str, ...]
-
-    @property
-    def names(self) -> tuple[tuple[str, ...], ...]:
-        return tuple(tuple(header_names(h)) for h in self.headers)
-
-    @property
-    def width(self) -> int:
-        return max((len(n) for n in self.names), default=1)
-
-    def layout_id(self, header: Column) -> Column:
-        """Number of a header text, as an expression over the small version table."""
-        expr = F.lit(None).cast("int")
-        for i, h in enumerate(self.headers):
-            expr = F.when(header == F.lit(h), F.lit(i)).otherwise(expr)
-        return expr
-
-
-def data_lines_of(lines: DataFrame, versions: DataFrame, summary: LayoutSummary) -> DataFrame:
-    """Non-empty data lines of the chosen versions, tagged with their layout number.
+def data_lines_of(lines: DataFrame, versions: DataFrame, summary: LayoutSummary, columns: Sequence[str]) -> DataFrame:
+    """Non-empty data lines of the chosen versions, with the place of each of ``columns`` in their file.
 
     The version table has one row per file. Spark broadcasts it if it is small;
     otherwise adaptive execution splits a skewed file's partition.
     """
-    tagged = versions.withColumn("layout", summary.layouts.layout_id(F.col("header"))).drop("header")
+    named = versions.withColumn("_names", _header_names(summary.width))
+    # Places count from 0; -1 stands for a column that the file lacks.
+    places = F.array(*[(F.array_position("_names", c) - 1).cast("int") for c in columns])
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return data.join(tagged, on=list(VERSION_KEY), how="inner")
+    return data.join(named.withColumn("_places", places).drop("_names", "header"), on=list(VERSION_KEY), how="inner")
 
 
-def cells_by_name(tagged: DataFrame, layouts: Layouts, columns: Sequence[str]) -> DataFrame:
-    """Parse each line once and bind its cells to ``columns`` by header name.
+def cells_by_name(tagged: DataFrame, summary: LayoutSummary, columns: Sequence[str]) -> DataFrame:
+    """Parse each line once and bind its cells to ``columns``, those that ``data_lines_of`` was given.
 
     Cells are strings exactly as written (quotes removed); empty cells and
-    columns a layout lacks are NULL.
+    columns that a file lacks are NULL.
     """
-    width = layouts.width
-    generic = ", ".join(f"_c{i} STRING" for i in range(width))
-    parsed = tagged.withColumn("_cells", F.from_csv(F.col("line"), generic, CSV_OPTIONS))
-    bound = {}
-    for name in columns:
-        value = F.lit(None).cast("string")
-        for lid, names in enumerate(layouts.names):
-            if name in names:
-                value = F.when(F.col("layout") == lid, F.col(f"_cells._c{names.index(name)}")).otherwise(value)
-        bound[name] = F.nullif(value, F.lit(""))
-    keep = [c for c in tagged.columns if c not in ("layout",)]
-    return parsed.select(*keep, *[v.alias(k) for k, v in bound.items()])
+    parsed = tagged.withColumn("_parsed", _cells(F.col("line"), summary.width))
+    listed = parsed.withColumn("_cells", F.array(*[F.col(f"_parsed._c{i}") for i in range(summary.width)]))
+    bound = [F.nullif(F.get("_cells", F.get("_places", F.lit(i))), F.lit("")).alias(c) for i, c in enumerate(columns)]
+    return listed.select(*[c for c in tagged.columns if c != "_places"], *bound)
 
 
 def typed_value(raw: Column, data_type: str) -> Column:
@@ -284,29 +235,12 @@ def infer_types(cells: DataFrame, columns: Sequence[str], min_share: float = 0.9
         result[c] = chosen
     return result
 
-def columns_in_order(first_landing: dict, known: Sequence[str] = ()) -> list[tuple[str, object]]:
-    """Known columns first, then each new column by the landing of the first
-    layout naming it, then by its place in that header.
-
-    Returns ``(column, first_seen)`` for the new columns only.
-    """
-    seen = set(known)
-    added: list[tuple[str, object]] = []
-    for header, landed in sorted(first_landing.items(), key=lambda kv: (kv[1], kv[0])):
-        for name in header_names(header):
-            if name not in seen:
-                seen.add(name)
-                added.append((name, landed))
-    return added
-
 
 def infer_from_files(
     lines: DataFrame, versions: DataFrame, summary: LayoutSummary, columns: Sequence[str], min_share: float = 0.9
 ) -> dict[str, str]:
     """Infer types of ``columns`` from all cells of the files whose header names any of them."""
-    layouts = summary.layouts
-    naming = [h for h, names in zip(layouts.headers, layouts.names) if set(names) & set(columns)]
-    if not naming:
-        return {c: "string" for c in columns}
-    files = data_lines_of(lines, versions.where(F.col("header").isin(naming)), summary)
-    return infer_types(cells_by_name(files, layouts, columns), columns, min_share)
+    if not columns:
+        return {}
+    naming = versions.where(F.arrays_overlap(_header_names(summary.width), F.array(*map(F.lit, columns))))
+    return infer_types(cells_by_name(data_lines_of(lines, naming, summary, columns), summary, columns), columns, min_share)

@@ -232,15 +232,20 @@ def test_preview_has_ten_typed_rows(spark, sf0001):
     assert all(t == "string" for _, t in scan.dtypes)
 
 
-def test_files_without_headers_stop_the_load(spark):
-    from shelfwise.sources.landing import TooManyLayouts
-
-    # Made-up files whose first line is data, so every "header" differs.
-    files = [(f"d/{i}.csv", _t(2), [f"{i},S1,1.0,2024-01-01 10:00:00", f"{i + 100},S1,2.0,2024-01-01 11:00:00"]) for i in range(6)]
-    table = BronzeTable(spark, f"{shared_folder(spark, 'test_noheader')}/bronze", max_layouts=5)
-    with pytest.raises(TooManyLayouts):
-        table.load(_lines(spark, files))
-    assert table.read().count() == 0
+def test_every_file_may_have_a_layout_of_its_own(spark):
+    # Made-up files: each names one more column, at another place in its header.
+    files = []
+    for i in range(30):
+        names, cells = ["transaction_id", "store_id"], [str(i), f"S{i}"]
+        names.insert(i % 3, f"extra_{i}")
+        cells.insert(i % 3, f'"x, {i}"')
+        files.append((f"d/{i}.csv", _t(2 + i % 5, i % 24), [",".join(names), ",".join(cells)]))
+    table = BronzeTable(spark, f"{shared_folder(spark, 'test_layouts')}/bronze", {"transaction_id": "bigint"})
+    assert table.load(_lines(spark, files)).rows == 30
+    rows = {r["transaction_id"]: r.asDict() for r in table.read().collect()}
+    for i in range(30):
+        filled = {c: v for c, v in rows[i].items() if v is not None and c not in ("ingestion_timestamp", "source_file")}
+        assert filled == {"transaction_id": i, "store_id": f"S{i}", f"extra_{i}": f"x, {i}"}
 
 
 def test_duplicates_compare_rows_exactly(spark):
