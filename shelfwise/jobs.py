@@ -23,6 +23,7 @@ from shelfwise.operators.scd import START, current_versions, versions_as_of
 from shelfwise.plans import accounts as acc
 from shelfwise.plans import inventory as inv
 from shelfwise.plans import products as prod
+from shelfwise.plans import sales as sold
 from shelfwise.plans.batches import map_batches
 from shelfwise.plans.bronze import BronzeTable
 from shelfwise.plans.bronze_reports import (
@@ -30,6 +31,7 @@ from shelfwise.plans.bronze_reports import (
     bronze_deduplicated,
     bronze_duplicates,
     bronze_rescued_cells,
+    changed_transactions,
     preview_typed,
     scan_latest_text,
 )
@@ -98,6 +100,13 @@ def silver_product_catalog(spark: SparkSession, tables: str, as_of: dt.datetime
     return refresh_versioned(view, cleaned, prod.PRODUCT_RULES, prod.CLUSTER_BY, ("product_id",))
 
 
+def silver_product_catalog_as_of(spark: SparkSession, tables: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT, target: str | None = None) -> DataFrame:
+    """Clean, tier and check the product catalog as it stood at instant ``at``."""
+    at = as_utc(at)
+    view = VersionedTable(spark, f"{_home(spark, 'silver_product_catalog_as_of', target)}/view", prod.SILVER_PRODUCT_SCHEMA)
+    return refresh_versioned(view, prod.clean_products(product_catalog_as_of(spark, tables, at), at), prod.PRODUCT_RULES, prod.CLUSTER_BY, ("product_id",))
+
+
 def refresh_silver_accounts(spark: SparkSession, account: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Rebuild a silver accounts table from a versioned account source, replacing its contents.
 
@@ -248,6 +257,11 @@ def stock_status_by_store(spark: SparkSession, tables: str, as_of: dt.datetime =
     return inv.stock_status_by_store(_latest_inventory(spark, tables, as_utc(as_of)))
 
 
+def inventory_history(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write the kept stock changes as versions with validity columns, for stock at any past time."""
+    return _write_and_read(spark, inv.inventory_history(inv.silver_inventory(read_table(spark, tables, "inventory"), as_utc(as_of))), "inventory_history")
+
+
 # --- quality report -----------------------------------------------------------
 
 
@@ -373,6 +387,49 @@ def transactions_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
     return bronze_deduplicated(table.read(hidden_lineage=True))
 
 
+def rewritten_file_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions that differ between the first and the latest version of files that landed more than once."""
+    lines = _landing(spark, tables)
+    rewritten = landing.version_headers(lines).groupBy("file_path").agg(F.count_distinct("landed_at").alias("n")).where("n > 1").select("file_path")
+    lines = lines.join(rewritten, "file_path", "left_semi")
+    first, latest = _bronze_table(spark, "first_versions"), _bronze_table(spark, "latest_versions")
+    first.load(lines)
+    latest.reload(lines)
+    return changed_transactions(first.read(), latest.read())
+
+
+# --- sales --------------------------------------------------------------------
+
+
+def sales_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the sales fact table: every transaction once, with product and customer as of the sale."""
+    facts = sold.sales_facts(transactions_deduplicated(spark, tables), read_table(spark, tables, "product_catalog"), read_table(spark, tables, "account"))
+    return _write_and_read(spark, facts, "sales_facts")
+
+
+def sales_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly sales per product category."""
+    return sold.sales_by_category(sales_facts(spark, tables))
+
+
+def customer_sales(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each current account bought and returned, and the revenue of its whole group of accounts."""
+    return sold.customer_sales(transactions_deduplicated(spark, tables), silver_accounts_merge(spark, tables, as_of))
+
+
+def stock_cover(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """How many days the current stock of each record lasts at its recent rate of sale."""
+    as_of = as_utc(as_of)
+    return sold.stock_cover(_latest_inventory(spark, tables, as_of), transactions_deduplicated(spark, tables), as_of, days)
+
+
+def missing_references(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Product and customer ids that no catalog or account version covers when they are used."""
+    stock = inv.silver_inventory(read_table(spark, tables, "inventory"), as_utc(as_of))
+    refs = _write_and_read(spark, sold.references(transactions_deduplicated(spark, tables), stock), "references")
+    return sold.missing_references(refs, read_table(spark, tables, "product_catalog"), read_table(spark, tables, "account"))
+
+
 def landing_file_headers(spark: SparkSession, tables: str) -> DataFrame:
     """Every landed file version with header, width, data lines, version number and latest flag."""
     return landing.file_versions(_landing(spark, tables))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.latest import latest_by_key
@@ -95,6 +95,37 @@ def bronze_deduplicated(bronze_with_lineage: DataFrame) -> DataFrame:
     return latest_by_key(rows, "transaction_id", ["source_landed_at", "source_file", "source_line_no"], columns)
 
 
+def changed_transactions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Transactions of a file whose rows differ between two bronze tables of the same files.
+
+    Rows are compared in their CSV columns and rescued cells, with repeats
+    counted. Rows without an id count as one transaction of their file.
+    """
+    columns = sorted({*csv_columns(before), *csv_columns(after)})
+    key = ["source_file", "transaction_id"]
+
+    def rows(bronze: DataFrame, side: int) -> DataFrame:
+        rescued = F.array_sort(F.map_entries(F.from_json("_rescued_data", "map<string,string>")))
+        return bronze.select("source_file", *columns, rescued.alias("rescued"), F.lit(side).alias("side"))
+
+    def of(side: int, value: int) -> Column:
+        return F.when(F.col("side") == side, value)
+
+    # Equal rows are counted first; a transaction changed if the two counts of any row differ.
+    counted = rows(before, 0).union(rows(after, 1)).groupBy("source_file", *columns, "rescued").agg(
+        F.count(of(0, 1)).alias("old"), F.count(of(1, 1)).alias("new")
+    )
+    totals = counted.groupBy(*key).agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        F.round(F.sum(F.when(F.col("old") > 0, F.col("amount") * F.col("old"))), 2).alias("amount_before"),
+        F.round(F.sum(F.when(F.col("new") > 0, F.col("amount") * F.col("new"))), 2).alias("amount_after"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+    )
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    return totals.where("differs").select(*key, change.alias("change"), "rows_before", "rows_after", "amount_before", "amount_after")
+
+
 def _latest_text(lines: DataFrame):
     lines = lines.select("file_path", "landed_at", "line_no", "line")
     chosen = landing.pick_version(landing.version_headers(lines), latest=True)

@@ -12,11 +12,13 @@ import duckdb
 TABLES = ("account", "product_catalog", "inventory", "landing_lines")
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str, views: dict | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, rows in (views or {}).items():
+        con.register(name, rows)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
@@ -40,8 +42,8 @@ def norm(v):
     return v
 
 
-def assert_same_rows(spark_df, sql: str, folder: str) -> None:
-    names, expected = duckdb_rows(sql, folder)
+def assert_same_rows(spark_df, sql: str, folder: str, views: dict | None = None) -> None:
+    names, expected = duckdb_rows(sql, folder, views)
     assert spark_df.columns == names, (spark_df.columns, names)
     got = Counter(tuple(norm(x) for x in r) for r in spark_df.collect())
     want = Counter(tuple(norm(x) for x in r) for r in expected)
