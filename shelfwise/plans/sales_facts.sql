@@ -14,9 +14,9 @@ parsed AS (
 ),
 customers AS (
   SELECT key, raw, s, e, industry,
-         CASE WHEN revenue >= 1e8 OR (heads = floor(heads) AND heads >= 5000) THEN 'Enterprise'
-              WHEN revenue >= 1e7 OR (heads = floor(heads) AND heads >= 500) THEN 'Large'
-              WHEN revenue >= 1e6 OR (heads = floor(heads) AND heads >= 50) THEN 'Medium' ELSE 'Small' END AS account_tier
+         CASE WHEN revenue >= 1e8 OR (heads = floor(heads) AND heads BETWEEN 5000 AND 2147483647) THEN 'Enterprise'
+              WHEN revenue >= 1e7 OR (heads = floor(heads) AND heads BETWEEN 500 AND 2147483647) THEN 'Large'
+              WHEN revenue >= 1e6 OR (heads = floor(heads) AND heads BETWEEN 50 AND 2147483647) THEN 'Medium' ELSE 'Small' END AS account_tier
   FROM parsed
 ),
 with_product AS (
