@@ -13,6 +13,7 @@ the rarest of those differences.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from .batches import pieces
 from .components import connected_components
 from .hashing import STEP, byte_values, hashed_words, mixed
 
+#: So many fragments for each possible difference.
+SPARE = 1.15
 WORD_BYTES = byte_values(lambda b: b not in (9, 10, 11, 12, 13, 32))
 PIECE = 2 << 20
 
@@ -59,7 +62,7 @@ def fragment_counts(size: int, percent: int) -> list[int]:
 
     def needed(n: int) -> int:
         apart = 2 * n * (100 - percent) // (100 + percent)
-        return int(1.15 * (apart + 1)) + 2 if apart else 1
+        return int(SPARE * (apart + 1)) + 2 if apart else 1
 
     cuts, least, most = [1], needed(size), needed(size * 100 // percent)
     while cuts[-1] < most:
@@ -68,9 +71,12 @@ def fragment_counts(size: int, percent: int) -> list[int]:
     return [c for i, c in enumerate(cuts) if c > 1 and (c >= least or i == len(cuts) - 1)]
 
 
-def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash of a fragment) for all texts, in the order of texts."""
+def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, hash of a fragment) for all texts, in the order of texts, and how many fragments each text shares with any that it is linked with, at least."""
     sizes = np.bincount(text, minlength=texts)
+    # Each difference to a linked text spoils one fragment at most.
+    apart = (sizes + sizes * 100 // percent) * (100 - percent) // (100 + percent)
+    least = np.full(texts, np.iinfo(np.int64).max)
     cuts: dict[int, list[int]] = {}
     of_size = {n: fragment_counts(n, percent) for n in np.unique(sizes[sizes > 0]).tolist()}
     for n, found in of_size.items():
@@ -82,11 +88,15 @@ def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) ->
         t, g = text[mine], grams[mine]
         part = (g >> np.uint64(32)) * np.uint64(c) >> np.uint64(32)
         heads = np.flatnonzero(np.append(True, (t[1:] != t[:-1]) | (part[1:] != part[:-1])))
+        whole = np.bincount(t[heads], minlength=texts)
+        # Texts that may differ in more places meet in more fragments.
+        spoilt = np.minimum(apart, max(0, math.ceil((c - 1) / SPARE) - 2))
+        least = np.where(whole > 0, np.minimum(least, np.maximum(whole - spoilt, 1)), least)
         owners.append(t[heads])
         keys.append(mixed(np.add.reduceat(mixed(g), heads) + part[heads] * STEP + np.uint64(c)))
     owner, key = np.concatenate(owners), np.concatenate(keys)
     order = np.argsort(owner, kind="stable")
-    return owner[order], key[order]
+    return owner[order], key[order], least
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
@@ -112,14 +122,15 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 bounds = np.searchsorted(text, np.arange(len(piece) + 1))
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(grams + np.uint64(k)))]) for k in (0, 1)]
                 marks = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(bounds)), *marks, _lists(*_fragments(text, grams, len(piece), percent), len(piece))], ["id", "n", "h1", "h2", "keys"])
+                owner, keys, least = _fragments(text, grams, len(piece), percent)
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(bounds)), *marks, pa.array(least), _lists(owner, keys, len(piece))], ["id", "n", "h1", "h2", "least", "keys"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, 1, PIECE):
                 yield pa.RecordBatch.from_arrays([piece.column(0), _lists(*shingle_sets(piece.column(1), width), len(piece))], ["id", "grams"])
 
-    texts.mapInArrow(summarise, "id long, n long, h1 long, h2 long, keys array<long>").write.parquet(f"{at}/texts")
+    texts.mapInArrow(summarise, "id long, n long, h1 long, h2 long, least long, keys array<long>").write.parquet(f"{at}/texts")
     known = spark.read.parquet(f"{at}/texts")
 
     # Equal sets are one class, and its smallest id stands for it.
@@ -128,12 +139,16 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     copies.write.parquet(f"{at}/copies")
     copies = spark.read.parquet(f"{at}/copies")
 
-    keys = known.join(copies, "id", "left_anti").select("id", "n", F.explode("keys").alias("key"))
+    keys = known.join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    stars = keys.join(hubs, "key").select("id", "n", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
-    # Linked texts have at least so many fragments in common; most others are told apart here.
-    near = stars.groupBy("hub", "id").agg(F.count("*").alias("common"), F.first("n").alias("n")).where("common >= 0.02 * n").select("hub", "id")
-    near.write.parquet(f"{at}/near")
+    stars = keys.join(hubs, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
+    stars.groupBy("hub", "id").agg(F.count("*").alias("common")).write.parquet(f"{at}/met")
+    met = spark.read.parquet(f"{at}/met")
+    # The fragments that a text shares with a linked one can have many hubs, so they are counted over all of them.
+    # A text with too few in all has no link; any other is compared with every hub that it met.
+    shared = met.groupBy("id").agg(F.sum("common").alias("shared"))
+    linkable = known.select("id", "least").join(shared, "id").where("shared >= least")
+    met.join(linkable, "id", "left_semi").select("hub", "id").write.parquet(f"{at}/near")
     near = spark.read.parquet(f"{at}/near")
     involved = near.select("id").union(near.select("hub")).distinct()
     texts.join(involved, "id", "left_semi").mapInArrow(sets, "id long, grams array<long>").write.parquet(f"{at}/sets")
@@ -143,7 +158,8 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     compared = near.join(own, "id").join(own.select(F.col("id").alias("hub"), F.col("grams").alias("hub_grams")), "hub")
     compared = compared.select("hub", "id", F.size("grams").alias("n"), F.size("hub_grams").alias("n_hub"), F.concat(F.array_except("grams", "hub_grams"), F.array_except("hub_grams", "grams")).alias("apart"))
     shared = (F.col("n") + F.col("n_hub") - F.size("apart")) / 2
-    compared.withColumn("linked", linked(shared, F.col("n"), F.col("n_hub"))).write.parquet(f"{at}/compared")
+    compared = compared.withColumn("linked", linked(shared, F.col("n"), F.col("n_hub"))).withColumn("close", 3 * F.size("apart") <= F.col("n") + F.col("n_hub"))
+    compared.where("linked or close").write.parquet(f"{at}/compared")
     compared = spark.read.parquet(f"{at}/compared")
     links = compared.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
 
@@ -151,7 +167,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # rarest of either is among them. How many count as rarest follows from the sizes of the two.
     # They are looked for around the hub nearest to b, where differences are fewest.
     nearest = F.row_number().over(Window.partitionBy("id").orderBy(F.size("apart"), "hub")) == 1
-    close = compared.where(3 * F.size("apart") <= F.col("n") + F.col("n_hub")).withColumn("nearest", nearest)
+    close = compared.where("close").withColumn("nearest", nearest)
     open_hubs = close.where("not linked").select("hub").distinct()
     apart = close.join(open_hubs, "hub", "left_semi").where("nearest or not linked").select("hub", "id", "n", "linked", "nearest", F.size("apart").alias("m"), F.explode("apart").alias("gram"))
     often = apart.groupBy("hub", "gram").agg(F.count("*").alias("often")).where("often > 1")

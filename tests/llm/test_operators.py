@@ -1,6 +1,7 @@
 """Operators on small odd rows: NULLs, empty texts, ties, repeats, clashing columns and empty tables."""
 
 import datetime as dt
+import itertools
 import os
 import random
 
@@ -80,6 +81,31 @@ def test_near_copies_are_linked_through_others(spark):
     assert found[8] == found[3] == (1, 3)
 
 
+def groups_by_comparing_all(texts, width, percent):
+    """The smallest id of each text's group, from the similarity of every pair."""
+    split = {i: t.lower().split() for i, t in texts.items()}
+    sets = {i: {tuple(w[k : k + width]) for k in range(max(1, len(w) - width + 1))} for i, w in split.items()}
+    group = {i: i for i in sets}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_long_chains_of_versions_are_one_group(spark, percent):
+    draw, words, texts = random.Random(1), sentence(11, 1000).split(), {}
+    for version in range(150):
+        texts[version] = " ".join(words)
+        for at in draw.sample(range(1000), 2):
+            words[at] = f"v{version}x{at}"
+    texts |= {1000 + i: sentence(100 + i, 300) for i in range(5)}
+    found = by_id(link_texts(spark.createDataFrame([*texts.items()], "doc_id long, text string"), percent=percent), "component_id")
+    assert found == groups_by_comparing_all(texts, 4, percent)
+    assert found[149] == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 100])
 def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, block_bytes):
     passage = sentence(5, 12)
