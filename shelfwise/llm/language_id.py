@@ -93,7 +93,7 @@ def train_languages(
     return LanguageModel(names, np.log(counts / counts.sum(axis=0)))
 
 
-def mixtures(texts: pa.Array, model: LanguageModel, rounds: int, most: int, penalty: float) -> np.ndarray:
+def mixtures(texts: pa.Array, model: LanguageModel, rounds: int, penalty: float) -> np.ndarray:
     """The share of each language (columns) in each text (rows): all of one language, or a mixture that pays its penalty."""
     n, languages = len(texts), len(model.names)
     text, bucket, count = trigrams(texts)
@@ -109,28 +109,42 @@ def mixtures(texts: pa.Array, model: LanguageModel, rounds: int, most: int, pena
     total = np.add.reduceat(count, heads)
     single = np.add.reduceat(logs * count[:, None], heads, axis=0)
 
-    def fit(allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def fit(chosen: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the chosen texts: the shares, their likelihood, and one that no mixture of any languages exceeds."""
+        inside = chosen[row]
+        own, times, peak = likely[inside], count[inside], top[inside, 0]
+        of = (np.cumsum(chosen) - 1)[row[inside]]
+        begins = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
         mix = allowed / allowed.sum(axis=1, keepdims=True)
         for _ in range(rounds):
-            part = likely * mix[row]
-            part *= (count / part.sum(axis=1))[:, None]
-            mix = np.add.reduceat(part, heads, axis=0) / total[:, None]
-        value = np.log((likely * mix[row]).sum(axis=1)) + top[:, 0]
-        return mix, np.add.reduceat(value * count, heads)
+            part = own * mix[of]
+            part *= (times / part.sum(axis=1))[:, None]
+            mix = np.add.reduceat(part, begins, axis=0) / total[chosen][:, None]
+        mixed = (own * mix[of]).sum(axis=1)
+        value = np.add.reduceat((np.log(mixed) + peak) * times, begins)
+        # The likelihood is concave in the shares, so it stays below its tangent.
+        slopes = np.add.reduceat(own * (times / mixed)[:, None], begins, axis=0)
+        return mix, value, value + slopes.max(axis=1) - total[chosen]
 
     best = np.zeros((len(heads), languages))
     best[np.arange(len(heads)), single.argmax(axis=1)] = 1
     value = single.max(axis=1)
     if languages > 1:
-        everything, _ = fit(np.ones((len(heads), languages)))
+        everything, _, highest = fit(np.ones(len(heads), bool), np.ones((len(heads), languages)))
         order = np.argsort(-everything, axis=1)
-        for size in range(2, min(most, languages) + 1):
-            allowed = np.zeros_like(best)
-            np.put_along_axis(allowed, order[:, :size], 1, axis=1)
-            mix, score = fit(allowed)
-            score = score - penalty * (size - 1) * np.log(total + 1)
-            better = score > value
-            best[better], value = mix[better], np.where(better, score, value)
+        for size in range(2, languages + 1):
+            price = penalty * (size - 1) * np.log(total + 1)
+            # The others cannot gain from so many languages or more.
+            chosen = highest - price > value
+            if not chosen.any():
+                break
+            allowed = np.zeros((int(chosen.sum()), languages))
+            np.put_along_axis(allowed, order[chosen, :size], 1, axis=1)
+            mix, score, _ = fit(chosen, allowed)
+            score = score - price[chosen]
+            better = score > value[chosen]
+            at = np.flatnonzero(chosen)[better]
+            best[at], value[at] = mix[better], score[better]
     shares[present] = best
     return shares
 
@@ -140,7 +154,6 @@ def identify_languages(
     model: LanguageModel,
     text_col: str = "text",
     rounds: int = 8,
-    max_languages: int = 2,
     penalty: float = 3.0,
 ) -> DataFrame:
     """Add the language of every whole text.
@@ -158,7 +171,7 @@ def identify_languages(
         model = sent()
         names = model.names
         for piece in texts:
-            shares = mixtures(piece, model, rounds, max_languages, penalty)
+            shares = mixtures(piece, model, rounds, penalty)
             lettered = np.array([bool(t and _LETTER.search(t)) for t in piece.to_pylist()], bool)
             if names:
                 # Texts too short for a trigram are told apart by nothing: the first language stands for all.

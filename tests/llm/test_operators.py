@@ -128,6 +128,15 @@ def test_languages_of_mixed_and_empty_texts(spark):
     assert by_id(identify_languages(tested, train_languages(train.limit(0))), "lang_pred")[1] == "und"
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    # Made-up languages of three words each.
+    words = {"en": "the and of ", "es": "uno dos que ", "fi": "kyll hyv jos ", "pl": "wszy czem prz "}
+    model = train_languages(spark.createDataFrame([(i, w * 20, name) for i, (name, w) in enumerate(words.items())], "doc_id long, text string, lang string"))
+    tested = {1: words["en"] * 40 + words["es"] * 35 + words["fi"] * 30, 2: "".join(w * 40 for w in words.values()), 3: words["pl"] * 40}
+    found = by_id(identify_languages(spark.createDataFrame([*tested.items()], "doc_id long, text string"), model), "languages")
+    assert [{*found[i]} for i in (1, 2, 3)] == [{"en", "es", "fi"}, {*words}, {"pl"}]
+
+
 def test_scores_sum_over_tokens_and_prefer_seen_texts(spark):
     rows = [(i, f"{sentence(i % 3)} {i}", i != 7) for i in range(12)] + [(20, None, False), (21, "unseen words only", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, t boolean")
