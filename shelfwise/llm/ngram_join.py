@@ -71,6 +71,15 @@ def fragment_counts(size: int, percent: int) -> list[int]:
     return [c for i, c in enumerate(cuts) if c > 1 and (c >= least or i == len(cuts) - 1)]
 
 
+def _crowded_keys(grams: np.ndarray, apart: int) -> np.ndarray:
+    """Keys of a set in order, one of which it shares with every set of this kind that differs in up to ``apart`` elements."""
+    if apart > 1:
+        # Only differences can come before the first element that both have.
+        return grams[: apart + 1]
+    whole = mixed(grams).sum(dtype=np.uint64)
+    return np.append(whole - mixed(grams), whole)
+
+
 def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, hash of a fragment) for all texts, in the order of texts, and how many fragments each text shares with any that it is linked with, at least."""
     sizes = np.bincount(text, minlength=texts)
@@ -94,6 +103,11 @@ def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) ->
         least = np.where(whole > 0, np.minimum(least, np.maximum(whole - spoilt, 1)), least)
         owners.append(t[heads])
         keys.append(mixed(np.add.reduceat(mixed(g), heads) + part[heads] * STEP + np.uint64(c)))
+        # Where n-grams crowd in few fragments, the differences may spoil them all: for both texts of such a pair.
+        for i in np.flatnonzero((whole > 0) & (whole <= spoilt)).tolist():
+            more = _crowded_keys(g[np.searchsorted(t, i) : np.searchsorted(t, i, side="right")], int(spoilt[i]))
+            owners.append(np.full(len(more), i))
+            keys.append(mixed(~(more + np.uint64(c))))
     owner, key = np.concatenate(owners), np.concatenate(keys)
     order = np.argsort(owner, kind="stable")
     return owner[order], key[order], least

@@ -106,6 +106,14 @@ def test_long_chains_of_versions_are_one_group(spark, percent):
     assert found[149] == 0
 
 
+def test_short_texts_whose_ngrams_crowd_in_one_fragment_are_linked(spark):
+    # Of 40,000 texts of ten words, these share no fragment with their first nine words.
+    texts = [sentence(seed, 10) for seed in (2270, 2298, 5210, 7049, 8244, 14249, 17251, 21157)]
+    rows = [(2 * i + k, t) for i, text in enumerate(texts) for k, t in enumerate((text, text.rsplit(" ", 1)[0]))]
+    found = by_id(link_texts(spark.createDataFrame(rows, "doc_id long, text string")), "component_id")
+    assert found == {i: i - i % 2 for i in range(16)}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 100])
 def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, block_bytes):
     passage = sentence(5, 12)
