@@ -178,7 +178,7 @@ def find_passages(
 
     ``n_words``; ``spans``, the merged runs of words [first, end) inside any
     shared window of ``width`` words; ``n_hit``, the words in them; ``items``,
-    the ids of the items with a window in the text, as strings. An item of
+    the sorted ids of the items with a window in the text, as strings. An item of
     fewer words is one window; NULL and empty texts have none. Items with equal
     text or id are fine; one with a NULL id marks words but is not listed.
     Columns of these names are replaced. The benchmark is read in blocks of
@@ -204,7 +204,7 @@ def find_passages(
             names = ["n_words", "n_hit", "spans", "items"]
             out = out.withColumn("earlier", F.struct("spans", "items"))
             out = add_columns(out, text_col, schema, search)
-            out = out.withColumn("items", F.array_union("items", "earlier.items")).withColumn("spans", _merged("earlier.spans", "spans")).drop("earlier")
+            out = out.withColumn("items", F.array_sort(F.array_union("items", "earlier.items"))).withColumn("spans", _merged("earlier.spans", "spans")).drop("earlier")
             out = out.withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"]))
             out = out.select(*[c for c in out.columns if c not in names], *names)
         else:

@@ -120,7 +120,7 @@ def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, block_bytes
     docs = spark.createDataFrame([(1, f"before {passage.upper()}! after"), (2, None), (3, sentence(6)), (4, "Short item, twice: short ITEM")], "doc_id long, text string")
     items = spark.createDataFrame([(10, passage), (11, "short item"), (None, sentence(6)), (12, None), (13, sentence(7)), (14, passage)], "item_id long, text string")
     found = by_id(find_passages(docs, items, block_bytes=block_bytes), "n_words", "n_hit", "items")
-    assert (found[1][:2], sorted(found[1][2])) == ((14, 12), ["10", "14"])
+    assert found[1] == (14, 12, ["10", "14"])
     assert found[2] == (0, 0, []) and found[3] == (40, 40, []) and found[4] == (5, 4, ["11"])
 
 
