@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from shelfwise.llm.bpe import encode_texts
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.jobs import word_tokenizer
-from shelfwise.llm.language_id import UNDETERMINED, identify_languages, train_languages
+from shelfwise.llm.language_id import identify_languages, train_languages
 from shelfwise.llm.line_dedup import drop_shared_lines
 from shelfwise.llm.ngram_join import link_texts
 from shelfwise.sources.tables import read_table, shared_folder
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; a missing label is filled in."""
-    found = identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Documents that have a letter; a missing label is filled in, with ``und`` if no document has one to learn from."""
+    found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), train_languages(docs))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
@@ -31,9 +31,9 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies (five-word shingles, similarity 0.8)."""
+    """The first document of each group of near copies (five-word shingles, similarity 0.8), and all without an id."""
     groups = link_texts(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
