@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
 from .decontamination import find_passages
+from .exact_dedup import find_copies
 from .language_id import identify_languages, train_languages
 from .language_model import score_texts
 from .line_dedup import drop_shared_lines
@@ -114,3 +115,8 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents that share 85 of 100 four-word shingles or more."""
     return link_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the one that stays of all with the same text but for white space, and how many there are."""
+    return find_copies(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
