@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
+from .clustering import cluster_vectors
 from .decontamination import find_passages
 from .exact_dedup import find_copies
 from .language_id import identify_languages, train_languages
@@ -120,3 +121,8 @@ def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the one that stays of all with the same text but for white space, and how many there are."""
     return find_copies(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assign every embedding of 64 components to one of 16 centroids after three rounds of k-means."""
+    return cluster_vectors(read_table(spark, sf_dir, "embeddings"))
