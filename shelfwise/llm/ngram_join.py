@@ -1,24 +1,27 @@
 """Groups of near-equal texts: an exact Jaccard join on word n-grams.
 
 The global order of n-grams (that of their hashes) is cut into fragments, more
-of them than two linked texts can have differences. So linked texts agree on
-whole fragments. Common fragments are counted one by one and summed per pair,
-but only for pairs with the smallest and largest text of each fragment, its
-hubs: a group of copies gives a row for each copy, not for each pair.
-
-Texts that are near one hub, yet not linked to it, can still be linked to each
-other. Such two must share differences to the hub, and are found by joining
-the rarest of those differences.
+of them than two linked texts can have differences, so linked texts agree on
+whole fragments. A text is looked up by as many fragments as can differ, and one
+more: any text that it is linked with has one of these among its own.
+
+First, each text is compared with one text that it shares most fragments with.
+That puts nearly all copies in groups, with one row for each copy. Then texts
+that share a fragment but are in different groups are compared, in blocks of
+bounded size, by bitmaps that can only rule out pairs without a link. Pairs that
+remain are compared exactly: n-grams in common are counted in each part of the
+order by itself and summed per pair.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import shared_folder
@@ -30,6 +33,10 @@ from .hashing import STEP, byte_values, hashed_words, mixed
 SPARE = 1.15
 WORD_BYTES = byte_values(lambda b: b not in (9, 10, 11, 12, 13, 32))
 PIECE = 2 << 20
+#: Parts of the order of n-grams in which a pair's overlap is counted.
+PARTS = 4
+#: Texts that are compared with each other at once.
+BLOCK = 2000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +87,14 @@ def _crowded_keys(grams: np.ndarray, apart: int) -> np.ndarray:
     return np.append(whole - mixed(grams), whole)
 
 
-def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, hash of a fragment) for all texts, in the order of texts, and how many fragments each text shares with any that it is linked with, at least."""
+def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash of a fragment) by which all texts are looked up, in the order of texts."""
     sizes = np.bincount(text, minlength=texts)
     # Each difference to a linked text spoils one fragment at most.
     apart = (sizes + sizes * 100 // percent) * (100 - percent) // (100 + percent)
-    least = np.full(texts, np.iinfo(np.int64).max)
     cuts: dict[int, list[int]] = {}
-    of_size = {n: fragment_counts(n, percent) for n in np.unique(sizes[sizes > 0]).tolist()}
-    for n, found in of_size.items():
-        for c in found:
+    for n in np.unique(sizes[sizes > 0]).tolist():
+        for c in fragment_counts(n, percent):
             cuts.setdefault(c, []).append(n)
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for c, of in cuts.items():
@@ -97,12 +102,15 @@ def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) ->
         t, g = text[mine], grams[mine]
         part = (g >> np.uint64(32)) * np.uint64(c) >> np.uint64(32)
         heads = np.flatnonzero(np.append(True, (t[1:] != t[:-1]) | (part[1:] != part[:-1])))
-        whole = np.bincount(t[heads], minlength=texts)
-        # Texts that may differ in more places meet in more fragments.
+        owner, key = t[heads], mixed(np.add.reduceat(mixed(g), heads) + part[heads] * STEP + np.uint64(c))
+        whole = np.bincount(owner, minlength=texts)
         spoilt = np.minimum(apart, max(0, math.ceil((c - 1) / SPARE) - 2))
-        least = np.where(whole > 0, np.minimum(least, np.maximum(whole - spoilt, 1)), least)
-        owners.append(t[heads])
-        keys.append(mixed(np.add.reduceat(mixed(g), heads) + part[heads] * STEP + np.uint64(c)))
+        # Two texts that agree in all but so many fragments agree in one of their first ones by hash.
+        order = np.lexsort((key, owner))
+        owner, key = owner[order], key[order]
+        first = np.arange(len(owner)) - np.searchsorted(owner, owner) <= spoilt[owner]
+        owners.append(owner[first])
+        keys.append(key[first])
         # Where n-grams crowd in few fragments, the differences may spoil them all: for both texts of such a pair.
         for i in np.flatnonzero((whole > 0) & (whole <= spoilt)).tolist():
             more = _crowded_keys(g[np.searchsorted(t, i) : np.searchsorted(t, i, side="right")], int(spoilt[i]))
@@ -110,21 +118,84 @@ def _fragments(text: np.ndarray, grams: np.ndarray, texts: int, percent: int) ->
             keys.append(mixed(~(more + np.uint64(c))))
     owner, key = np.concatenate(owners), np.concatenate(keys)
     order = np.argsort(owner, kind="stable")
-    return owner[order], key[order], least
+    return owner[order], key[order]
+
+
+def bitmap(grams: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of n-grams fall on each. A difference between two sets changes one bit at most."""
+    bits = 64 << max(0, int(len(grams) // 16).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def possible_links(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], sides: np.ndarray, percent: int, nearest_only: bool) -> list[tuple[int, int]]:
+    """Pairs of texts of different groups whose bitmaps do not rule out a link; for each text the nearest one or all.
+
+    Texts have a side of 0 or 1. If there are both, only pairs across are compared.
+    """
+    lengths = np.array([len(b) for b in bitmaps])
+    pairs = []
+    for length in np.unique(lengths).tolist():
+        # Linked texts have bitmaps of one length, or one is twice as long: then its halves are laid over each other.
+        same, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        rows = np.concatenate([same, double])
+        bits = np.frombuffer(b"".join(bitmaps[i] for i in same), np.uint64).reshape(len(same), -1)
+        if len(double):
+            halves = np.frombuffer(b"".join(bitmaps[i] for i in double), np.uint64).reshape(len(double), 2, -1)
+            bits = np.concatenate([bits, halves[:, 0] ^ halves[:, 1]])
+        both = sides.min() != sides.max()
+        for k, i in enumerate(same.tolist()):
+            others = rows[k + 1 :]
+            apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(axis=1, dtype=np.int64)
+            total = sizes[others] + sizes[i]
+            fits = (apart * (100 + percent) <= total * (100 - percent)) & (groups[others] != groups[i])
+            if both:
+                fits &= sides[others] != sides[i]
+            found = np.flatnonzero(fits)
+            if nearest_only and len(found):
+                found = found[[apart[found].argmin()]]
+            pairs += [(int(ids[i]), int(ids[others[j]])) for j in found]
+    return pairs
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), pa.array(values.view(np.int64)))
 
 
+def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) of ids whose texts have a similarity of ``percent``, from exact counts."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, 2, PIECE):
+                text, grams = shingle_sets(piece.column(2), width)
+                sizes = np.bincount(text, minlength=len(piece))
+                # The order of a set is cut at the same places for all.
+                place = text * PARTS + (grams >> np.uint64(64 - PARTS.bit_length() + 1)).astype(np.int64)
+                repeated = [c.take(pa.array(np.repeat(np.arange(len(piece)), PARTS))) for c in (piece.column(0), piece.column(1), pa.array(sizes))]
+                part = pa.array(np.tile(np.arange(PARTS, dtype=np.int32), len(piece)))
+                yield pa.RecordBatch.from_arrays([*repeated, part, _lists(place, grams, len(piece) * PARTS)], ["a", "b", "n", "part", "grams"])
+
+    schema = "a long, b long, n long, part int, grams array<long>"
+    own = texts.withColumnRenamed("id", "a").join(pairs, "a").select("a", "b", "text").mapInArrow(parts, schema)
+    hubs = texts.withColumnRenamed("id", "b").join(pairs.select("b").distinct(), "b").select(F.col("b").alias("a"), "b", "text").mapInArrow(parts, schema)
+    hubs = hubs.select("b", "part", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
+    counted = own.join(hubs, ["b", "part"]).select("a", "b", "n", "n_b", F.size(F.array_intersect("grams", "grams_b")).alias("common"))
+    # A pair whose rows are repeated has each part more than once.
+    summed = counted.groupBy("a", "b", "n", "n_b").agg((PARTS * F.sum("common") / F.count("*")).alias("common"))
+    return summed.where(100 * F.col("common") >= percent * (F.col("n") + F.col("n_b") - F.col("common"))).select("a", "b")
+
+
 def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
-    """Group texts whose n-gram sets have a Jaccard similarity of ``percent`` or more.
+    """Group texts whose n-gram sets have a Jaccard similarity of ``percent`` (80 or more) or more.
 
     Returns for each row the id, ``n_shingles`` (size of its set) and
     ``component_id``, the smallest id that links lead to, itself included.
     Words are runs without ASCII white space, A-Z in lower case. A text of fewer
     than ``width`` words has one n-gram; NULL and texts without words have none
-    and stay alone. Ids must be unique numbers. Sets are compared by 64-bit hashes.
+    and stay alone, as do rows with a NULL id. Ids are numbers; rows that repeat
+    one must repeat its text. Other columns are ignored. Sets are compared by
+    64-bit hashes.
     """
     spark, at = docs.sparkSession, shared_folder(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
@@ -136,71 +207,59 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 bounds = np.searchsorted(text, np.arange(len(piece) + 1))
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(grams + np.uint64(k)))]) for k in (0, 1)]
                 marks = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
-                owner, keys, least = _fragments(text, grams, len(piece), percent)
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(bounds)), *marks, pa.array(least), _lists(owner, keys, len(piece))], ["id", "n", "h1", "h2", "least", "keys"])
+                bits = pa.array([bitmap(grams[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
+                columns = [piece.column(0), pa.array(np.diff(bounds)), *marks, bits, _lists(*_fragments(text, grams, len(piece), percent), len(piece))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "h1", "h2", "bits", "keys"])
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, 1, PIECE):
-                yield pa.RecordBatch.from_arrays([piece.column(0), _lists(*shingle_sets(piece.column(1), width), len(piece))], ["id", "grams"])
-
-    texts.mapInArrow(summarise, "id long, n long, h1 long, h2 long, least long, keys array<long>").write.parquet(f"{at}/texts")
+    texts.mapInArrow(summarise, "id long, n long, h1 long, h2 long, bits binary, keys array<long>").write.parquet(f"{at}/texts")
     known = spark.read.parquet(f"{at}/texts")
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{at}/{name}")
+        return spark.read.parquet(f"{at}/{name}")
+
     # Equal sets are one class, and its smallest id stands for it.
     same = known.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("class"), F.count("*").alias("copies")).where("copies > 1")
-    copies = known.select("id", "n", "h1", "h2").join(same, ["n", "h1", "h2"]).where("id <> class").select("id", "class")
-    copies.write.parquet(f"{at}/copies")
-    copies = spark.read.parquet(f"{at}/copies")
-
-    keys = known.join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    stars = keys.join(hubs, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
-    stars.groupBy("hub", "id").agg(F.count("*").alias("common")).write.parquet(f"{at}/met")
-    met = spark.read.parquet(f"{at}/met")
-    # The fragments that a text shares with a linked one can have many hubs, so they are counted over all of them.
-    # A text with too few in all has no link; any other is compared with every hub that it met.
-    shared = met.groupBy("id").agg(F.sum("common").alias("shared"))
-    linkable = known.select("id", "least").join(shared, "id").where("shared >= least")
-    met.join(linkable, "id", "left_semi").select("hub", "id").write.parquet(f"{at}/near")
-    near = spark.read.parquet(f"{at}/near")
-    involved = near.select("id").union(near.select("hub")).distinct()
-    texts.join(involved, "id", "left_semi").mapInArrow(sets, "id long, grams array<long>").write.parquet(f"{at}/sets")
-    own = spark.read.parquet(f"{at}/sets")
-
-    linked = lambda common, a, b: 100 * common >= percent * (a + b - common)
-    compared = near.join(own, "id").join(own.select(F.col("id").alias("hub"), F.col("grams").alias("hub_grams")), "hub")
-    compared = compared.select("hub", "id", F.size("grams").alias("n"), F.size("hub_grams").alias("n_hub"), F.concat(F.array_except("grams", "hub_grams"), F.array_except("hub_grams", "grams")).alias("apart"))
-    shared = (F.col("n") + F.col("n_hub") - F.size("apart")) / 2
-    compared = compared.withColumn("linked", linked(shared, F.col("n"), F.col("n_hub"))).withColumn("close", 3 * F.size("apart") <= F.col("n") + F.col("n_hub"))
-    compared.where("linked or close").write.parquet(f"{at}/compared")
-    compared = spark.read.parquet(f"{at}/compared")
-    links = compared.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-
-    # Two texts near a hub, one of them (a) not linked to it, share so many differences to it that one of the
-    # rarest of either is among them. How many count as rarest follows from the sizes of the two.
-    # They are looked for around the hub nearest to b, where differences are fewest.
-    nearest = F.row_number().over(Window.partitionBy("id").orderBy(F.size("apart"), "hub")) == 1
-    close = compared.where("close").withColumn("nearest", nearest)
-    open_hubs = close.where("not linked").select("hub").distinct()
-    apart = close.join(open_hubs, "hub", "left_semi").where("nearest or not linked").select("hub", "id", "n", "linked", "nearest", F.size("apart").alias("m"), F.explode("apart").alias("gram"))
-    often = apart.groupBy("hub", "gram").agg(F.count("*").alias("often")).where("often > 1")
-    own_rows = Window.partitionBy("hub", "id")
-    # Differences that no other text has come first in the order and cannot be shared.
-    rank = F.row_number().over(own_rows.orderBy("often", "gram")) + F.col("m") - F.count("*").over(own_rows)
-    common = apart.join(often, ["hub", "gram"]).withColumn("rank", rank)
-    end = lambda name: common.select("hub", "gram", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "m", "rank", "linked", "nearest")])
-    allowed = (F.col("n_a") + F.col("n_b")) * ((100 - percent) / (100 + percent)) + 1e-6
-    needed = F.greatest(F.ceil((F.col("m_a") + F.col("m_b") - allowed) / 2), F.lit(1))
-    within = (F.col("rank_a") <= F.col("m_a") - needed + 1) & (F.col("rank_b") <= F.col("m_b") - needed + 1)
-    pairs = end("a").where("not linked_a").join(end("b").where("nearest_b"), ["hub", "gram"]).where((F.col("id_a") != F.col("id_b")) & within)
-    pairs = pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.min("hub").alias("hub"))
-    side = lambda name: compared.select("hub", F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("apart").alias(f"apart_{name}"))
-    checked = pairs.join(side("a"), ["hub", "a"]).join(side("b"), ["hub", "b"])
-    differences = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
-    more = checked.where(linked((F.col("n_a") + F.col("n_b") - differences) / 2, F.col("n_a"), F.col("n_b"))).select("a", "b")
-
-    groups = connected_components(links.union(more))
+    copies = stored(known.select("id", "n", "h1", "h2").join(same, ["n", "h1", "h2"]).where("id <> class").select("id", "class").distinct(), "copies")
+
+    keys = known.where("id is not null").join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    met = stored(keys.join(hubs, "key"), "met")
+    common = met.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("common"))
+    pairs = stored(common.groupBy(F.col("id").alias("a")).agg(F.max_by("hub", F.struct("common", -F.col("hub"))).alias("b")), "pairs")
+    links = stored(linked_pairs(pairs, texts, width, percent), "links")
+
+    def search(nearest_only: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+            found: set[tuple[int, int]] = set()
+            batch_of = lambda pairs: pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+            for _, group in groupby(rows, key=lambda row: row[:3]):
+                _, _, _, ids, groups, sizes, bitmaps, sides = zip(*group)
+                found.update(possible_links(np.array(ids), np.array(groups), np.array(sizes), bitmaps, np.array(sides), percent, nearest_only))
+                if len(found) > 100_000:
+                    yield batch_of(found)
+                    found = set()
+            yield batch_of(found)
+
+        return run
+
+    # The nearest ones first: once they are linked, few texts of different groups are left.
+    for nearest_only in (True, False):
+        labels = connected_components(links)
+        grouped = met.select("key", "id").join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+        mixed_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("texts")).where("low < high")
+        blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
+        own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+        facing = grouped.join(mixed_keys.select("key", blocks.alias("blocks"), "texts"), "key").select("key", "id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        facing = facing.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "group", (F.col("own") > F.col("other")).cast("int").alias("side"))
+        described = facing.join(known.select("id", "n", "bits"), "id").select("key", "i", "j", "id", "group", "n", "bits", "side")
+        possible = described.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search(nearest_only), "a long, b long").distinct()
+        name = "nearest" if nearest_only else "others"
+        more = stored(linked_pairs(stored(possible, f"{name}-pairs"), texts, width, percent), f"{name}-links")
+        links = links.union(more)
+
+    groups = connected_components(links)
     return (
         known.select("id", "n")
         .join(copies, "id", "left")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfwise.llm import ngram_join
 from shelfwise.llm.bpe import decode_ids, encode_texts
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.language_id import identify_languages, train_languages
@@ -106,6 +107,30 @@ def test_long_chains_of_versions_are_one_group(spark, percent):
     assert found[149] == 0
 
 
+@pytest.mark.parametrize("block", [7, 2000])
+def test_pages_built_from_common_blocks_lose_no_link(spark, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    draw = random.Random(4)
+    blocks = [[sentence(100 * place + variant, 8) for variant in range(3)] for place in range(10)]
+    pages = []
+    for _ in range(300):
+        words = " ".join(draw.choice(variants) for variants in blocks).split()
+        edited = [*words]
+        edited[draw.randrange(80)] = sentence(draw.randrange(1 << 30), 1)
+        pages += [" ".join(words), " ".join(edited)]
+    draw.shuffle(pages)
+    texts = dict(enumerate(pages))
+    found = by_id(link_texts(spark.createDataFrame([*texts.items()], "doc_id long, text string"), percent=80), "component_id")
+    assert found == groups_by_comparing_all(texts, 4, 80)
+
+
+def test_repeated_rows_and_unknown_ids_keep_their_number(spark):
+    text = sentence(12)
+    rows = [(3, text), (3, text), (5, text), (5, text + " end"), (None, text), (None, None)]
+    found = link_texts(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, component_id int")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found)[2:] == [(3, 3), (3, 3), (5, 3), (5, 3)] and len(found) == 6
+
+
 def test_short_texts_whose_ngrams_crowd_in_one_fragment_are_linked(spark):
     # Of 40,000 texts of ten words, these share no fragment with their first nine words.
     texts = [sentence(seed, 10) for seed in (2270, 2298, 5210, 7049, 8244, 14249, 17251, 21157)]
