@@ -162,25 +162,49 @@ def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of ids whose texts have a similarity of ``percent``, from exact counts."""
+def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int, at: str) -> DataFrame:
+    """Those pairs (a, b) of ids whose texts have a similarity of ``percent``, from exact counts.
+
+    Each set travels once, to the parts of the text b that it is compared with. A
+    b with very many partners is sent to several tasks, each with some of them.
+    """
+    shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
+    own = pairs.join(shares, "b").select(F.col("a").alias("id"), "a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
+    hubs = shares.select(F.col("b").alias("id"), F.lit(None).cast("long").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    own.union(hubs).write.parquet(at)
+    needed = texts.sparkSession.read.parquet(at)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, 2, PIECE):
-                text, grams = shingle_sets(piece.column(2), width)
-                sizes = np.bincount(text, minlength=len(piece))
-                # The order of a set is cut at the same places for all.
+            for piece in pieces(batch, 3, PIECE):
+                text, grams = shingle_sets(piece.column(3), width)
+                # The order of n-grams is cut at the same places for all sets.
                 place = text * PARTS + (grams >> np.uint64(64 - PARTS.bit_length() + 1)).astype(np.int64)
-                repeated = [c.take(pa.array(np.repeat(np.arange(len(piece)), PARTS))) for c in (piece.column(0), piece.column(1), pa.array(sizes))]
+                sizes = pa.array(np.bincount(text, minlength=len(piece)))
+                repeated = [c.take(pa.array(np.repeat(np.arange(len(piece)), PARTS))) for c in (*piece.columns[:3], sizes)]
                 part = pa.array(np.tile(np.arange(PARTS, dtype=np.int32), len(piece)))
-                yield pa.RecordBatch.from_arrays([*repeated, part, _lists(place, grams, len(piece) * PARTS)], ["a", "b", "n", "part", "grams"])
+                yield pa.RecordBatch.from_arrays([*repeated, part, _lists(place, grams, len(piece) * PARTS)], ["a", "b", "share", "n", "part", "grams"])
 
-    schema = "a long, b long, n long, part int, grams array<long>"
-    own = texts.withColumnRenamed("id", "a").join(pairs, "a").select("a", "b", "text").mapInArrow(parts, schema)
-    hubs = texts.withColumnRenamed("id", "b").join(pairs.select("b").distinct(), "b").select(F.col("b").alias("a"), "b", "text").mapInArrow(parts, schema)
-    hubs = hubs.select("b", "part", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    counted = own.join(hubs, ["b", "part"]).select("a", "b", "n", "n_b", F.size(F.array_intersect("grams", "grams_b")).alias("common"))
+    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, n_hub = np.zeros(0, np.int64), 0
+        for batch in batches:
+            ends, grams = batch.column("grams").offsets.to_numpy(), batch.column("grams").values.to_numpy()
+            sizes, common = batch.column("n").to_numpy(), np.zeros(len(batch), np.int64)
+            hub_sizes = np.zeros(len(batch), np.int64)
+            for i, is_hub in enumerate(batch.column("a").is_null().to_pylist()):
+                own = grams[ends[i] : ends[i + 1]]
+                if is_hub:
+                    hub, n_hub = own.copy(), sizes[i]
+                elif len(own) and len(hub):
+                    both = np.sort(np.concatenate([own, hub]))
+                    common[i] = np.count_nonzero(both[1:] == both[:-1])
+                hub_sizes[i] = n_hub
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("n"), pa.array(hub_sizes), pa.array(common)], ["a", "b", "n", "n_b", "common"])
+
+    cut = texts.join(needed, "id").select("a", "b", "share", "text").mapInArrow(parts, "a long, b long, share int, n long, part int, grams array<long>")
+    # The set of b comes before those of its partners.
+    met = cut.repartition("b", "share", "part").sortWithinPartitions("b", "share", "part", F.col("a").asc_nulls_first())
+    counted = met.mapInArrow(overlaps, "a long, b long, n long, n_b long, common long").where("a is not null")
     # A pair whose rows are repeated has each part more than once.
     summed = counted.groupBy("a", "b", "n", "n_b").agg((PARTS * F.sum("common") / F.count("*")).alias("common"))
     return summed.where(100 * F.col("common") >= percent * (F.col("n") + F.col("n_b") - F.col("common"))).select("a", "b")
@@ -227,7 +251,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     met = stored(keys.join(hubs, "key"), "met")
     common = met.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("common"))
     pairs = stored(common.groupBy(F.col("id").alias("a")).agg(F.max_by("hub", F.struct("common", -F.col("hub"))).alias("b")), "pairs")
-    links = stored(linked_pairs(pairs, texts, width, percent), "links")
+    links = stored(linked_pairs(pairs, texts, width, percent, f"{at}/compared"), "links")
 
     def search(nearest_only: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +272,12 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for nearest_only in (True, False):
         labels = connected_components(links)
         grouped = met.select("key", "id").join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
-        mixed_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("texts")).where("low < high")
+        digest = F.xxhash64("id")
+        mixed_keys = grouped.groupBy("key").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("texts"), F.bit_xor(digest).alias("x"), F.sum(F.shiftright(digest, 32)).alias("y")
+        )
+        # Of the fragments that the very same texts share, one is enough.
+        mixed_keys = mixed_keys.where("low < high").groupBy("texts", "x", "y").agg(F.min("key").alias("key"))
         blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
         own = F.pmod(F.xxhash64("id"), blocks).cast("int")
         facing = grouped.join(mixed_keys.select("key", blocks.alias("blocks"), "texts"), "key").select("key", "id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -256,7 +285,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         described = facing.join(known.select("id", "n", "bits"), "id").select("key", "i", "j", "id", "group", "n", "bits", "side")
         possible = described.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(search(nearest_only), "a long, b long").distinct()
         name = "nearest" if nearest_only else "others"
-        more = stored(linked_pairs(stored(possible, f"{name}-pairs"), texts, width, percent), f"{name}-links")
+        more = stored(linked_pairs(stored(possible, f"{name}-pairs"), texts, width, percent, f"{at}/{name}-compared"), f"{name}-links")
         links = links.union(more)
 
     groups = connected_components(links)
