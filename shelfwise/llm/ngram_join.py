@@ -37,6 +37,8 @@ PIECE = 2 << 20
 PARTS = 4
 #: Texts that are compared with each other at once.
 BLOCK = 2000
+#: Up to so many rows of four numbers are sent to all tasks, under 100 MB; with more, texts are shuffled instead.
+BROADCAST_ROWS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +175,8 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int, a
     hubs = shares.select(F.col("b").alias("id"), F.lit(None).cast("long").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     own.union(hubs).write.parquet(at)
     needed = texts.sparkSession.read.parquet(at)
+    if needed.count() <= BROADCAST_ROWS:
+        needed = F.broadcast(needed)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
