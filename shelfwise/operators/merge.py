@@ -63,6 +63,10 @@ class VersionedTable:
         _, folders = self._head()
         return self._read_folders(list(folders.values()))
 
+    def folders(self) -> tuple[str, list[str]]:
+        """The table's path and the folders below it that make up the current version."""
+        return self.path, sorted(self._head()[1].values())
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)

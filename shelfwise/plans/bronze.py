@@ -159,6 +159,12 @@ class BronzeTable:
         )
         return self._stored(state, "data", schema).select([c for c in schema.names if hidden_lineage or c not in HIDDEN_LINEAGE])
 
+    def folders(self) -> tuple[str, list[str]]:
+        """Where the current generation's data lies, and the folder of each of its committed runs."""
+        state = self._state()
+        runs = self.log().where((F.col("generation") == state.generation) & (F.col("rows") > 0)).select("run", "attempt").orderBy("run").collect()
+        return f"{self._gen(state.generation)}/data", [f"load_run={run}/load_attempt={attempt}" for run, attempt in runs]
+
     # -- loading -------------------------------------------------------------
 
     def load(self, lines: DataFrame, landed_until: dt.datetime | None = None) -> LoadResult | None:

@@ -78,14 +78,24 @@ def table_stream(spark, path: str, schema, max_files_per_trigger: int | None = N
     return reader.parquet(exact_glob(path))
 
 
+def _latest_attempts(spark, table_path: str) -> DataFrame:
+    recorded = read_parquet_or_empty(spark, f"{table_path}/batches", _BATCHES_SCHEMA)
+    return recorded.groupBy("batch_id").agg(F.max_by("attempt", "recorded_at").alias("attempt"), F.max_by("rows", "recorded_at").alias("rows"))
+
+
+def streamed_folders(spark, table_path: str) -> list[str]:
+    """The folder below a streamed table of every micro-batch that has rows."""
+    batches = _latest_attempts(spark, table_path).where("rows > 0").orderBy("batch_id")
+    return [f"batch_id={batch}/attempt={attempt}" for batch, attempt in batches.select("batch_id", "attempt").collect()]
+
+
 def read_streamed_table(spark, table_path: str, schema: StructType) -> DataFrame:
     """Read a table written by ``run_gated_stream``: the latest recorded attempt of every batch.
 
     The record of batches is joined to the folders' partition columns, so it
     may grow without passing through the driver.
     """
-    recorded = read_parquet_or_empty(spark, f"{table_path}/batches", _BATCHES_SCHEMA)
-    latest = recorded.groupBy("batch_id").agg(F.max_by("attempt", "recorded_at").alias("attempt"))
+    latest = _latest_attempts(spark, table_path)
     stored = StructType([*schema]).add("batch_id", LongType()).add("attempt", StringType())
     rows = read_parquet_or_empty(spark, f"{table_path}/batch_id=*", stored, base=table_path)
     return rows.join(latest, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
