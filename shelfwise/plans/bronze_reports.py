@@ -142,6 +142,15 @@ def scan_latest_text(lines: DataFrame) -> DataFrame:
     return cells.select(*columns, F.col("file_path").alias("source_file"))
 
 
+def scan_all_text(lines: DataFrame) -> DataFrame:
+    """Every version of every path, cells bound by header name, all as text, with the version's landing time."""
+    versions = landing.version_headers(lines)
+    summary = landing.summarize_layouts(versions)
+    columns = [name for name, _ in summary.columns]
+    cells = landing.cells_by_name(landing.data_lines_of(lines, versions, summary, columns), summary, columns)
+    return cells.select(*columns, F.col("file_path").alias("source_file"), "landed_at")
+
+
 def typed_scan(lines: DataFrame) -> DataFrame:
     """Latest version of every file, header-bound, each column typed by inference.
 

@@ -29,24 +29,29 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 def landed_files_as_lines(spark: SparkSession, directory: str, pattern: str = "*.csv") -> DataFrame:
     """Read a landing directory of CSV files into the line shape.
 
-    Each file is read whole (one row per file, so a file must fit in a task)
-    and split into numbered lines; the modification time is the landing time.
+    Large files are read in blocks by several tasks. A line's number is its place
+    in its block after all lines of earlier blocks; only the number of lines of
+    each block is added up. The modification time is the landing time.
     """
-    files = (
+    text = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(directory, wholetext=True)
+        .option("lineSep", "\n")
+        .text(directory)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            "value",
+            F.col("_metadata.file_block_start").alias("block"),
+            # Grows by one from line to line of a block.
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", "\r$", "").alias("line"),
         )
     )
-    return files.select(
-        "file_path",
-        "landed_at",
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("pos", "line"),
-    ).select("file_path", "landed_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    blocks = text.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("file_path", "block", (F.coalesce(earlier, F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    numbered = text.join(starts, ["file_path", "block"])
+    return numbered.select("file_path", "landed_at", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def version_headers(lines: DataFrame) -> DataFrame:

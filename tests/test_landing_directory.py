@@ -68,3 +68,20 @@ def test_read_csv_directory_types_columns(spark):
     df = read_csv_directory(spark, folder)
     assert df.dtypes[:4] == [("id", "int"), ("price", "double"), ("when", "timestamp"), ("label", "string")]
     assert sorted((r["id"], r["label"]) for r in df.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_large_file_is_numbered_across_its_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-blocks-")
+    large = ["id,note", *(f"{i},{'é' * (i % 40)}" for i in range(3000))]
+    _write(folder, "large.csv", "\r\n".join(large) + "\r\n", 1704160800)
+    _write(folder, "small.csv", "id\n\n7", 1704160800)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = landed_files_as_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        found = {(os.path.basename(r.file_path), r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {("large.csv", i + 1): line for i, line in enumerate(large)}
+    assert found == expected | {("small.csv", 1): "id", ("small.csv", 2): "", ("small.csv", 3): "7"}
