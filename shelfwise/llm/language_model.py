@@ -1,13 +1,14 @@
 """Corpus scores from a hierarchical Pitman-Yor language model.
 
-Each frequent previous word is a restaurant whose customers are the words that
-follow it; its tables send one customer each to the parent restaurant that all
-contexts share. Gibbs sweeps reseat the customers, independent chains run as
-tasks of their own, and their predictive probabilities are averaged. Rare words
-are one dish there; which rare word it is follows from its count in the corpus.
-
-Only tables of fixed size reach the driver or are broadcast: the most frequent
-words, and the pairs among them. All other words meet their counts in a join.
+Every word of the training texts is a restaurant whose customers are the words
+that follow it. Its tables send one customer each to the parent restaurant that
+all of them share. Sweeps of a Gibbs sampler seat the customers of every pair of
+words again, given how all others sit, and the seatings of the later sweeps are
+averaged. A pair seen once has one table in any seating and needs no draw.
+
+Pairs, words and tokens stay in tables that grow with the corpus. Only the most
+frequent words and pairs are broadcast, in bounded numbers: they meet most tokens
+without a shuffle, and all others in joins that give the same results.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ from ..sources.tables import shared_folder
 from .batches import pieces, shared
 from .hashing import byte_values, hashed_words, mixed
 
-#: Frequent words whose counts every task holds; each of the others has under a 100,000th of all tokens.
-HEAD = 1 << 17
-DISHES, CONTEXTS = 2048, 512
+#: How many words and pairs are broadcast, the most frequent first.
+FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 17, 1 << 19
 WORD_BYTES = byte_values(lambda b: b not in (9, 10, 11, 12, 13, 32))
 END = np.uint64(1)
 PIECE = 4 << 20
+PAIR = ["context", "word"]
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,30 +41,18 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class Head:
-    """The most frequent words by hash, their counts and ranks, and totals over the training texts."""
+class Codes:
+    """Short codes for words: frequent ones by rank from 0, all others by a negative hash."""
 
     words: np.ndarray
-    counts: np.ndarray
     ranks: np.ndarray
-    total: int
-    distinct: int
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, rank) of each word; rank HEAD for all others."""
+    def of(self, words: np.ndarray) -> np.ndarray:
+        rare = (words | np.uint64(1 << 63)).view(np.int64)
         if not len(self.words):
-            return np.zeros(len(words), np.int64), np.full(len(words), HEAD)
+            return rare
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words
-        return np.where(known, self.counts[at], 0), np.where(known, self.ranks[at], HEAD)
-
-
-def cells(ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each token's place in the table of contexts and dishes. The last context stands for all rarer words, the one before for the start of a text."""
-    before = np.append(0, ranks[:-1])
-    context = np.where(before < CONTEXTS, before, CONTEXTS + 1)
-    context[np.cumsum(sizes) - sizes] = CONTEXTS
-    return context * (DISHES + 1) + np.minimum(ranks, DISHES)
+        return np.where(self.words[at] == words, self.ranks[at], rare)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -85,24 +75,104 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
     return tables
 
 
-def sample_chain(counts: np.ndarray, seed: int, sweeps: int, discount: float, strength: float) -> np.ndarray:
-    """Predictive probabilities of every dish in every context, averaged over the later half of the sweeps."""
-    random = np.random.default_rng(seed)
-    dishes = counts.shape[1]
-    tables = np.minimum(counts, 1)
-    parent_tables = np.minimum(tables.sum(axis=0), 1)
-    total = np.zeros(counts.shape)
-    for sweep in range(sweeps):
-        guests = tables.sum(axis=0)
-        new = (strength + discount * parent_tables.sum()) / dishes
-        parent_tables = seat(guests, np.full(dishes, new), discount, random)
-        parent = (guests - discount * parent_tables + (strength + discount * parent_tables.sum()) / dishes) / (strength + guests.sum())
-        opening = (strength + discount * tables.sum(axis=1))[:, None] * parent
-        tables = seat(counts.ravel(), opening.ravel(), discount, random).reshape(counts.shape)
-        if sweep >= sweeps // 2:
-            back_off = (strength + discount * tables.sum(axis=1))[:, None] * parent
-            total += (counts - discount * tables + back_off) / (strength + counts.sum(axis=1))[:, None]
-    return total / (sweeps - sweeps // 2)
+def seated(rows: DataFrame, customers: str, sweep: int, discount: float) -> DataFrame:
+    """``rows`` with ``tables`` drawn for their ``customers``; the column ``opening`` goes."""
+    names = [c for c in rows.columns if c not in ("opening", "tables")]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            n, opening = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False) for c in (customers, "opening"))
+            tables = seat(n.astype(np.int64), opening, discount, random)
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in names), pa.array(tables)], [*names, "tables"])
+
+    return rows.mapInArrow(draw, ", ".join([*(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names), "tables long"]))
+
+
+@dataclass
+class Seating:
+    """A trained model.
+
+    ``pairs``: context, word and ``own``, the customers of the pair less the
+    discount of their tables. ``frequent``: the most frequent of these pairs.
+    ``words``: code, count ``n``, ``opened`` (tables in the word's own
+    restaurant) and ``p`` (its probability in the parent). ``fresh`` is the
+    parent's probability of any word that training texts do not have.
+    """
+
+    pairs: DataFrame
+    frequent: DataFrame
+    words: DataFrame
+    fresh: float
+    discount: float
+    strength: float
+
+    def probabilities(self, follows: DataFrame) -> DataFrame:
+        """Add ``n`` (count of the word, or NULL) and ``p``, its probability after ``context``, to rows of both codes."""
+        near = follows.join(F.broadcast(self.frequent), PAIR)
+        far = follows.join(F.broadcast(self.frequent.select(*PAIR)), PAIR, "left_anti").join(self.pairs, PAIR, "left")
+        met = with_words(near.unionByName(far), self.words)
+        customers, opened = F.coalesce("followed", F.lit(0)), F.coalesce("opened", F.lit(0.0))
+        back_off = (self.strength + self.discount * opened) * F.coalesce("p", F.lit(self.fresh))
+        return met.withColumn("p", (F.coalesce("own", F.lit(0.0)) + back_off) / (self.strength + customers)).drop("own", "followed", "opened")
+
+
+def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add what ``words`` holds on the context (``followed``, ``opened``) and on the word (``n``, ``p``) of each pair."""
+
+    def meet(some: DataFrame, of: DataFrame, hint) -> DataFrame:
+        contexts = of.select(F.col("code").alias("context"), F.col("n").alias("followed"), "opened")
+        return some.join(hint(contexts), "context", "left").join(hint(of.select(F.col("code").alias("word"), "n", "p")), "word", "left")
+
+    frequent = (F.col("context") >= 0) & (F.col("word") >= 0)
+    return meet(pairs.where(frequent), words.where("code >= 0"), F.broadcast).unionByName(meet(pairs.where(~frequent), words, lambda df: df))
+
+
+def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount: float, strength: float) -> Seating:
+    """Seat all pairs of ``follows`` (context, word), with the counts ``n`` of all ``words`` by code.
+
+    Each token is followed by one other, the end of a text by the start of the
+    next, so a word has as many customers in its restaurant as occurrences.
+    Tables of each sweep are written below ``at``.
+    """
+    spark = follows.sparkSession
+    written = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
+    pairs = written(follows.groupBy(*PAIR).agg(F.count("*").alias("customers")), "pairs")
+    distinct = words.count()
+
+    def by_word(seats: DataFrame) -> DataFrame:
+        """Tables in each word's own restaurant, and those that serve it in all others."""
+        none = F.lit(0).cast("long")
+        own = F.struct(F.col("context").alias("code"), F.col("tables").alias("opened"), none.alias("guests"))
+        serving = F.struct(F.col("word").alias("code"), none.alias("opened"), F.col("tables").alias("guests"))
+        return seats.select(F.inline(F.array(own, serving))).groupBy("code").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
+
+    single = written(by_word(pairs.where("customers = 1").select(*PAIR, F.lit(1).cast("long").alias("tables"))), "single")
+    live = pairs.where("customers > 1").select(*PAIR, "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
+    parent_tables, kept = distinct, []
+    for sweep in range(sweeps + 1):
+        seats = by_word(live).unionByName(single).groupBy("code").agg(F.sum("opened").cast("double").alias("opened"), F.sum("guests").alias("guests"))
+        opening = (strength + discount * parent_tables) / (distinct + 1)
+        parent = written(seated(words.join(seats, "code").withColumn("opening", F.lit(opening)), "guests", sweep, discount), f"parent-{sweep}")
+        parent_tables, guests = parent.agg(F.coalesce(F.sum("tables"), F.lit(0)), F.coalesce(F.sum("guests"), F.lit(0))).first()
+        fresh = (strength + discount * parent_tables) / (distinct + 1) / (strength + guests)
+        p = (F.col("guests") - discount * F.col("tables")) / F.lit(float(strength + guests)) + F.lit(fresh)
+        state = parent.select("code", "n", "opened", p.alias("p"))
+        if sweep > sweeps // 2:
+            kept.append((state, fresh))
+        if sweep < sweeps:
+            weight = (strength + discount * F.col("opened")) * F.col("p")
+            drawn = with_words(live, state).select(*PAIR, "customers", "kept", weight.alias("opening"))
+            keep = F.col("tables") if sweep + 1 > sweeps // 2 else F.lit(0)
+            live = written(seated(drawn, "customers", sweep, discount).withColumn("kept", F.col("kept") + keep), f"seats-{sweep}")
+    states = kept[0][0]
+    for state, _ in kept[1:]:
+        states = states.unionByName(state)
+    averaged = written(states.groupBy("code").agg(F.first("n").alias("n"), F.avg("opened").alias("opened"), F.avg("p").alias("p")), "words-seated")
+    own = live.select(*PAIR, "customers", (F.col("customers") - F.lit(discount / len(kept)) * F.col("kept")).alias("own"))
+    frequent = written(own.orderBy(F.desc("customers"), *PAIR).limit(FREQUENT_PAIRS).drop("customers"), "frequent")
+    once = pairs.where("customers = 1").select(*PAIR, F.lit(1 - discount).alias("own"))
+    return Seating(own.drop("customers").unionByName(once), frequent, averaged, sum(f for _, f in kept) / len(kept), discount, strength)
 
 
 def score_texts(
@@ -110,8 +180,7 @@ def score_texts(
     training: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    chains: int = 4,
-    sweeps: int = 6,
+    sweeps: int = 3,
     discount: float = 0.7,
     strength: float = 2.0,
 ) -> DataFrame:
@@ -123,12 +192,11 @@ def score_texts(
     under add-one word frequencies), ``score`` (under the model) and
     ``perplexity``. NULL and empty texts have the end only. Rows with equal or
     NULL ids are scored each for itself. Without training texts every word is
-    unknown. Words are told apart by 64-bit hashes.
+    unknown. Words are told apart by 63-bit hashes.
     """
     spark = docs.sparkSession
     at = shared_folder(spark, "language-model")
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = rows.where("training").select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,78 +204,46 @@ def score_texts(
                 words, n = np.unique(tokens(piece.column(0))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    learned.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{at}/words")
+    rows.where("training").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{at}/words")
     words = spark.read.parquet(f"{at}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    by_hash = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-    head = Head(top["word"].to_numpy(np.int64).view(np.uint64)[by_hash], top["n"].to_numpy(np.int64)[by_hash], by_hash, int(total), int(distinct))
-    sent = shared(spark, head)
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    by_hash = np.argsort(top)
+    codes = Codes(top[by_hash], by_hash)
+    sent = shared(spark, codes)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, table = sent(), np.zeros((CONTEXTS + 2) * (DISHES + 1), np.int64)
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, 0, PIECE):
-                found, sizes = tokens(piece.column(0))
-                table += np.bincount(cells(head.find(found)[1], sizes), minlength=len(table))
-        used = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["cell", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(sent().of(batch.column(0).to_numpy().view(np.uint64))), batch.column(1)], ["code", "n"])
 
-    followed = learned.mapInArrow(pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros((CONTEXTS + 2) * (DISHES + 1), np.int64)
-    table[followed["cell"].to_numpy(np.int64)] = followed["n"].to_numpy(np.int64)
-    seen = shared(spark, table.reshape(CONTEXTS + 2, DISHES + 1))
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seed in batch.column(0).to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array([sample_chain(seen(), seed, sweeps, discount, strength).tobytes()])], ["p"])
-
-    sampled = spark.range(0, chains, 1, chains).mapInArrow(chain, "p binary").toLocalIterator()
-    model = shared(spark, np.log10(sum(np.frombuffer(r.p) for r in sampled) / chains))
-
-    # Which rare word it is: its own customers less the discount, or a new word of the open vocabulary.
-    common = np.sort(head.counts[head.ranks < DISHES]).sum()
-    rare, kinds = max(0, head.total - int(common)), max(0, head.distinct - DISHES)
-    scale, fresh = strength + rare, (strength + discount * kinds) / (head.distinct + 1)
-    base = float(head.total + head.distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, logs = sent(), model()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent()
         for batch in batches:
             for piece in pieces(batch, 1, PIECE):
                 found, sizes = tokens(piece.column(1))
-                counts, ranks = head.find(found)
-                starts = np.cumsum(sizes) - sizes
-                held = ranks < HEAD
-                by_word = np.where(held & (ranks >= DISHES), np.log10((np.maximum(counts - discount, 0.1) + fresh) / scale), 0)
-                sums = [held, np.where(held, np.log10((counts + 1) / base), 0), logs[cells(ranks, sizes)] + by_word]
-                others = np.concatenate([[0], np.cumsum(~held)])
-                rest = pa.ListArray.from_arrays(pa.array(others[np.append(starts, len(found))], pa.int32()), pa.array(found[~held].view(np.int64)))
-                known, plain, own = (np.add.reduceat(x.astype(float), starts) for x in sums)
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column(0), pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(plain), pa.array(own), rest], ["id", "n_tokens", "known", "base", "own", "rest"]
-                )
+                listed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(known.of(found)))
+                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(2), listed], ["id", "training", "words"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = rows.select("id", "text").mapInArrow(score, f"id {id_type}, n_tokens long, known long, base double, own double, rest array<long>")
-    parts.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{at}/parts")
-    parts = spark.read.parquet(f"{at}/parts")
-    n = F.coalesce("n", F.lit(0))
-    by_word = F.log10((F.when(n > 0, n - discount).otherwise(0.0) + F.lit(fresh)) / F.lit(scale))
-    rest = (
-        parts.select("row", F.explode("rest").alias("word"))
-        .join(words, "word", "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("more"), F.sum(F.log10((n + 1) / F.lit(base))).alias("more_base"), F.sum(by_word).alias("more_own"))
-    )
-    score_of = F.col("own") + F.coalesce("more_own", F.lit(0.0))
-    return parts.drop("rest").join(rest, "row", "left").select(
+    encoded = rows.mapInArrow(encode, f"id {id_type}, training boolean, words array<long>")
+    encoded.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{at}/texts")
+    texts = spark.read.parquet(f"{at}/texts")
+    end = F.lit(int(codes.of(np.array([END]))[0]))
+    before = F.concat(F.array(end), F.slice("words", 1, F.size("words") - 1))
+
+    def follows(some: DataFrame) -> DataFrame:
+        return some.select("row", F.inline(F.arrays_zip(before.alias("context"), F.col("words").alias("word")))).toDF("row", *PAIR)
+
+    model = train(follows(texts.where("training")).select(*PAIR), words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
+    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
+    sums = model.probabilities(follows(texts)).groupBy("row").agg(F.count("n").alias("n_known"), F.sum(base).alias("base_score"), F.sum(F.log10("p")).alias("score"))
+    n_tokens = F.size("words").cast("long")
+    return texts.select("row", "id", n_tokens.alias("n_tokens")).join(sums, "row").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        score_of.alias("score"),
-        F.pow(F.lit(10.0), -score_of / F.col("n_tokens")).alias("perplexity"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import itertools
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +17,7 @@ from shelfwise.llm import ngram_join
 from shelfwise.llm.bpe import decode_ids, encode_texts
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.language_id import identify_languages, train_languages
-from shelfwise.llm.language_model import score_texts
+from shelfwise.llm.language_model import score_texts, train
 from shelfwise.llm.line_dedup import drop_shared_lines
 from shelfwise.llm.ngram_join import link_texts
 from shelfwise.llm.quality import adaptive_quality
@@ -178,6 +181,35 @@ def test_scores_sum_over_tokens_and_prefer_seen_texts(spark):
     assert found[7][3] > found[7][2] and all(np.isfinite(v[3]) for v in found.values())
 
 
+def test_token_counts_and_base_scores_match_a_recount(spark):
+    texts = ["The cat sat. The cat\tRAN", "the dog", None, "", " \x0b ", "a cat and a dog", "new words here", "the dog", "x" * 300_000 + " cat"]
+    learned = [True, True, True, False, True, True, False, None, True]
+    docs = spark.createDataFrame([*zip(range(len(texts)), texts, learned)], "doc_id long, text string, t boolean")
+    lists = [re.findall(r"[^\x20\x09-\x0d]+", (t or "").lower()) + ["\n"] for t in texts]
+    counts = Counter(w for words, t in zip(lists, learned) if t for w in words)
+    total = sum(counts.values())
+    found = by_id(score_texts(docs, F.col("t")), "n_tokens", "n_known", "train_tokens", "base_score")
+    for i, words in enumerate(lists):
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert found[i][:3] == (len(words), sum(counts[w] > 0 for w in words), total)
+        assert found[i][3] == pytest.approx(base)
+
+
+def test_word_probabilities_of_a_context_sum_to_one(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    # Negative codes are rare words, which no broadcast table holds.
+    codes = [*range(12), *range(-8, 0)]
+    text = draw.choice(codes, 4000, p=np.arange(20, 0, -1) / 210).tolist()
+    text = [0, *text, 0]
+    follows = spark.createDataFrame([*zip(text, text[1:])], "context long, word long")
+    words = spark.createDataFrame([*Counter(text[1:]).items()], "code long, n long")
+    model = train(follows, words, str(tmp_path), sweeps=3, discount=0.7, strength=2.0)
+    unseen = 99
+    asked = spark.createDataFrame([(c, w) for c in [*codes, unseen] for w in [*codes, unseen]], "context long, word long")
+    sums = {r.context: r.p for r in model.probabilities(asked).groupBy("context").agg(F.sum("p").alias("p")).collect()}
+    assert len(sums) == 21 and all(p == pytest.approx(1) for p in sums.values())
+
+
 def test_repeated_strings_are_cut_inside_and_across_texts(spark):
     long = sentence(8, 60)[:250]
     texts = {1: f"one {long} 1", 2: f"two {long} 2", 3: sentence(9, 80), 4: None, 5: "a" * 201, 6: "b" * 200, 7: long[:199], 8: sentence(10, 90), 9: sentence(10, 90)}
