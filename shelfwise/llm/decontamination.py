@@ -191,6 +191,8 @@ def find_passages(
     blocks = total // block_bytes + 1
     schema = "n_words long, n_hit long, spans array<struct<first:long,end:long>>, items array<string>"
     out = docs
+    # Longer than any name the table has, so it replaces none.
+    earlier = "earlier" + "_" * max(map(len, docs.columns))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         sent = shared(spark, Windows([(r.id, r.text) for r in rows], width))
@@ -202,9 +204,9 @@ def find_passages(
 
         if block:
             names = ["n_words", "n_hit", "spans", "items"]
-            out = out.withColumn("earlier", F.struct("spans", "items"))
+            out = out.withColumn(earlier, F.struct("spans", "items"))
             out = add_columns(out, text_col, schema, search)
-            out = out.withColumn("items", F.array_sort(F.array_union("items", "earlier.items"))).withColumn("spans", _merged("earlier.spans", "spans")).drop("earlier")
+            out = out.withColumn("items", F.array_sort(F.array_union("items", f"{earlier}.items"))).withColumn("spans", _merged(f"{earlier}.spans", "spans")).drop(earlier)
             out = out.withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"]))
             out = out.select(*[c for c in out.columns if c not in names], *names)
         else:

@@ -67,16 +67,17 @@ def adaptive_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     spread: float = 6.0,
-    min_group: int = 100,
+    prior: int = 100,
 ) -> DataFrame:
     """Judge every document: its counts, ``base_failed`` and the verdict ``kept``.
 
     ``base_failed`` marks texts under ``min_words`` or with more than
     ``max_repeat_percent`` of words in repeated windows. Of the others, those
     go that have a ratio above median + ``spread`` x (median - lower quartile)
-    + its margin, all taken from their own language and source. Groups under
-    ``min_group`` documents use the merged sketches of the language, and
-    languages under it those of all documents.
+    + its margin. This fence is taken from their own language and source, blended
+    with that of the language as if it had ``prior`` documents more to say, and
+    that one likewise with the fence of all documents. So a group of few follows
+    the others and one of many itself, with no size at which the rule changes.
 
     Returns one row for each input row with the id, counts and verdict. NULL
     languages and sources are groups of their own; NULL and empty texts fail
@@ -110,20 +111,27 @@ def adaptive_quality(
     def merged(*keys: str) -> DataFrame:
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MARGINS])
 
-    def fences(groups: DataFrame, *keys: str) -> DataFrame:
+    def fences(groups: DataFrame, name: str, *keys: str) -> DataFrame:
         quantile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
         limits = [(quantile(m, 0.5) + spread * (quantile(m, 0.5) - quantile(m, 0.25)) + margin).alias(m) for m, margin in MARGINS.items()]
-        return groups.where(F.col("n") >= min_group).select(*[F.col(k).alias(f"of_{k}") for k in keys], F.struct(*limits).alias("_".join(["fence", *keys])))
+        return groups.where("n > 0").select(*[F.col(k).alias(f"of_{k}") for k in keys], F.struct("n", *limits).alias(name))
+
+    def blended(m: str) -> Column:
+        fence = F.col(f"overall.{m}")
+        for level in ("language", "own"):
+            n = F.col(f"{level}.n")
+            fence = (n * F.col(f"{level}.{m}") + prior * fence) / (n + prior)
+        return fence.alias(m)
 
     same = lambda *keys: [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
     known = (
         sketches.select("lang", "source")
-        .join(fences(sketches, "lang", "source"), same("lang", "source"), "left")
+        .join(fences(sketches, "own", "lang", "source"), same("lang", "source"))
         .drop("of_lang", "of_source")
-        .join(fences(merged("lang"), "lang"), same("lang"), "left")
+        .join(fences(merged("lang"), "language", "lang"), same("lang"))
         .drop("of_lang")
-        .join(fences(merged()), how="left")
-        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.coalesce("fence_lang_source", "fence_lang", "fence").alias("fence"))
+        .join(fences(merged(), "overall"), how="left")
+        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*[blended(m) for m in MARGINS]).alias("fence"))
     )
     beyond = F.lit(False)
     for m in MARGINS:

@@ -69,7 +69,8 @@ def resolve_revisits(
     ``content``. Full responses are records of type ``response`` with status
     200; of several at one time the largest id counts, and one at the very
     time of the revisit is not earlier. Records without address or time never
-    match. Repeated revisits each get their row.
+    match. Repeated revisits each get their row; a response that is stored
+    several times with one id and time counts once, with its largest content.
 
     Addresses are searched by day: within a day by a window, across days over
     one row for each day. So an address with very many records is spread over
@@ -91,13 +92,15 @@ def resolve_revisits(
     matched = same_day.join(before, ["address", "day"], "left").withColumn("found", F.coalesce("found", "before"))
     agrees = _agree(F.col("headers")["etag"], F.col("found.etag")) & _agree(F.col("headers")["last-modified"], F.col("found.modified"))
     outcome = F.when(F.col("found").isNull() | F.col("address").isNull() | F.col("at").isNull(), "no earlier response").when(agrees, "resolved").otherwise("changed")
-    matched = matched.select("id", "url", "address", "at", F.col("headers").alias("own"), outcome.alias("outcome"), F.when(outcome == "resolved", F.col("found.id")).alias("response_id"))
+    matched = matched.select("id", "url", "address", "at", F.col("headers").alias("own"), outcome.alias("outcome"), F.when(outcome == "resolved", F.col("found.id")).alias("response_id"), F.col("found.at").alias("stored_at"))
     full = records.where((c(type_col) == "response") & (c(status_col) == 200)).select(
-        c(id_col).alias("response_id"), _lower_names(c(headers_col)).alias("stored"), c(content_col).alias("content")
+        c(id_col).alias("response_id"), c(time_col).alias("stored_at"), _lower_names(c(headers_col)).alias("stored"), c(content_col).alias("content")
     )
+    copies = Window.partitionBy("response_id", "stored_at").orderBy(F.desc("content"))
+    full = full.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
     news = F.map_filter("own", lambda name, _: name.isin(*PERMITTED_HEADERS))
     kept = F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(news), name))
-    return matched.join(full, "response_id", "left").select(
+    return matched.join(full, ["response_id", "stored_at"], "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), F.col("address").alias("canonical_url"), F.col("at").alias(time_col),
         "outcome", "response_id", F.when(F.col("response_id").isNotNull(), F.map_concat(kept, news)).alias("headers"), "content",
     )

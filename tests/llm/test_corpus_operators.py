@@ -145,9 +145,11 @@ def test_short_texts_whose_ngrams_crowd_in_one_fragment_are_linked(spark):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 100])
 def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, block_bytes):
     passage = sentence(5, 12)
-    docs = spark.createDataFrame([(1, f"before {passage.upper()}! after"), (2, None), (3, sentence(6)), (4, "Short item, twice: short ITEM")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {passage.upper()}! after"), (2, None), (3, sentence(6)), (4, "Short item, twice: short ITEM")], "doc_id long, text string").withColumn("earlier", F.lit("kept"))
     items = spark.createDataFrame([(10, passage), (11, "short item"), (None, sentence(6)), (12, None), (13, sentence(7)), (14, passage)], "item_id long, text string")
-    found = by_id(find_passages(docs, items, block_bytes=block_bytes), "n_words", "n_hit", "items")
+    passages = find_passages(docs, items, block_bytes=block_bytes)
+    assert {r.earlier for r in passages.collect()} == {"kept"}
+    found = by_id(passages, "n_words", "n_hit", "items")
     assert found[1] == (14, 12, ["10", "14"])
     assert found[2] == (0, 0, []) and found[3] == (40, 40, []) and found[4] == (5, 4, ["11"])
 
@@ -227,12 +229,22 @@ def test_quality_thresholds_follow_the_group(spark):
     assert not found[200][1] and found[201] == (True, False) and found[202] == (False, True)
 
 
+def test_quality_of_a_small_group_follows_its_language(spark):
+    plain = [(i, sentence(i, 60), "en", "a") for i in range(30)]
+    # Made-up junk from sources of one or two documents, and clean texts beside it.
+    noisy = [(100, "#%&$ " * 60 + sentence(1, 60), "en", "b"), (101, sentence(40, 60), "en", "b"), (102, "#%&$ " * 60 + sentence(2, 60), "en", None)]
+    schema = "doc_id long, text string, lang string, source string"
+    found = by_id(adaptive_quality(spark.createDataFrame(plain + noisy, schema)), "kept")
+    assert {i for i, kept in found.items() if not kept} == {100, 102}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda d, h=0: dt.datetime(2024, 1, d, h)
     page, again = "http://Site.example:80", "http://site.example/#part"
     rows = [
         ("r1", "response", page, day(1), 200, {"ETag": '"1"', "Content-Type": "text/html"}, "old"),
         ("r2", "response", page, day(3), 200, {"ETag": '"2"', "Date": "then"}, "new"),
+        ("r2", "response", page, day(3), 200, {"ETag": '"2"', "Date": "then"}, "new"),
         ("v1", "revisit", again, day(2), 304, {"etag": 'W/"1"', "Content-Type": "no"}, None),
         ("v2", "revisit", again, day(3, 5), 304, {"DATE": "now"}, None),
         ("v3", "revisit", again, day(4), 304, {"ETag": '"1"'}, None),
@@ -240,7 +252,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
         ("v5", "revisit", None, day(5), 304, None, None),
     ]
     schema = "record_id string, record_type string, url string, captured_at timestamp, status int, headers map<string,string>, content string"
-    found = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    resolved = resolve_revisits(spark.createDataFrame(rows, schema)).collect()
+    found = {r.record_id: r for r in resolved}
+    assert len(resolved) == len(found) == 5
     assert (found["v1"].content, found["v1"].headers) == ("old", {"etag": 'W/"1"', "content-type": "text/html"})
     assert (found["v2"].content, found["v2"].headers) == ("new", {"etag": '"2"', "date": "now"})
     assert [found[v].outcome for v in ("v3", "v4", "v5")] == ["changed", "no earlier response", "no earlier response"]
