@@ -26,8 +26,8 @@ from ..sources.tables import shared_folder
 from .batches import pieces, shared
 from .hashing import byte_values, hashed_words, mixed
 
-#: How many words and pairs are broadcast, the most frequent first.
-FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 17, 1 << 19
+#: How many words have short codes, and how many words and pairs are broadcast, the most frequent first.
+CODED_WORDS, FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 20, 1 << 17, 1 << 19
 WORD_BYTES = byte_values(lambda b: b not in (9, 10, 11, 12, 13, 32))
 END = np.uint64(1)
 PIECE = 4 << 20
@@ -94,7 +94,9 @@ class Seating:
     """A trained model.
 
     ``pairs``: context, word and ``own``, the customers of the pair less the
-    discount of their tables. ``frequent``: the most frequent of these pairs.
+    discount of their tables. Most pairs have a single customer; they are left
+    out, and those without any are listed instead. ``frequent``: the most
+    frequent of these pairs.
     ``words``: code, count ``n``, ``opened`` (tables in the word's own
     restaurant) and ``p`` (its probability in the parent). ``fresh`` is the
     parent's probability of any word that training texts do not have.
@@ -108,13 +110,16 @@ class Seating:
     strength: float
 
     def probabilities(self, follows: DataFrame) -> DataFrame:
-        """Add ``n`` (count of the word, or NULL) and ``p``, its probability after ``context``, to rows of both codes."""
-        near = follows.join(F.broadcast(self.frequent), PAIR)
-        far = follows.join(F.broadcast(self.frequent.select(*PAIR)), PAIR, "left_anti").join(self.pairs, PAIR, "left")
-        met = with_words(near.unionByName(far), self.words)
+        """Add ``n`` (count of the word, or NULL) and ``p``, its probability after ``context``, to rows of both codes.
+
+        The pairs must be among those that ``train`` was given.
+        """
+        looked_up = follows.join(F.broadcast(self.frequent), PAIR, "left")
+        far = looked_up.where("own IS NULL").drop("own").join(self.pairs, PAIR, "left")
+        met = with_words(looked_up.where("own IS NOT NULL").unionByName(far), self.words)
         customers, opened = F.coalesce("followed", F.lit(0)), F.coalesce("opened", F.lit(0.0))
         back_off = (self.strength + self.discount * opened) * F.coalesce("p", F.lit(self.fresh))
-        return met.withColumn("p", (F.coalesce("own", F.lit(0.0)) + back_off) / (self.strength + customers)).drop("own", "followed", "opened")
+        return met.withColumn("p", (F.coalesce("own", F.lit(1 - self.discount)) + back_off) / (self.strength + customers)).drop("own", "followed", "opened")
 
 
 def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -124,12 +129,14 @@ def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
         contexts = of.select(F.col("code").alias("context"), F.col("n").alias("followed"), "opened")
         return some.join(hint(contexts), "context", "left").join(hint(of.select(F.col("code").alias("word"), "n", "p")), "word", "left")
 
-    frequent = (F.col("context") >= 0) & (F.col("word") >= 0)
-    return meet(pairs.where(frequent), words.where("code >= 0"), F.broadcast).unionByName(meet(pairs.where(~frequent), words, lambda df: df))
+    frequent = F.col("context").between(0, FREQUENT_WORDS - 1) & F.col("word").between(0, FREQUENT_WORDS - 1)
+    return meet(pairs.where(frequent), words.where(F.col("code").between(0, FREQUENT_WORDS - 1)), F.broadcast).unionByName(meet(pairs.where(~frequent), words, lambda df: df))
 
 
 def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount: float, strength: float) -> Seating:
-    """Seat all pairs of ``follows`` (context, word), with the counts ``n`` of all ``words`` by code.
+    """Seat the pairs of ``follows`` (context, word, training), with the counts ``n`` of all ``words`` by code.
+
+    Pairs without ``training`` are to be scored only: they have no customers.
 
     Each token is followed by one other, the end of a text by the start of the
     next, so a word has as many customers in its restaurant as occurrences.
@@ -137,7 +144,7 @@ def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount:
     """
     spark = follows.sparkSession
     written = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
-    pairs = written(follows.groupBy(*PAIR).agg(F.count("*").alias("customers")), "pairs")
+    pairs = written(follows.groupBy(*PAIR).agg(F.count_if("training").alias("customers")), "pairs")
     distinct = words.count()
 
     def by_word(seats: DataFrame) -> DataFrame:
@@ -171,8 +178,8 @@ def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount:
     averaged = written(states.groupBy("code").agg(F.first("n").alias("n"), F.avg("opened").alias("opened"), F.avg("p").alias("p")), "words-seated")
     own = live.select(*PAIR, "customers", (F.col("customers") - F.lit(discount / len(kept)) * F.col("kept")).alias("own"))
     frequent = written(own.orderBy(F.desc("customers"), *PAIR).limit(FREQUENT_PAIRS).drop("customers"), "frequent")
-    once = pairs.where("customers = 1").select(*PAIR, F.lit(1 - discount).alias("own"))
-    return Seating(own.drop("customers").unionByName(once), frequent, averaged, sum(f for _, f in kept) / len(kept), discount, strength)
+    unseen = pairs.where("customers = 0").select(*PAIR, F.lit(0.0).alias("own"))
+    return Seating(own.drop("customers").unionByName(unseen), frequent, averaged, sum(f for _, f in kept) / len(kept), discount, strength)
 
 
 def score_texts(
@@ -207,7 +214,7 @@ def score_texts(
     rows.where("training").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{at}/words")
     words = spark.read.parquet(f"{at}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    top = words.orderBy(F.desc("n"), "word").limit(CODED_WORDS).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
     by_hash = np.argsort(top)
     codes = Codes(top[by_hash], by_hash)
     sent = shared(spark, codes)
@@ -231,12 +238,10 @@ def score_texts(
     end = F.lit(int(codes.of(np.array([END]))[0]))
     before = F.concat(F.array(end), F.slice("words", 1, F.size("words") - 1))
 
-    def follows(some: DataFrame) -> DataFrame:
-        return some.select("row", F.inline(F.arrays_zip(before.alias("context"), F.col("words").alias("word")))).toDF("row", *PAIR)
-
-    model = train(follows(texts.where("training")).select(*PAIR), words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
+    follows = texts.select("row", "training", F.inline(F.arrays_zip(before.alias("context"), F.col("words").alias("word")))).toDF("row", "training", *PAIR)
+    model = train(follows.drop("row"), words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
     base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    sums = model.probabilities(follows(texts)).groupBy("row").agg(F.count("n").alias("n_known"), F.sum(base).alias("base_score"), F.sum(F.log10("p")).alias("score"))
+    sums = model.probabilities(follows.drop("training")).groupBy("row").agg(F.count("n").alias("n_known"), F.sum(base).alias("base_score"), F.sum(F.log10("p")).alias("score"))
     n_tokens = F.size("words").cast("long")
     return texts.select("row", "id", n_tokens.alias("n_tokens")).join(sums, "row").select(
         F.col("id").alias(id_col),

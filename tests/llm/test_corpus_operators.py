@@ -203,11 +203,10 @@ def test_word_probabilities_of_a_context_sum_to_one(spark, tmp_path):
     codes = [*range(12), *range(-8, 0)]
     text = draw.choice(codes, 4000, p=np.arange(20, 0, -1) / 210).tolist()
     text = [0, *text, 0]
-    follows = spark.createDataFrame([*zip(text, text[1:])], "context long, word long")
+    asked = spark.createDataFrame([(c, w) for c in [*codes, 99] for w in [*codes, 99]], "context long, word long")
+    follows = spark.createDataFrame([*zip(text, text[1:])], "context long, word long").withColumn("training", F.lit(True))
     words = spark.createDataFrame([*Counter(text[1:]).items()], "code long, n long")
-    model = train(follows, words, str(tmp_path), sweeps=3, discount=0.7, strength=2.0)
-    unseen = 99
-    asked = spark.createDataFrame([(c, w) for c in [*codes, unseen] for w in [*codes, unseen]], "context long, word long")
+    model = train(follows.unionByName(asked.withColumn("training", F.lit(False))), words, str(tmp_path), sweeps=3, discount=0.7, strength=2.0)
     sums = {r.context: r.p for r in model.probabilities(asked).groupBy("context").agg(F.sum("p").alias("p")).collect()}
     assert len(sums) == 21 and all(p == pytest.approx(1) for p in sums.values())
 
