@@ -355,29 +355,33 @@ def bronze_transactions_reload(spark: SparkSession, tables: str, target: str | N
     return table.read()
 
 
-def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
+# With ``target``, the folder of a standing bronze table, a report loads only files
+# that landed since the last load or report, and reads all others from the table.
+
+
+def ingest_audit(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Row count, distinct transaction ids and first and last load time of bronze."""
-    return bronze_audit(load_bronze(spark, tables, "ingest_audit").read())
+    return bronze_audit(load_bronze(spark, tables, "ingest_audit", target).read())
 
 
-def ingest_audit_approx(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_audit_approx(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """As ingest_audit, with an approximate (HyperLogLog++) distinct id count."""
-    return bronze_audit(load_bronze(spark, tables, "ingest_audit_approx").read(), approximate=True)
+    return bronze_audit(load_bronze(spark, tables, "ingest_audit_approx", target).read(), approximate=True)
 
 
-def transaction_schema(spark: SparkSession, tables: str) -> DataFrame:
+def transaction_schema(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """The tracked CSV columns of bronze after loading everything landed."""
-    return load_bronze(spark, tables, "transaction_schema").tracked_schema().orderBy("position")
+    return load_bronze(spark, tables, "transaction_schema", target).tracked_schema().orderBy("position")
 
 
-def rescued_cells(spark: SparkSession, tables: str) -> DataFrame:
+def rescued_cells(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Every landed cell that failed its column type, from the bronze rescue column."""
-    return bronze_rescued_cells(load_bronze(spark, tables, "rescued_cells").read(hidden_lineage=True))
+    return bronze_rescued_cells(load_bronze(spark, tables, "rescued_cells", target).read(hidden_lineage=True))
 
 
-def transaction_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+def transaction_duplicates(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Transaction ids present more than once in bronze, with copy and file counts."""
-    return bronze_duplicates(load_bronze(spark, tables, "transaction_duplicates").read())
+    return bronze_duplicates(load_bronze(spark, tables, "transaction_duplicates", target).read())
 
 
 def transactions_deduplicated(spark: SparkSession, tables: str) -> DataFrame:

@@ -146,6 +146,34 @@ def cells_by_name(tagged: DataFrame, summary: LayoutSummary, columns: Sequence[s
     return listed.select(*[c for c in tagged.columns if c != "_places"], *bound)
 
 
+def line_cells(line: Column) -> Column:
+    """All cells of a CSV line, however many it has; quotes around a cell are removed."""
+    plain = F.split(line, ",", -1)
+    # Each cell with the comma before it, so that an empty one is matched too.
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',([^",]*+(?:"[^"]*+"?+[^",]*+)*+)'), F.lit(1))
+    unquoted = F.transform(quoted, lambda c: F.when(c.startswith('"'), F.replace(F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(c))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(plain)
+
+
+def ragged_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with more or fewer cells than the header of their file version.
+
+    Loading binds cells by the header, so cells beyond it are lost; here they are
+    kept in ``surplus_cells``, in order and with their white space. Lines with too
+    few cells have none. Empty lines are not reported.
+    """
+    headers = version_headers(lines).select(*VERSION_KEY, F.size(line_cells(F.col("header"))).alias("header_cells"))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(*VERSION_KEY, "line_no", line_cells(F.col("line")).alias("cells"))
+    found = data.join(headers, list(VERSION_KEY)).where(F.size("cells") != F.col("header_cells"))
+    return found.select(
+        *VERSION_KEY,
+        "line_no",
+        "header_cells",
+        F.size("cells").alias("line_cells"),
+        F.slice("cells", F.col("header_cells") + 1, F.greatest(F.size("cells") - F.col("header_cells"), F.lit(0))).alias("surplus_cells"),
+    )
+
+
 def typed_value(raw: Column, data_type: str) -> Column:
     """Parse a cell as ``data_type``; NULL when it does not parse."""
     if data_type in ("int", "bigint"):
