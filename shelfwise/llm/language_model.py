@@ -26,8 +26,8 @@ from ..sources.tables import shared_folder
 from .batches import pieces, shared
 from .hashing import byte_values, hashed_words, mixed
 
-#: How many words have short codes, and how many words and pairs are broadcast, the most frequent first.
-CODED_WORDS, FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 20, 1 << 17, 1 << 19
+#: How many words and pairs are broadcast, the most frequent first.
+FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 17, 1 << 18
 WORD_BYTES = byte_values(lambda b: b not in (9, 10, 11, 12, 13, 32))
 END = np.uint64(1)
 PIECE = 4 << 20
@@ -129,8 +129,8 @@ def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
         contexts = of.select(F.col("code").alias("context"), F.col("n").alias("followed"), "opened")
         return some.join(hint(contexts), "context", "left").join(hint(of.select(F.col("code").alias("word"), "n", "p")), "word", "left")
 
-    frequent = F.col("context").between(0, FREQUENT_WORDS - 1) & F.col("word").between(0, FREQUENT_WORDS - 1)
-    return meet(pairs.where(frequent), words.where(F.col("code").between(0, FREQUENT_WORDS - 1)), F.broadcast).unionByName(meet(pairs.where(~frequent), words, lambda df: df))
+    frequent = (F.col("context") >= 0) & (F.col("word") >= 0)
+    return meet(pairs.where(frequent), words.where("code >= 0"), F.broadcast).unionByName(meet(pairs.where(~frequent), words, lambda df: df))
 
 
 def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount: float, strength: float) -> Seating:
@@ -214,7 +214,7 @@ def score_texts(
     rows.where("training").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{at}/words")
     words = spark.read.parquet(f"{at}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(CODED_WORDS).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
     by_hash = np.argsort(top)
     codes = Codes(top[by_hash], by_hash)
     sent = shared(spark, codes)
