@@ -25,7 +25,7 @@ from shelfwise.plans import inventory as inv
 from shelfwise.plans import products as prod
 from shelfwise.plans import sales as sold
 from shelfwise.plans.batches import map_batches
-from shelfwise.plans.bronze import BronzeTable
+from shelfwise.plans.bronze import BASE_PROPERTY, BronzeTable
 from shelfwise.plans.bronze_reports import (
     bronze_audit,
     bronze_deduplicated,
@@ -35,7 +35,9 @@ from shelfwise.plans.bronze_reports import (
     preview_typed,
     scan_latest_text,
 )
+from shelfwise.plans.transactions import SilverTransactions
 from shelfwise.sources import landing
+from shelfwise.sources.catalog import publish
 from shelfwise.sources.tables import read_table, shared_folder
 from shelfwise.sources.tables import table_path
 from shelfwise.streaming.gated import read_streamed_table, run_gated_stream, table_stream
@@ -333,7 +335,7 @@ def _landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _bronze_table(spark: SparkSession, purpose: str, target: str | None = None) -> BronzeTable:
-    return BronzeTable(spark, f"{_home(spark, purpose, target)}/bronze_transactions", TRANSACTION_TYPES)
+    return BronzeTable(spark, f"{_home(spark, purpose, target)}/bronze_transactions", TRANSACTION_TYPES, key="transaction_id")
 
 
 def load_bronze(spark: SparkSession, tables: str, purpose: str = "bronze", target: str | None = None) -> BronzeTable:
@@ -365,8 +367,10 @@ def ingest_audit(spark: SparkSession, tables: str, target: str | None = None) ->
 
 
 def ingest_audit_approx(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """As ingest_audit, with an approximate (HyperLogLog++) distinct id count."""
-    return bronze_audit(load_bronze(spark, tables, "ingest_audit_approx", target).read(), approximate=True)
+    """As ingest_audit, with an estimated distinct id count: sketches stored with each load run are merged and no row is read."""
+    table = load_bronze(spark, tables, "ingest_audit_approx", target)
+    audit = table.approximate_audit()
+    return bronze_audit(table.read(), approximate=True) if audit is None else audit.withColumnRenamed("approx_unique", "approx_unique_transactions")
 
 
 def transaction_schema(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -384,6 +388,16 @@ def transaction_duplicates(spark: SparkSession, tables: str, target: str | None
     return bronze_duplicates(load_bronze(spark, tables, "transaction_duplicates", target).read())
 
 
+def silver_transactions(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None, name: str = "bronze_transactions") -> DataFrame:
+    """Load what landed into bronze, publish it as ``name``, and bring silver transactions up to date from there."""
+    home = _home(spark, "silver_transactions", target)
+    bronze = load_bronze(spark, tables, target=home)
+    publish(spark, name, *bronze.folders(), bronze.read().schema, "Point-of-sale transactions as they landed", properties={BASE_PROPERTY: bronze.base})
+    silver = SilverTransactions(spark, f"{home}/silver_transactions")
+    silver.refresh(BronzeTable.named(spark, name), as_of)
+    return silver.read()
+
+
 def transactions_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
     """One row per transaction id from a full reload, preferring the latest landed copy."""
     table = _bronze_table(spark, "transactions_deduplicated")
@@ -479,7 +493,7 @@ def refresh_all(spark: SparkSession, tables: str, folder: str, as_of: dt.datetim
     """
     as_of = as_utc(as_of)
     outcomes = []
-    bronze = BronzeTable(spark, f"{folder}/bronze_transactions", TRANSACTION_TYPES)
+    bronze = BronzeTable(spark, f"{folder}/bronze_transactions", TRANSACTION_TYPES, key="transaction_id")
     bronze.load(_landing(spark, tables))
     totals = bronze.read().agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_rescued_data").isNotNull()).alias("warned")

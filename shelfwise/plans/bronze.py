@@ -4,7 +4,8 @@ Storage layout under one base folder (all written with Spark, so it works on
 any Hadoop file system)::
 
     log/                                  one row per committed load run (the commit
-                                          point), with the tracked schema after it
+                                          point), with the tracked schema after it and
+                                          a sketch of the run's keys
     gen=<g>/data/load_run=<n>/load_attempt=<a>/     rows loaded by run n of generation g
     gen=<g>/loaded/load_run=<n>/load_attempt=<a>/   file versions loaded by that run
 
@@ -20,7 +21,10 @@ Loading rules: a path is loaded once, in the earliest version landed when it
 is first seen; cells bind to columns by header name; a header column not seen
 before is added with a type inferred from its cells; a cell that does not
 parse as its column's tracked type is NULL and kept as text in
-``_rescued_data``. Stored types never change.
+``_rescued_data``; cells beyond the file's header are kept in the hidden column
+``surplus_cells``. Stored types never change.
+
+Readers may follow the table as a stream: the log is its list of appended runs.
 """
 
 from __future__ import annotations
@@ -29,9 +33,11 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -44,7 +50,9 @@ from pyspark.sql.types import (
 
 from shelfwise.functions.dates import utc_date
 from shelfwise.sources import landing
+from shelfwise.sources.catalog import published_property
 from shelfwise.sources.tables import attempt_token, read_parquet_or_empty
+from shelfwise.streaming.gated import table_stream
 
 # Spark types of the type names a tracked schema uses.
 TYPES: dict[str, DataType] = {
@@ -69,14 +77,18 @@ LOG_SCHEMA = _schema(
     ("tracked_schema", "string"),
     ("landed_through", "timestamp"),
     ("attempt", "string"),
-)
+).add("key_sketch", BinaryType())
 LOADED_SCHEMA = _schema(("file_path", "string"), ("landed_at", "timestamp"))
 TRACKED_SCHEMA = _schema(
     ("position", "int"), ("column_name", "string"), ("data_type", "string"), ("first_seen", "timestamp")
 )
-HIDDEN_LINEAGE = ("source_landed_at", "source_line_no")
+HIDDEN_LINEAGE = ("source_landed_at", "source_line_no", "surplus_cells")
 # The folders of one write attempt.
 ATTEMPT = _schema(("load_run", "int"), ("load_attempt", "string"))
+# Property of a published name that holds the table's base folder.
+BASE_PROPERTY = "bronze.base"
+# Registers of the key sketches, as a power of two: a relative error of about 0.8 %.
+SKETCH_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -107,15 +119,23 @@ class BronzeTable:
         base: str,
         column_types: dict[str, str] | None = None,
         min_type_share: float = 0.9,
+        key: str | None = None,
     ):
         """``column_types``: types of the columns that the files are known to
         have. ``min_type_share``: share of any other new column's non-empty
-        cells that must parse for it to get a non-text type.
+        cells that must parse for it to get a non-text type. ``key``: a column
+        whose distinct values each run sketches, for audits that read no rows.
         """
         self.spark = spark
         self.base = base.rstrip("/")
         self.column_types = column_types or {}
         self.min_type_share = min_type_share
+        self.key = key
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> BronzeTable:
+        """The bronze table that was published under ``name``, for reading."""
+        return cls(spark, published_property(spark, name, BASE_PROPERTY))
 
     # -- state ---------------------------------------------------------------
 
@@ -149,16 +169,42 @@ class BronzeTable:
     def read(self, hidden_lineage: bool = False) -> DataFrame:
         """The bronze table: every committed run of the current generation."""
         state = self._state()
-        schema = _schema(
-            *[(name, t) for name, t, _ in state.tracked],
-            ("_rescued_data", "string"),
-            ("ingestion_timestamp", "timestamp"),
-            ("source_file", "string"),
-            ("source_landed_at", "timestamp"),
-            ("source_line_no", "int"),
-        )
+        schema = _row_schema(state)
         return self._stored(state, "data", schema).select([c for c in schema.names if hidden_lineage or c not in HIDDEN_LINEAGE])
 
+    def commits(self) -> DataFrame:
+        """The log as a stream: each micro-batch holds the runs committed since the last one."""
+        return table_stream(self.spark, f"{self.base}/log", LOG_SCHEMA)
+
+    def appended(self, commits: DataFrame, generation: int) -> DataFrame:
+        """Rows that these runs of ``generation`` appended, with hidden lineage; no other run is read.
+
+        Columns are those tracked after the last of the runs.
+        """
+        mine = commits.where(F.col("generation") == generation)
+        last = mine.orderBy(F.desc("run")).select("run", "tracked_schema").first()
+        schema = _row_schema(TableState(generation, last[0], tuple(_decode_schema(last[1]))))
+        runs = mine.where("rows > 0").select("run", "attempt").distinct().collect()
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self._gen(generation)}/data/load_run={run}/load_attempt={attempt}" for run, attempt in runs])
+
+    def approximate_audit(self) -> DataFrame | None:
+        """One row from the log alone: rows, distinct keys (estimated), first and last load time.
+
+        None if a run has no sketch, because the table had no ``key`` then.
+        """
+        state = self._state()
+        runs = self.log().where((F.col("generation") == state.generation) & (F.col("run") <= state.run) & (F.col("rows") > 0))
+        if not runs.where("key_sketch IS NULL").isEmpty():
+            return None
+        return runs.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("total_records"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("key_sketch")), F.lit(0)).cast("double").alias("approx_unique"),
+            F.min("ingestion_timestamp").alias("first_ingestion"),
+            F.max("ingestion_timestamp").alias("last_ingestion"),
+        )
+
     def folders(self) -> tuple[str, list[str]]:
         """Where the current generation's data lies, and the folder of each of its committed runs."""
         state = self._state()
@@ -207,7 +253,7 @@ class BronzeTable:
             summary = landing.summarize_layouts(chosen)
             if not summary.total_files:
                 if latest and generation > 1:
-                    self._commit([(generation, run, started, 0, 0, _encode_schema([]), None, attempt_token())])
+                    self._commit([(generation, run, started, 0, 0, _encode_schema([]), None, attempt_token(), None)])
                 return None
             # One row for each run: its number of files and last landing time.
             parts = [(None, summary.total_files, summary.last_landing)]
@@ -236,6 +282,7 @@ class BronzeTable:
                     F.col("file_path").alias("source_file"),
                     F.col("landed_at").alias("source_landed_at"),
                     F.col("line_no").alias("source_line_no"),
+                    landing.surplus_cells(F.col("line"), F.col("header_cells")).alias("surplus_cells"),
                     F.col("load_run"),
                 ],
             )
@@ -245,14 +292,18 @@ class BronzeTable:
                     rows.withColumn("load_attempt", F.lit(attempt)).write.partitionBy(*ATTEMPT.names).mode("append").parquet(f"{folder}/{part}")
                 else:
                     rows.drop("load_run").write.parquet(f"{folder}/{part}/load_run={run}/load_attempt={attempt}")
-            # Row counts of what was written, answered from the Parquet footers.
-            written = read_parquet_or_empty(self.spark, f"{folder}/data/load_run=*/load_attempt={attempt}", ATTEMPT, base=f"{folder}/data")
-            counts = {r["load_run"]: r["count"] for r in written.groupBy("load_run").count().collect()}
+            # Only the key is read again of what was written; without one, row counts come from the Parquet footers.
+            types = {name: t for name, t, _ in schema_rows}
+            stored = StructType([*ATTEMPT, *_schema(*[(self.key, types[self.key])] if self.key in types else [])])
+            written = read_parquet_or_empty(self.spark, f"{folder}/data/load_run=*/load_attempt={attempt}", stored, base=f"{folder}/data")
+            sketch = _sketch(F.col(self.key) if self.key in types else F.lit(None), types.get(self.key)) if self.key else F.lit(None)
+            found = {r[0]: (r[1], r[2]) for r in written.groupBy("load_run").agg(F.count(F.lit(1)), sketch).collect()}
+            counts = {n: rows for n, (rows, _) in found.items()}
             # A column joins the schema with the run that first has it.
             until = lambda last: [*tracked, *(c for c in schema_rows[len(tracked) :] if c[2] <= last)]
             self._commit(
                 [
-                    (generation, n, started, files, counts.get(n, 0), _encode_schema(until(last)), last, attempt)
+                    (generation, n, started, files, counts.get(n, 0), _encode_schema(until(last)), last, attempt, found.get(n, (0, None))[1])
                     for n, (_, files, last) in enumerate(parts, start=run)
                 ]
             )
@@ -271,6 +322,23 @@ class BronzeTable:
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.base}/log")
 
 
+def _row_schema(state: TableState) -> StructType:
+    """Stored columns of a bronze table, hidden lineage included."""
+    return _schema(
+        *[(name, t) for name, t, _ in state.tracked],
+        ("_rescued_data", "string"),
+        ("ingestion_timestamp", "timestamp"),
+        ("source_file", "string"),
+        ("source_landed_at", "timestamp"),
+        ("source_line_no", "int"),
+    ).add("surplus_cells", ArrayType(StringType()))
+
+
+def _sketch(key: Column, data_type: str | None) -> Column:
+    """A mergeable sketch of distinct values; types that sketches do not take go in as text."""
+    return F.hll_sketch_agg(key if data_type in ("int", "bigint", "string") else key.cast("string"), F.lit(SKETCH_BITS))
+
+
 def _encode_schema(columns: list[tuple[str, str, object]]) -> str:
     """Columns as JSON; times as microseconds since the epoch, which mean the same on every machine."""
     return json.dumps([[name, t, seen and round(seen.timestamp() * 1_000_000)] for name, t, seen in columns])

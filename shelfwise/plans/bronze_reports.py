@@ -9,7 +9,7 @@ from shelfwise.operators.latest import latest_by_key
 from shelfwise.sources import landing
 
 # Columns of the point-of-sale files that identify a transaction's content.
-CSV_COLUMNS_EXCLUDED = ("_rescued_data", "ingestion_timestamp", "source_file", "source_landed_at", "source_line_no")
+CSV_COLUMNS_EXCLUDED = ("_rescued_data", "ingestion_timestamp", "source_file", "source_landed_at", "source_line_no", "surplus_cells")
 
 
 def bronze_audit(bronze: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:

@@ -19,8 +19,8 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish(spark: SparkSession, name: str, base: str, folders: Sequence[str], schema: StructType, comment: str = "", database: str = "default") -> DataFrame:
-    """Let ``database.name`` stand for the Parquet ``folders`` below ``base``, with a comment.
+def publish(spark: SparkSession, name: str, base: str, folders: Sequence[str], schema: StructType, comment: str = "", database: str = "default", properties: dict[str, str] | None = None) -> DataFrame:
+    """Let ``database.name`` stand for the Parquet ``folders`` below ``base``, with a comment and properties.
 
     Columns that older folders lack read as NULL. Without folders the table is empty.
     """
@@ -35,7 +35,16 @@ def publish(spark: SparkSession, name: str, base: str, folders: Sequence[str], s
         query = f"SELECT {listed} FROM {current}"
     else:
         query = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema) + " WHERE false"
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` COMMENT {_quoted(comment)} AS {query}")
+    noted = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in (properties or {}).items())
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` COMMENT {_quoted(comment)} {f'TBLPROPERTIES ({noted})' if noted else ''} AS {query}")
     for table in earlier:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     return spark.table(f"`{database}`.`{name}`")
+
+
+def published_property(spark: SparkSession, name: str, key: str) -> str:
+    """What ``publish`` noted under ``key`` for the table ``name`` (``table`` or ``database.table``)."""
+    found = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if key not in found:
+        raise ValueError(f"{name} was published without the property {key}")
+    return found[key]

@@ -125,9 +125,10 @@ def data_lines_of(lines: DataFrame, versions: DataFrame, summary: LayoutSummary,
     """Non-empty data lines of the chosen versions, with the place of each of ``columns`` in their file.
 
     The version table has one row per file. Spark broadcasts it if it is small;
-    otherwise adaptive execution splits a skewed file's partition.
+    otherwise adaptive execution splits a skewed file's partition. ``header_cells``
+    is the width of the file's header.
     """
-    named = versions.withColumn("_names", _header_names(summary.width))
+    named = versions.withColumn("_names", _header_names(summary.width)).withColumn("header_cells", F.size(line_cells(F.col("header"))))
     # Places count from 0; -1 stands for a column that the file lacks.
     places = F.array(*[(F.array_position("_names", c) - 1).cast("int") for c in columns])
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -155,6 +156,16 @@ def line_cells(line: Column) -> Column:
     return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(plain)
 
 
+def surplus_cells(line: Column, header_cells: Column) -> Column:
+    """Cells of a line beyond its header's width, as written; NULL if it has none.
+
+    Lines with fewer commas than that, nearly all, are not split.
+    """
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    beyond = F.slice(line_cells(line), header_cells + 1, F.greatest(F.size(line_cells(line)) - header_cells, F.lit(0)))
+    return F.when(commas >= header_cells, F.when(F.size(beyond) > 0, beyond))
+
+
 def ragged_lines(lines: DataFrame) -> DataFrame:
     """Data lines with more or fewer cells than the header of their file version.
 

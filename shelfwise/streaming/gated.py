@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from shelfwise.operators.quality import RuleSet
+from shelfwise.operators.quality import QualityReport, RuleSet
 from shelfwise.sources.tables import attempt_token, clustered, read_parquet_or_empty
 
 # One row per written micro-batch of a streamed table.
@@ -46,20 +46,27 @@ def run_gated_stream(
         kept = rules.kept(cleaned)
         if cluster_by:
             kept = clustered(kept, cluster_by, tie_breaker)
-        attempt = attempt_token()
-        kept.write.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
-        if metrics_path:
-            figures = report.to_frame(batch.sparkSession).withColumn("batch_id", F.lit(batch_id))
-            figures.coalesce(1).write.parquet(f"{metrics_path}/batch_id={batch_id}/attempt={attempt}")
-        recorded = dt.datetime.now(dt.timezone.utc)
-        entry = batch.sparkSession.createDataFrame([(batch_id, attempt, report.rows_kept, recorded)], _BATCHES_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{table_path}/batches")
+        write_batch(kept, table_path, batch_id, report.rows_kept, report, metrics_path)
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def write_batch(rows: DataFrame, table_path: str, batch_id: int, count: int, report: QualityReport, metrics_path: str | None = None) -> None:
+    """Write one micro-batch of a streamed table and its rule counts, then record this attempt.
+
+    It replaces earlier attempts of the batch. ``count`` is the number of ``rows``.
+    """
+    attempt = attempt_token()
+    rows.write.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
+    if metrics_path:
+        figures = report.to_frame(rows.sparkSession).withColumn("batch_id", F.lit(batch_id))
+        figures.coalesce(1).write.parquet(f"{metrics_path}/batch_id={batch_id}/attempt={attempt}")
+    entry = rows.sparkSession.createDataFrame([(batch_id, attempt, count, dt.datetime.now(dt.timezone.utc))], _BATCHES_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{table_path}/batches")
+
+
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``, whether it names a file or a folder.
 
@@ -78,6 +85,14 @@ def table_stream(spark, path: str, schema, max_files_per_trigger: int | None = N
     return reader.parquet(exact_glob(path))
 
 
+def named_table_stream(spark, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows appended to a file-based table of the catalog, as a stream of new files."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.table(name)
+
+
 def _latest_attempts(spark, table_path: str) -> DataFrame:
     recorded = read_parquet_or_empty(spark, f"{table_path}/batches", _BATCHES_SCHEMA)
     return recorded.groupBy("batch_id").agg(F.max_by("attempt", "recorded_at").alias("attempt"), F.max_by("rows", "recorded_at").alias("rows"))
