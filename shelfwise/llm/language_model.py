@@ -6,9 +6,12 @@ all of them share. Sweeps of a Gibbs sampler seat the customers of every pair of
 words again, given how all others sit, and the seatings of the later sweeps are
 averaged. A pair seen once has one table in any seating and needs no draw.
 
-Pairs, words and tokens stay in tables that grow with the corpus. Only the most
-frequent words and pairs are broadcast, in bounded numbers: they meet most tokens
-without a shuffle, and all others in joins that give the same results.
+Texts are kept in blocks of a few megabytes. A block sends each of its different
+pairs once, packed with others, to the bucket that their hash chooses. There the
+pairs of all blocks are counted, and later answered with their customers, less
+the discount of their tables. So neither a frequent pair nor the number of
+tokens makes rows. Words and pairs stay in tables that grow with the corpus; only
+the states of the most frequent words are broadcast, in bounded number.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +30,10 @@ from ..sources.tables import shared_folder
 from .batches import pieces, shared
 from .hashing import byte_values, hashed_words, mixed
 
-#: How many words and pairs are broadcast, the most frequent first.
-FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 17, 1 << 18
+#: How many words are broadcast, the most frequent first; all others are looked up in joins.
+FREQUENT_WORDS = 1 << 17
+#: About how many tokens a bucket of pairs stands for.
+BUCKET = 1 << 20
 WORD_BYTES = byte_values(lambda b: b not in (9, 10, 11, 12, 13, 32))
 END = np.uint64(1)
 PIECE = 4 << 20
@@ -40,6 +46,35 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(mixed(words) | np.uint64(2), np.cumsum(counts), END), counts + 1
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress 8-byte values, all first bytes first; small and repeated ones shrink most."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: list[bytes], sizes: list[int], dtype: type) -> np.ndarray:
+    """The values of several packs, one after the other."""
+    planes = [np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), np.uint8).reshape(8, n).T for data, n in zip(packed, sizes)]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, 8), np.uint8), *planes])).view(dtype).ravel()
+
+
+def pair_hash(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(mixed(contexts.view(np.uint64)) + words.view(np.uint64))
+
+
+def contexts_of(words: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
+    """The word before each word; the first of a text follows an end."""
+    before = np.roll(words, 1)
+    before[np.cumsum(sizes) - sizes] = end
+    return before
+
+
+def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts pairs of one bucket side by side, the buckets that occur, and where each starts."""
+    bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, *np.unique(bucket[order], return_index=True)
+
+
 @dataclass
 class Codes:
     """Short codes for words: frequent ones by rank from 0, all others by a negative hash."""
@@ -94,32 +129,51 @@ class Seating:
     """A trained model.
 
     ``pairs``: context, word and ``own``, the customers of the pair less the
-    discount of their tables. Most pairs have a single customer; they are left
-    out, and those without any are listed instead. ``frequent``: the most
-    frequent of these pairs.
+    discount of their tables, for all pairs with several customers.
     ``words``: code, count ``n``, ``opened`` (tables in the word's own
     restaurant) and ``p`` (its probability in the parent). ``fresh`` is the
     parent's probability of any word that training texts do not have.
     """
 
     pairs: DataFrame
-    frequent: DataFrame
     words: DataFrame
     fresh: float
     discount: float
     strength: float
 
-    def probabilities(self, follows: DataFrame) -> DataFrame:
-        """Add ``n`` (count of the word, or NULL) and ``p``, its probability after ``context``, to rows of both codes.
 
-        The pairs must be among those that ``train`` was given.
-        """
-        looked_up = follows.join(F.broadcast(self.frequent), PAIR, "left")
-        far = looked_up.where("own IS NULL").drop("own").join(self.pairs, PAIR, "left")
-        met = with_words(looked_up.where("own IS NOT NULL").unionByName(far), self.words)
-        customers, opened = F.coalesce("followed", F.lit(0)), F.coalesce("opened", F.lit(0.0))
-        back_off = (self.strength + self.discount * opened) * F.coalesce("p", F.lit(self.fresh))
-        return met.withColumn("p", (F.coalesce("own", F.lit(1 - self.discount)) + back_off) / (self.strength + customers)).drop("own", "followed", "opened")
+@dataclass
+class States:
+    """What is known of some words: frequent ones at the place of their code, then others in order of theirs, then any unknown word."""
+
+    frequent: int
+    others: np.ndarray
+    n: np.ndarray
+    opened: np.ndarray
+    p: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, n: np.ndarray, opened: np.ndarray, p: np.ndarray, fresh: float) -> States:
+        order = np.argsort(codes)
+        others = codes[order][codes[order] < 0]
+        frequent = int(codes.max(initial=-1)) + 1
+        at = np.where(codes < 0, frequent + np.searchsorted(others, codes), codes)
+        made = cls(frequent, others, *(np.full(frequent + len(others) + 1, v, float) for v in (0, 0, fresh)))
+        made.n[at], made.opened[at], made.p[at] = n, opened, p
+        return made
+
+    def places(self, codes: np.ndarray) -> np.ndarray:
+        unknown = len(self.p) - 1
+        if not len(self.others):
+            return np.where((codes >= 0) & (codes < self.frequent), codes, unknown)
+        at = np.minimum(np.searchsorted(self.others, codes), len(self.others) - 1)
+        rare = np.where(self.others[at] == codes, self.frequent + at, unknown)
+        return np.where((codes >= 0) & (codes < self.frequent), codes, rare)
+
+    def probabilities(self, own: np.ndarray, contexts: np.ndarray, words: np.ndarray, discount: float, strength: float) -> np.ndarray:
+        """Probability of each word after its context, when ``own`` is what the pair itself has."""
+        at = self.places(contexts)
+        return (own + (strength + discount * self.opened[at]) * self.p[self.places(words)]) / (strength + self.n[at])
 
 
 def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -133,18 +187,20 @@ def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return meet(pairs.where(frequent), words.where("code >= 0"), F.broadcast).unionByName(meet(pairs.where(~frequent), words, lambda df: df))
 
 
-def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount: float, strength: float) -> Seating:
-    """Seat the pairs of ``follows`` (context, word, training), with the counts ``n`` of all ``words`` by code.
+def train(pairs: DataFrame, words: DataFrame, at: str, sweeps: int, discount: float, strength: float) -> Seating:
+    """Seat the customers of ``pairs``, with the counts ``n`` of all ``words`` by code.
 
-    Pairs without ``training`` are to be scored only: they have no customers.
+    ``pairs`` holds context, word and ``customers`` of each pair with several.
+    Pairs with one are summed up: a row without ``word`` says how many of them
+    the context has, and one without ``context`` how many the word has.
 
     Each token is followed by one other, the end of a text by the start of the
     next, so a word has as many customers in its restaurant as occurrences.
     Tables of each sweep are written below ``at``.
     """
-    spark = follows.sparkSession
+    spark = pairs.sparkSession
     written = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
-    pairs = written(follows.groupBy(*PAIR).agg(F.count_if("training").alias("customers")), "pairs")
+    pairs = written(pairs, "pairs")
     distinct = words.count()
 
     def by_word(seats: DataFrame) -> DataFrame:
@@ -154,8 +210,8 @@ def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount:
         serving = F.struct(F.col("word").alias("code"), none.alias("opened"), F.col("tables").alias("guests"))
         return seats.select(F.inline(F.array(own, serving))).groupBy("code").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
 
-    single = written(by_word(pairs.where("customers = 1").select(*PAIR, F.lit(1).cast("long").alias("tables"))), "single")
-    live = pairs.where("customers > 1").select(*PAIR, "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
+    single = written(by_word(pairs.where("context IS NULL OR word IS NULL").withColumnRenamed("customers", "tables")).where("code IS NOT NULL"), "single")
+    live = pairs.where("context IS NOT NULL AND word IS NOT NULL").select(*PAIR, "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
     parent_tables, kept = distinct, []
     for sweep in range(sweeps + 1):
         seats = by_word(live).unionByName(single).groupBy("code").agg(F.sum("opened").cast("double").alias("opened"), F.sum("guests").alias("guests"))
@@ -176,10 +232,105 @@ def train(follows: DataFrame, words: DataFrame, at: str, sweeps: int, discount:
     for state, _ in kept[1:]:
         states = states.unionByName(state)
     averaged = written(states.groupBy("code").agg(F.first("n").alias("n"), F.avg("opened").alias("opened"), F.avg("p").alias("p")), "words-seated")
-    own = live.select(*PAIR, "customers", (F.col("customers") - F.lit(discount / len(kept)) * F.col("kept")).alias("own"))
-    frequent = written(own.orderBy(F.desc("customers"), *PAIR).limit(FREQUENT_PAIRS).drop("customers"), "frequent")
-    unseen = pairs.where("customers = 0").select(*PAIR, F.lit(0.0).alias("own"))
-    return Seating(own.drop("customers").unionByName(unseen), frequent, averaged, sum(f for _, f in kept) / len(kept), discount, strength)
+    own = live.select(*PAIR, (F.col("customers") - F.lit(discount / len(kept)) * F.col("kept")).alias("own"))
+    return Seating(own, averaged, sum(f for _, f in kept) / len(kept), discount, strength)
+
+
+PACKED = "bucket long, block long, size int, contexts binary, words binary, found binary"
+
+
+def packed_pairs(contexts: np.ndarray, words: np.ndarray, found: np.ndarray, buckets: int, block: int) -> pa.RecordBatch:
+    """One row for each bucket that has some of these pairs; ``found`` is a number for each pair."""
+    order, used, starts = by_bucket(pair_hash(contexts, words), buckets)
+    parts = np.split(order, starts[1:]) if len(used) else []
+    columns = [[pack(values[part]) for part in parts] for values in (contexts, words, found)]
+    sizes = pa.array([len(part) for part in parts], pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int64)), pa.array([block] * len(used), pa.int64()), sizes, *(pa.array(c, pa.binary()) for c in columns)],
+        ["bucket", "block", "size", "contexts", "words", "found"],
+    )
+
+
+def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each block as a row, with its words and the number of words of each text."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(at)[i] for at, name in enumerate(batch.schema.names)}
+            sizes = row["sizes"].values.to_numpy()
+            yield row, unpack([row["words"].as_py()], [int(sizes.sum())], np.int64), sizes
+
+
+def asked_pairs(blocks: DataFrame, end: int, buckets: int) -> DataFrame:
+    """The different pairs of each block with their customers there, packed by bucket."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, words, sizes in blocks_of(batches):
+            contexts = contexts_of(words, sizes, end)
+            _, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
+            training = np.repeat(row["training"].values.to_numpy(zero_copy_only=False), sizes)
+            customers = np.bincount(which[training], minlength=len(first))
+            yield packed_pairs(contexts[first], words[first], customers.astype(np.int64), buckets, row["block"].as_py())
+
+    return blocks.select("block", "training", "sizes", "words").mapInArrow(ask, PACKED)
+
+
+def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes], list[int]]:
+    """Contexts and words of all packed rows, and what is still packed of them."""
+    sizes = rows["size"].to_pylist()
+    return *(unpack(rows[c].to_pylist(), sizes, np.int64) for c in ("contexts", "words")), rows["found"].to_pylist(), sizes
+
+
+def count_pairs(bucket: pa.Table) -> pa.Table:
+    """Customers of each pair of a bucket, in the form that ``train`` takes."""
+    contexts, words, found, sizes = unpacked(bucket)
+    _, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
+    customers = np.bincount(which, unpack(found, sizes, np.int64), len(first)).astype(np.int64)
+    several, one = first[customers > 1], first[customers == 1]
+    opened, guests = (np.unique(codes[one], return_counts=True) for codes in (contexts, words))
+    none = lambda of: pa.nulls(len(of[0]), pa.int64())
+    return pa.table(
+        {
+            "context": pa.chunked_array([pa.array(contexts[several]), pa.array(opened[0]), none(guests)]),
+            "word": pa.chunked_array([pa.array(words[several]), none(opened), pa.array(guests[0])]),
+            "customers": pa.chunked_array([pa.array(customers[customers > 1]), pa.array(opened[1]), pa.array(guests[1])]),
+        }
+    )
+
+
+def answered_pairs(asked: DataFrame, model: Seating, buckets: int) -> DataFrame:
+    """For each block and bucket, ``own`` of the pairs in the order in which they were asked."""
+    discount = model.discount
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= BUCKET:
+                yield sent(waiting)
+                waiting = []
+        if waiting:
+            yield sent(waiting)
+
+    def sent(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        contexts, words, own = (np.concatenate([b.column(i).to_numpy() for b in batches]) for i in range(3))
+        return packed_pairs(contexts, words, own, buckets, -1)
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        is_model = pa.compute.equal(bucket["block"], -1)
+        contexts, words, found, sizes = unpacked(bucket.filter(is_model))
+        known = pair_hash(contexts, words)
+        order = np.argsort(known)
+        known, values = known[order], unpack(found, sizes, np.float64)[order]
+        rows = bucket.filter(pa.compute.invert(is_model))
+        contexts, words, found, sizes = unpacked(rows)
+        pairs, which = np.unique(pair_hash(contexts, words), return_inverse=True)
+        own = np.minimum(np.bincount(which, unpack(found, sizes, np.int64), len(pairs)), 1) * (1 - discount)
+        own[np.searchsorted(pairs, known)] = values
+        parts = np.split(own[which], np.cumsum(sizes)[:-1]) if sizes else []
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "size": rows["size"], "own": pa.array([pack(part) for part in parts], pa.binary())})
+
+    rows = asked.unionByName(model.pairs.select(*PAIR, "own").mapInArrow(send, PACKED))
+    return rows.groupBy("bucket").applyInArrow(answer, "block long, bucket long, size int, own binary")
 
 
 def score_texts(
@@ -224,26 +375,55 @@ def score_texts(
             yield pa.RecordBatch.from_arrays([pa.array(sent().of(batch.column(0).to_numpy().view(np.uint64))), batch.column(1)], ["code", "n"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent()
+        known, block = sent(), TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, 1, PIECE):
                 found, sizes = tokens(piece.column(1))
-                listed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(known.of(found)))
-                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(2), listed], ["id", "training", "words"])
+                whole = pa.array([0, len(sizes)], pa.int32())
+                lists = [pa.ListArray.from_arrays(whole, c) for c in (piece.column(0), piece.column(2), pa.array(sizes))]
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, pa.array([pack(known.of(found))], pa.binary())], ["block", "ids", "training", "sizes", "words"])
+                block += 1
 
     id_type = rows.schema["id"].dataType.simpleString()
-    encoded = rows.mapInArrow(encode, f"id {id_type}, training boolean, words array<long>")
-    encoded.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{at}/texts")
-    texts = spark.read.parquet(f"{at}/texts")
-    end = F.lit(int(codes.of(np.array([END]))[0]))
-    before = F.concat(F.array(end), F.slice("words", 1, F.size("words") - 1))
-
-    follows = texts.select("row", "training", F.inline(F.arrays_zip(before.alias("context"), F.col("words").alias("word")))).toDF("row", "training", *PAIR)
-    model = train(follows.drop("row"), words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    sums = model.probabilities(follows.drop("training")).groupBy("row").agg(F.count("n").alias("n_known"), F.sum(base).alias("base_score"), F.sum(F.log10("p")).alias("score"))
-    n_tokens = F.size("words").cast("long")
-    return texts.select("row", "id", n_tokens.alias("n_tokens")).join(sums, "row").select(
+    rows.mapInArrow(encode, f"block long, ids array<{id_type}>, training array<boolean>, sizes array<long>, words binary").write.parquet(f"{at}/texts")
+    blocks = spark.read.parquet(f"{at}/texts")
+    end = int(codes.of(np.array([END]))[0])
+
+    buckets = int(total) // BUCKET + 1
+    asked = asked_pairs(blocks, end, buckets)
+    counted = asked.groupBy("bucket").applyInArrow(count_pairs, "context long, word long, customers long")
+    model = train(counted, words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
+    top_states = model.words.where("code >= 0").toPandas()
+    frequent = shared(spark, [top_states[c].to_numpy() for c in ("code", "n", "opened", "p")])
+    fresh = model.fresh
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, found, _ in blocks_of(batches):
+            rare = np.unique(found[found < 0])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare), row["block"].as_py())), pa.array(rare)], ["block", "code"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = frequent()
+        for row, found, sizes in blocks_of(batches):
+            others = row["states"].values
+            rare = [others.field(i).to_numpy() for i in range(4)] if others is not None else [np.zeros(0, c.dtype) for c in top]
+            states = States.of(*(np.concatenate(c) for c in zip(top, rare)), fresh)
+            contexts = contexts_of(found, sizes, end)
+            pairs, which = np.unique(pair_hash(contexts, found), return_inverse=True)
+            answers = sorted(row["answers"].as_py(), key=lambda a: a["bucket"])
+            own = np.empty(len(pairs))
+            own[by_bucket(pairs, buckets)[0]] = unpack([a["own"] for a in answers], [a["size"] for a in answers], np.float64)
+            p = states.probabilities(own[which], contexts, found, discount, strength)
+            n = states.n[states.places(found)]
+            starts = np.cumsum(sizes) - sizes
+            sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), np.log10((n + 1) / (total + distinct + 1)), np.log10(p))]
+            yield pa.RecordBatch.from_arrays([row["ids"].values, pa.array(sizes), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = answered_pairs(asked, model, buckets).groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "own")).alias("answers"))
+    rare = blocks.select("block", "sizes", "words").mapInArrow(rare_words, "block long, code long").join(model.words.where("code < 0"), "code")
+    states = rare.groupBy("block").agg(F.collect_list(F.struct("code", "n", "opened", "p")).alias("states"))
+    scored = blocks.select("block", "ids", "sizes", "words").join(answers, "block").join(states, "block", "left")
+    return scored.mapInArrow(score, f"id {id_type}, n_tokens long, n_known long, base_score double, score double").select(
         F.col("id").alias(id_col),
         "n_tokens",
         "n_known",

@@ -17,7 +17,7 @@ from shelfwise.llm import ngram_join
 from shelfwise.llm.bpe import decode_ids, encode_texts
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.language_id import identify_languages, train_languages
-from shelfwise.llm.language_model import score_texts, train
+from shelfwise.llm.language_model import States, score_texts, train
 from shelfwise.llm.line_dedup import drop_shared_lines
 from shelfwise.llm.ngram_join import link_texts
 from shelfwise.llm.quality import adaptive_quality
@@ -203,12 +203,19 @@ def test_word_probabilities_of_a_context_sum_to_one(spark, tmp_path):
     codes = [*range(12), *range(-8, 0)]
     text = draw.choice(codes, 4000, p=np.arange(20, 0, -1) / 210).tolist()
     text = [0, *text, 0]
-    asked = spark.createDataFrame([(c, w) for c in [*codes, 99] for w in [*codes, 99]], "context long, word long")
-    follows = spark.createDataFrame([*zip(text, text[1:])], "context long, word long").withColumn("training", F.lit(True))
+    follows = Counter(zip(text, text[1:]))
+    singles = [pair for pair, n in follows.items() if n == 1]
+    counted = [(*pair, n) for pair, n in follows.items() if n > 1] + [(c, None, n) for c, n in Counter(c for c, _ in singles).items()] + [(None, w, n) for w, n in Counter(w for _, w in singles).items()]
     words = spark.createDataFrame([*Counter(text[1:]).items()], "code long, n long")
-    model = train(follows.unionByName(asked.withColumn("training", F.lit(False))), words, str(tmp_path), sweeps=3, discount=0.7, strength=2.0)
-    sums = {r.context: r.p for r in model.probabilities(asked).groupBy("context").agg(F.sum("p").alias("p")).collect()}
-    assert len(sums) == 21 and all(p == pytest.approx(1) for p in sums.values())
+    model = train(spark.createDataFrame(counted, "context long, word long, customers long"), words, str(tmp_path), sweeps=3, discount=0.7, strength=2.0)
+    own = dict.fromkeys(singles, 0.3) | {(r.context, r.word): r.own for r in model.pairs.collect()}
+    table = model.words.toPandas()
+    states = States.of(*(table[c].to_numpy() for c in ("code", "n", "opened", "p")), model.fresh)
+    # One word is unknown, as a context and as a word.
+    every = np.array([*codes, 99])
+    for context in every:
+        p = states.probabilities(np.array([own.get((context, w), 0.0) for w in every]), np.full(len(every), context), every, 0.7, 2.0)
+        assert p.min() > 0 and p.sum() == pytest.approx(1)
 
 
 def test_repeated_strings_are_cut_inside_and_across_texts(spark):
