@@ -196,12 +196,15 @@ def train(pairs: DataFrame, words: DataFrame, at: str, sweeps: int, discount: fl
 
     Each token is followed by one other, the end of a text by the start of the
     next, so a word has as many customers in its restaurant as occurrences.
+    A word that occurs once has one customer and one guest, each at a table of
+    its own in any seating, so such words stay out of the sweeps.
     Tables of each sweep are written below ``at``.
     """
     spark = pairs.sparkSession
     written = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
     pairs = written(pairs, "pairs")
-    distinct = words.count()
+    distinct, once = words.agg(F.count("*"), F.count_if(F.col("n") == 1)).first()
+    several = written(words.where("n > 1"), "several")
 
     def by_word(seats: DataFrame) -> DataFrame:
         """Tables in each word's own restaurant, and those that serve it in all others."""
@@ -210,30 +213,32 @@ def train(pairs: DataFrame, words: DataFrame, at: str, sweeps: int, discount: fl
         serving = F.struct(F.col("word").alias("code"), none.alias("opened"), F.col("tables").alias("guests"))
         return seats.select(F.inline(F.array(own, serving))).groupBy("code").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
 
-    single = written(by_word(pairs.where("context IS NULL OR word IS NULL").withColumnRenamed("customers", "tables")).where("code IS NOT NULL"), "single")
+    single = written(by_word(pairs.where("context IS NULL OR word IS NULL").withColumnRenamed("customers", "tables")).join(several, "code", "left_semi"), "single")
     live = pairs.where("context IS NOT NULL AND word IS NOT NULL").select(*PAIR, "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
     parent_tables, kept = distinct, []
     for sweep in range(sweeps + 1):
         seats = by_word(live).unionByName(single).groupBy("code").agg(F.sum("opened").cast("double").alias("opened"), F.sum("guests").alias("guests"))
         opening = (strength + discount * parent_tables) / (distinct + 1)
-        parent = written(seated(words.join(seats, "code").withColumn("opening", F.lit(opening)), "guests", sweep, discount), f"parent-{sweep}")
-        parent_tables, guests = parent.agg(F.coalesce(F.sum("tables"), F.lit(0)), F.coalesce(F.sum("guests"), F.lit(0))).first()
+        parent = written(seated(several.join(seats, "code").withColumn("opening", F.lit(opening)), "guests", sweep, discount), f"parent-{sweep}")
+        parent_tables, guests = (once + n for n in parent.agg(F.coalesce(F.sum("tables"), F.lit(0)), F.coalesce(F.sum("guests"), F.lit(0))).first())
         fresh = (strength + discount * parent_tables) / (distinct + 1) / (strength + guests)
         p = (F.col("guests") - discount * F.col("tables")) / F.lit(float(strength + guests)) + F.lit(fresh)
         state = parent.select("code", "n", "opened", p.alias("p"))
         if sweep > sweeps // 2:
-            kept.append((state, fresh))
+            kept.append((state, fresh, (1 - discount) / (strength + guests) + fresh))
         if sweep < sweeps:
             weight = (strength + discount * F.col("opened")) * F.col("p")
             drawn = with_words(live, state).select(*PAIR, "customers", "kept", weight.alias("opening"))
             keep = F.col("tables") if sweep + 1 > sweeps // 2 else F.lit(0)
             live = written(seated(drawn, "customers", sweep, discount).withColumn("kept", F.col("kept") + keep), f"seats-{sweep}")
     states = kept[0][0]
-    for state, _ in kept[1:]:
+    for state, *_ in kept[1:]:
         states = states.unionByName(state)
     averaged = written(states.groupBy("code").agg(F.first("n").alias("n"), F.avg("opened").alias("opened"), F.avg("p").alias("p")), "words-seated")
     own = live.select(*PAIR, (F.col("customers") - F.lit(discount / len(kept)) * F.col("kept")).alias("own"))
-    return Seating(own, averaged, sum(f for _, f in kept) / len(kept), discount, strength)
+    fresh, p_once = (sum(values) / len(kept) for values in list(zip(*kept))[1:])
+    singular = words.where("n = 1").select("code", "n", F.lit(1.0).alias("opened"), F.lit(p_once).alias("p"))
+    return Seating(own, averaged.unionByName(singular), fresh, discount, strength)
 
 
 PACKED = "bucket long, block long, size int, contexts binary, words binary, found binary"
