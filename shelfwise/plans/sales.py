@@ -37,6 +37,8 @@ SALE_SCHEMA = StructType(
 )
 PRODUCT_COLUMNS = ("product_name", "category", "subcategory", "brand", "list_price", "price_tier")
 CUSTOMER_COLUMNS = ("industry", "account_tier")
+#: Over how many join keys the sales without an id are spread.
+BLANK_PARTS = 1024
 
 
 def _versions(table: DataFrame, key: str, columns: dict[str, Column], name: str) -> DataFrame:
@@ -45,6 +47,21 @@ def _versions(table: DataFrame, key: str, columns: dict[str, Column], name: str)
     return table.select(strip_text(F.col(key)).alias(f"{name}_key"), F.col(START).alias(f"{name}_start"), F.col(END).alias(f"{name}_end"), found.alias(name))
 
 
+def with_versions(sales: DataFrame, versions: DataFrame, key: str, name: str) -> DataFrame:
+    """Every sale with each version, as made by ``_versions``, that its id in ``key`` has at the time of sale.
+
+    Sales without an id, such as those to guests, may be a large share of all.
+    They are spread over many join keys, so that no task gets them all.
+    """
+    id, part = strip_text(F.col(key)), F.pmod(F.xxhash64("transaction_id"), F.lit(BLANK_PARTS)).cast("int")
+    sales = sales.withColumns({"_id": id, "_part": F.when(F.coalesce(id, F.lit("")) == "", part).otherwise(0)})
+    parts = F.when(F.col(f"{name}_key") == "", F.sequence(F.lit(0), F.lit(BLANK_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    versions = versions.withColumn(f"{name}_part", F.explode(parts))
+    same = (F.col("_id") == F.col(f"{name}_key")) & (F.col("_part") == F.col(f"{name}_part"))
+    fits = same & valid_at(F.col("transaction_ts"), F.col(f"{name}_start"), F.col(f"{name}_end"))
+    return sales.join(versions, fits, "left").select(*[c for c in sales.columns if c not in ("_id", "_part")], name)
+
+
 def sales_facts(sales: DataFrame, catalog: DataFrame, account: DataFrame) -> DataFrame:
     """Every sale once, with its product and customer as they stood at the time of sale.
 
@@ -68,11 +85,8 @@ def sales_facts(sales: DataFrame, catalog: DataFrame, account: DataFrame) -> Dat
     tier = retail.account_tier(coerce_number(F.col("AnnualRevenue")), coerce_whole_int(F.col("NumberOfEmployees")))
     customers = _versions(account, "Id", {"industry": strip_text(F.col("Industry")), "account_tier": tier}, "customer")
 
-    def fits(key: str, name: str) -> Column:
-        return (strip_text(F.col(key)) == F.col(f"{name}_key")) & valid_at(F.col("transaction_ts"), F.col(f"{name}_start"), F.col(f"{name}_end"))
-
     sale = SALE_SCHEMA.fieldNames()
-    matched = conform(sales, SALE_SCHEMA).join(products, fits("product_id", "product"), "left").join(customers, fits("customer_id", "customer"), "left")
+    matched = with_versions(with_versions(conform(sales, SALE_SCHEMA), products, "product_id", "product"), customers, "customer_id", "customer")
     return (
         matched.groupBy("transaction_id")
         .agg(F.any_value(F.struct(*sale)).alias("sale"), F.max("product").alias("product"), F.max("customer").alias("customer"))

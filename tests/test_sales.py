@@ -4,11 +4,13 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.functions.dates import DEFAULT_AS_OF
 from shelfwise.operators.hierarchy import topmost
 from shelfwise.plans import expected_sql
+from shelfwise.plans.sales import with_versions
 
 from compare import assert_same_rows
 
@@ -28,6 +30,32 @@ def test_facts_and_missing_references_match_sql(spark, folder, sales):
         assert_same_rows(getattr(jobs, name)(spark, folder), expected_sql(name), folder, {"sales": sales})
 
 
+def test_sales_to_guests_are_spread_over_tasks(spark):
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    sales = spark.range(4000).select(
+        F.col("id").alias("transaction_id"),
+        F.lit(at).alias("transaction_ts"),
+        F.when(F.col("id") % 4 == 1, " ").when(F.col("id") % 4 == 2, "known").alias("customer_id"),
+    )
+    start = F.lit(at - dt.timedelta(days=1)).alias("customer_start")
+    # One version has a blank id, which sales with a blank id do match.
+    versions = spark.createDataFrame([("known", "a"), ("", "b"), ("other", "c")], "customer_key string, customer string")
+    versions = versions.select("*", start, F.lit(None).cast("timestamp").alias("customer_end"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = with_versions(sales, versions, "customer_id", "customer").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert Counter(r["customer"] for r in rows) == {None: 2000, "b": 1000, "a": 1000}
+    for found in (None, "b"):
+        tasks = Counter(r["task"] for r in rows if r["customer"] == found)
+        assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_categories_add_up_to_all_sales(spark, folder, sales):
     rows = jobs.sales_by_category(spark, folder).collect()
     assert len({(r["month"], r["category"]) for r in rows}) == len(rows)
