@@ -8,9 +8,9 @@ averaged. A pair seen once has one table in any seating and needs no draw.
 
 Texts are kept in blocks of a few megabytes. A block sends each of its different
 pairs once, packed with others, to the bucket that their hash chooses. There the
-pairs of all blocks are counted, and later answered with their customers, less
-the discount of their tables. So neither a frequent pair nor the number of
-tokens makes rows. Words and pairs stay in tables that grow with the corpus; only
+pairs of all blocks are counted, and only their places in the bucket are kept.
+The places are later answered with the pairs' customers, less the discount of
+their tables. So neither a frequent pair nor the number of tokens makes rows. Words and pairs stay in tables that grow with the corpus; only
 the states of the most frequent words are broadcast, in bounded number.
 """
 
@@ -42,7 +42,9 @@ PAIR = ["context", "word"]
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, each text closed by END, and the number of tokens of each text."""
-    words, counts = hashed_words(texts, WORD_BYTES)
+    # A few texts at a time, as hashing takes many times their memory.
+    parts = [hashed_words(part.column(0), WORD_BYTES) for part in pieces(pa.record_batch([texts], ["text"]), 0, PIECE // 8)]
+    words, counts = (np.concatenate(c) for c in zip(*parts))
     return np.insert(mixed(words) | np.uint64(2), np.cumsum(counts), END), counts + 1
 
 
@@ -57,8 +59,23 @@ def unpack(packed: list[bytes], sizes: list[int], dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate([np.zeros((0, 8), np.uint8), *planes])).view(dtype).ravel()
 
 
+def pack_repeated(values: np.ndarray) -> bytes:
+    """Compress numbers of which few differ: each different one once, and where it stands."""
+    different, at = np.unique(values.astype(np.float64), return_inverse=True)
+    return len(different).to_bytes(8, "little") + pack(np.concatenate([different.view(np.int64), at]))
+
+
+def unpack_repeated(packed: bytes, size: int) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    both = unpack([packed[8:]], [n + size], np.int64)
+    return both[:n].view(np.float64)[both[n:]]
+
+
 def pair_hash(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mixed(mixed(contexts.view(np.uint64)) + words.view(np.uint64))
+    """Hashes that sort pairs by context first, so that neighbours pack well."""
+    contexts = contexts.view(np.uint64)
+    first = np.where(contexts < FREQUENT_WORDS, contexts, contexts >> np.uint64(46))
+    return first << np.uint64(46) | mixed(mixed(contexts) + words.view(np.uint64)) >> np.uint64(18)
 
 
 def contexts_of(words: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
@@ -70,7 +87,7 @@ def contexts_of(words: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts pairs of one bucket side by side, the buckets that occur, and where each starts."""
-    bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+    bucket = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     return order, *np.unique(bucket[order], return_index=True)
 
@@ -190,19 +207,18 @@ def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
 def train(pairs: DataFrame, words: DataFrame, at: str, sweeps: int, discount: float, strength: float) -> Seating:
     """Seat the customers of ``pairs``, with the counts ``n`` of all ``words`` by code.
 
-    ``pairs`` holds context, word and ``customers`` of each pair with several.
-    Pairs with one are summed up: a row without ``word`` says how many of them
-    the context has, and one without ``context`` how many the word has.
+    ``pairs`` holds context, word and ``customers`` of each pair with several;
+    rows without a context or word are passed over.
 
     Each token is followed by one other, the end of a text by the start of the
     next, so a word has as many customers in its restaurant as occurrences.
+    Those that no pair with several has are of pairs with one.
     A word that occurs once has one customer and one guest, each at a table of
     its own in any seating, so such words stay out of the sweeps.
     Tables of each sweep are written below ``at``.
     """
     spark = pairs.sparkSession
-    written = lambda df, name: (df.write.parquet(f"{at}/{name}"), spark.read.parquet(f"{at}/{name}"))[1]
-    pairs = written(pairs, "pairs")
+    written = lambda df, name: (df.write.parquet(f"{at}/{name}", compression="zstd"), spark.read.parquet(f"{at}/{name}"))[1]
     distinct, once = words.agg(F.count("*"), F.count_if(F.col("n") == 1)).first()
     several = written(words.where("n > 1"), "several")
 
@@ -213,8 +229,9 @@ def train(pairs: DataFrame, words: DataFrame, at: str, sweeps: int, discount: fl
         serving = F.struct(F.col("word").alias("code"), none.alias("opened"), F.col("tables").alias("guests"))
         return seats.select(F.inline(F.array(own, serving))).groupBy("code").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
 
-    single = written(by_word(pairs.where("context IS NULL OR word IS NULL").withColumnRenamed("customers", "tables")).join(several, "code", "left_semi"), "single")
     live = pairs.where("context IS NOT NULL AND word IS NOT NULL").select(*PAIR, "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
+    paired = several.join(by_word(live.withColumn("tables", F.col("customers"))), "code", "left")
+    single = written(paired.select("code", *[(F.col("n") - F.coalesce(c, F.lit(0))).alias(c) for c in ("opened", "guests")]), "single")
     parent_tables, kept = distinct, []
     for sweep in range(sweeps + 1):
         seats = by_word(live).unionByName(single).groupBy("code").agg(F.sum("opened").cast("double").alias("opened"), F.sum("guests").alias("guests"))
@@ -241,19 +258,17 @@ def train(pairs: DataFrame, words: DataFrame, at: str, sweeps: int, discount: fl
     return Seating(own, averaged.unionByName(singular), fresh, discount, strength)
 
 
-PACKED = "bucket long, block long, size int, contexts binary, words binary, found binary"
+ASKED = "bucket long, block long, size int, contexts binary, words binary, customers binary"
+COUNTED = "context long, word long, customers long, bucket long, block long, size int, places binary"
 
 
-def packed_pairs(contexts: np.ndarray, words: np.ndarray, found: np.ndarray, buckets: int, block: int) -> pa.RecordBatch:
-    """One row for each bucket that has some of these pairs; ``found`` is a number for each pair."""
-    order, used, starts = by_bucket(pair_hash(contexts, words), buckets)
+def packed_by_bucket(hashes: np.ndarray, buckets: int, block: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that has some of these pairs or words, with their values in each column."""
+    order, used, starts = by_bucket(hashes, buckets)
     parts = np.split(order, starts[1:]) if len(used) else []
-    columns = [[pack(values[part]) for part in parts] for values in (contexts, words, found)]
+    packed = [pa.array([(pack_repeated if values.dtype == float else pack)(values[part]) for part in parts], pa.binary()) for values in columns.values()]
     sizes = pa.array([len(part) for part in parts], pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int64)), pa.array([block] * len(used), pa.int64()), sizes, *(pa.array(c, pa.binary()) for c in columns)],
-        ["bucket", "block", "size", "contexts", "words", "found"],
-    )
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array([block] * len(used), pa.int64()), sizes, *packed], ["bucket", "block", "size", *columns])
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
@@ -271,71 +286,113 @@ def asked_pairs(blocks: DataFrame, end: int, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, sizes in blocks_of(batches):
             contexts = contexts_of(words, sizes, end)
-            _, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
+            hashes, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
             training = np.repeat(row["training"].values.to_numpy(zero_copy_only=False), sizes)
             customers = np.bincount(which[training], minlength=len(first))
-            yield packed_pairs(contexts[first], words[first], customers.astype(np.int64), buckets, row["block"].as_py())
+            pairs = {"contexts": contexts[first], "words": words[first], "customers": customers.astype(np.int64)}
+            yield packed_by_bucket(hashes, buckets, row["block"].as_py(), **pairs)
 
-    return blocks.select("block", "training", "sizes", "words").mapInArrow(ask, PACKED)
+    return blocks.select("block", "training", "sizes", "words").mapInArrow(ask, ASKED)
 
 
-def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes], list[int]]:
-    """Contexts and words of all packed rows, and what is still packed of them."""
-    sizes = rows["size"].to_pylist()
-    return *(unpack(rows[c].to_pylist(), sizes, np.int64) for c in ("contexts", "words")), rows["found"].to_pylist(), sizes
+def packed_places(places: np.ndarray, customers: np.ndarray) -> bytes:
+    """Pack what a block needs to know of its pairs: 0 without customers, 1 with one, else 1 more than the step from the place before."""
+    steps, several = np.minimum(customers, 1), customers > 1
+    steps[several] = np.diff(places[several], prepend=-1) + 1
+    return pack(steps)
 
 
 def count_pairs(bucket: pa.Table) -> pa.Table:
-    """Customers of each pair of a bucket, in the form that ``train`` takes."""
-    contexts, words, found, sizes = unpacked(bucket)
+    """The pairs of a bucket that have several customers, and for each block the places of its pairs among them.
+
+    Each block sends its pairs in order of their hashes, so that places ascend.
+    """
+    sizes = bucket["size"].to_pylist()
+    contexts, words, found = (unpack(bucket[c].to_pylist(), sizes, np.int64) for c in ("contexts", "words", "customers"))
     _, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
-    customers = np.bincount(which, unpack(found, sizes, np.int64), len(first)).astype(np.int64)
-    several, one = first[customers > 1], first[customers == 1]
-    opened, guests = (np.unique(codes[one], return_counts=True) for codes in (contexts, words))
-    none = lambda of: pa.nulls(len(of[0]), pa.int64())
-    return pa.table(
-        {
-            "context": pa.chunked_array([pa.array(contexts[several]), pa.array(opened[0]), none(guests)]),
-            "word": pa.chunked_array([pa.array(words[several]), none(opened), pa.array(guests[0])]),
-            "customers": pa.chunked_array([pa.array(customers[customers > 1]), pa.array(opened[1]), pa.array(guests[1])]),
-        }
-    )
+    customers = np.bincount(which, found, len(first)).astype(np.int64)
+    several = customers > 1
+    places = np.cumsum(several) - 1
+    parts = [packed_places(places[part], customers[part]) for part in np.split(which, np.cumsum(sizes)[:-1])]
+    pairs = pa.table({"context": contexts[first[several]], "word": words[first[several]], "customers": customers[several]})
+    blocks = pa.table({"bucket": bucket["bucket"], "block": bucket["block"], "size": bucket["size"], "places": pa.array(parts, pa.binary())})
+    return pa.concat_tables([pairs, blocks], promote_options="default")
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of many batches at once, so that each bucket gets few packs."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= BUCKET:
+            yield [np.concatenate([b.column(i).to_numpy() for b in waiting]) for i in range(batch.num_columns)]
+            waiting = []
+    if waiting:
+        yield [np.concatenate([b.column(i).to_numpy() for b in waiting]) for i in range(waiting[0].num_columns)]
+
+
+def model_and_blocks(bucket: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """What the model sent to a bucket, and what the blocks ask there."""
+    is_model = pa.compute.equal(bucket["block"], -1)
+    return bucket.filter(is_model), bucket.filter(pa.compute.invert(is_model))
+
 
+def all_repeated(rows: pa.Table, column: str) -> np.ndarray:
+    """The numbers of all rows, one row after the other."""
+    return np.concatenate([np.zeros(0), *map(unpack_repeated, rows[column].to_pylist(), rows["size"].to_pylist())])
 
-def answered_pairs(asked: DataFrame, model: Seating, buckets: int) -> DataFrame:
+
+def answered_words(blocks: DataFrame, words: DataFrame, fresh: float, buckets: int) -> DataFrame:
+    """For each block and bucket, the states of the block's different rare words, in order of their codes."""
+    states = ("n", "opened", "p")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, found, _ in blocks_of(batches):
+            rare = np.unique(found[found < 0])
+            yield packed_by_bucket(mixed(rare.view(np.uint64)), buckets, row["block"].as_py(), codes=rare)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, *values in gathered(batches):
+            yield packed_by_bucket(mixed(codes.view(np.uint64)), buckets, -1, codes=codes, **dict(zip(states, values)))
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        model, rows = model_and_blocks(bucket)
+        known = States.of(unpack(model["codes"].to_pylist(), model["size"].to_pylist(), np.int64), *(all_repeated(model, c) for c in states), fresh)
+        asked = [known.places(unpack([codes], [size], np.int64)) for codes, size in zip(rows["codes"].to_pylist(), rows["size"].to_pylist())]
+        found = {c: pa.array([pack_repeated(getattr(known, c)[at]) for at in asked], pa.binary()) for c in states}
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "size": rows["size"], **found})
+
+    asked = blocks.select("block", "sizes", "words").mapInArrow(ask, "bucket long, block long, size int, codes binary")
+    known = words.select("code", *[F.col(c).cast("double") for c in states])
+    sent = known.mapInArrow(send, "bucket long, block long, size int, codes binary, n binary, opened binary, p binary")
+    answers = asked.unionByName(sent, allowMissingColumns=True).groupBy("bucket")
+    return answers.applyInArrow(answer, "block long, bucket long, size int, n binary, opened binary, p binary")
+
+
+def answered_pairs(places: DataFrame, model: Seating, buckets: int) -> DataFrame:
     """For each block and bucket, ``own`` of the pairs in the order in which they were asked."""
     discount = model.discount
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= BUCKET:
-                yield sent(waiting)
-                waiting = []
-        if waiting:
-            yield sent(waiting)
-
-    def sent(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        contexts, words, own = (np.concatenate([b.column(i).to_numpy() for b in batches]) for i in range(3))
-        return packed_pairs(contexts, words, own, buckets, -1)
+        for contexts, words, own in gathered(batches):
+            hashes = pair_hash(contexts, words)
+            yield packed_by_bucket(hashes, buckets, -1, places=hashes, own=own)
 
     def answer(bucket: pa.Table) -> pa.Table:
-        is_model = pa.compute.equal(bucket["block"], -1)
-        contexts, words, found, sizes = unpacked(bucket.filter(is_model))
-        known = pair_hash(contexts, words)
-        order = np.argsort(known)
-        known, values = known[order], unpack(found, sizes, np.float64)[order]
-        rows = bucket.filter(pa.compute.invert(is_model))
-        contexts, words, found, sizes = unpacked(rows)
-        pairs, which = np.unique(pair_hash(contexts, words), return_inverse=True)
-        own = np.minimum(np.bincount(which, unpack(found, sizes, np.int64), len(pairs)), 1) * (1 - discount)
-        own[np.searchsorted(pairs, known)] = values
-        parts = np.split(own[which], np.cumsum(sizes)[:-1]) if sizes else []
-        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "size": rows["size"], "own": pa.array([pack(part) for part in parts], pa.binary())})
-
-    rows = asked.unionByName(model.pairs.select(*PAIR, "own").mapInArrow(send, PACKED))
-    return rows.groupBy("bucket").applyInArrow(answer, "block long, bucket long, size int, own binary")
+        pairs, rows = model_and_blocks(bucket)
+        hashes, own = unpack(pairs["places"].to_pylist(), pairs["size"].to_pylist(), np.uint64), all_repeated(pairs, "own")
+        # Places count the pairs with several customers in the order of their hashes.
+        own = own[np.argsort(hashes)]
+        answers = []
+        for packed, size in zip(rows["places"].to_pylist(), rows["size"].to_pylist()):
+            steps = unpack([packed], [size], np.int64)
+            values, several = steps * (1 - discount), steps > 1
+            values[several] = own[np.cumsum(steps[several] - 1) - 1]
+            answers.append(pack_repeated(values))
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "size": rows["size"], "own": pa.array(answers, pa.binary())})
+
+    seated = model.pairs.select(*PAIR, "own").mapInArrow(send, "bucket long, block long, size int, places binary, own binary")
+    return places.unionByName(seated, allowMissingColumns=True).groupBy("bucket").applyInArrow(answer, "block long, bucket long, size int, own binary")
 
 
 def score_texts(
@@ -367,7 +424,7 @@ def score_texts(
                 words, n = np.unique(tokens(piece.column(0))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    rows.where("training").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{at}/words")
+    rows.where("training").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{at}/words", compression="zstd")
     words = spark.read.parquet(f"{at}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()["word"].to_numpy(np.int64).view(np.uint64)
@@ -395,38 +452,38 @@ def score_texts(
     end = int(codes.of(np.array([END]))[0])
 
     buckets = int(total) // BUCKET + 1
-    asked = asked_pairs(blocks, end, buckets)
-    counted = asked.groupBy("bucket").applyInArrow(count_pairs, "context long, word long, customers long")
-    model = train(counted, words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
+    asked_pairs(blocks, end, buckets).groupBy("bucket").applyInArrow(count_pairs, COUNTED).write.parquet(f"{at}/pairs", compression="zstd")
+    counted = spark.read.parquet(f"{at}/pairs")
+    model = train(counted.where("block IS NULL").select(*PAIR, "customers"), words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
     top_states = model.words.where("code >= 0").toPandas()
     frequent = shared(spark, [top_states[c].to_numpy() for c in ("code", "n", "opened", "p")])
     fresh = model.fresh
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, found, _ in blocks_of(batches):
-            rare = np.unique(found[found < 0])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare), row["block"].as_py())), pa.array(rare)], ["block", "code"])
+    def in_order(answers: pa.ListScalar, column: str, order: np.ndarray) -> np.ndarray:
+        """The answers of all buckets, put where ``order`` took the questions from."""
+        values = np.empty(len(order))
+        if len(order):
+            values[order] = np.concatenate([unpack_repeated(a[column], a["size"]) for a in sorted(answers.as_py(), key=lambda a: a["bucket"])])
+        return values
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = frequent()
         for row, found, sizes in blocks_of(batches):
-            others = row["states"].values
-            rare = [others.field(i).to_numpy() for i in range(4)] if others is not None else [np.zeros(0, c.dtype) for c in top]
-            states = States.of(*(np.concatenate(c) for c in zip(top, rare)), fresh)
+            rare = np.unique(found[found < 0])
+            order = by_bucket(mixed(rare.view(np.uint64)), buckets)[0]
+            states = States.of(*(np.concatenate(c) for c in zip(top, [rare, *(in_order(row["states"], c, order) for c in ("n", "opened", "p"))])), fresh)
             contexts = contexts_of(found, sizes, end)
             pairs, which = np.unique(pair_hash(contexts, found), return_inverse=True)
-            answers = sorted(row["answers"].as_py(), key=lambda a: a["bucket"])
-            own = np.empty(len(pairs))
-            own[by_bucket(pairs, buckets)[0]] = unpack([a["own"] for a in answers], [a["size"] for a in answers], np.float64)
+            own = in_order(row["answers"], "own", by_bucket(pairs, buckets)[0])
             p = states.probabilities(own[which], contexts, found, discount, strength)
             n = states.n[states.places(found)]
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), np.log10((n + 1) / (total + distinct + 1)), np.log10(p))]
             yield pa.RecordBatch.from_arrays([row["ids"].values, pa.array(sizes), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    answers = answered_pairs(asked, model, buckets).groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "own")).alias("answers"))
-    rare = blocks.select("block", "sizes", "words").mapInArrow(rare_words, "block long, code long").join(model.words.where("code < 0"), "code")
-    states = rare.groupBy("block").agg(F.collect_list(F.struct("code", "n", "opened", "p")).alias("states"))
+    places = counted.where("block IS NOT NULL").select("bucket", "block", "size", "places")
+    answers = answered_pairs(places, model, buckets).groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "own")).alias("answers"))
+    states = answered_words(blocks, model.words.where("code < 0"), fresh, buckets).groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "n", "opened", "p")).alias("states"))
     scored = blocks.select("block", "ids", "sizes", "words").join(answers, "block").join(states, "block", "left")
     return scored.mapInArrow(score, f"id {id_type}, n_tokens long, n_known long, base_score double, score double").select(
         F.col("id").alias(id_col),

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from shelfwise.llm import ngram_join
 from shelfwise.llm.bpe import decode_ids, encode_texts
 from shelfwise.llm.decontamination import find_passages
 from shelfwise.llm.language_id import identify_languages, train_languages
-from shelfwise.llm.language_model import States, score_texts, train
+from shelfwise.llm.language_model import States, count_pairs, pack_repeated, packed_by_bucket, pair_hash, score_texts, train, unpack_repeated
 from shelfwise.llm.line_dedup import drop_shared_lines
 from shelfwise.llm.ngram_join import link_texts
 from shelfwise.llm.quality import adaptive_quality
@@ -197,6 +198,27 @@ def test_token_counts_and_base_scores_match_a_recount(spark):
         assert found[i][3] == pytest.approx(base)
 
 
+def test_counted_pairs_leave_little_to_store_for_each_block():
+    draw = np.random.default_rng(3)
+    rows, follows = [], Counter()
+    for block in range(3):
+        # Made-up codes, a tenth of them of rare words.
+        contexts, words = np.unique(np.where(draw.random((2, 20_000)) < 0.1, -draw.integers(1, 1 << 62, (2, 20_000)), draw.integers(0, 100, (2, 20_000))), axis=1)
+        contexts, words = (codes[np.argsort(pair_hash(contexts, words))] for codes in (contexts, words))
+        rows.append(packed_by_bucket(pair_hash(contexts, words), 1, block, contexts=contexts, words=words, customers=np.ones(len(words), np.int64)))
+        follows.update(zip(contexts.tolist(), words.tolist()))
+    counted = count_pairs(pa.Table.from_batches(rows)).to_pylist()
+    assert {(r["context"], r["word"]): r["customers"] for r in counted if r["block"] is None} == {pair: n for pair, n in follows.items() if n > 1}
+    places = [r for r in counted if r["block"] is not None]
+    assert [r["block"] for r in places] == [0, 1, 2] and sum(r["size"] for r in places) == follows.total()
+    assert sum(len(r["places"]) for r in places) < follows.total()
+
+
+def test_repeated_numbers_are_packed_without_loss():
+    for values in ([], [0.3], [1.5, 1e-9, 1.5, -2.0] * 50):
+        assert unpack_repeated(pack_repeated(np.array(values)), len(values)).tolist() == values
+
+
 def test_word_probabilities_of_a_context_sum_to_one(spark, tmp_path):
     draw = np.random.default_rng(5)
     # Negative codes are rare words, which no broadcast table holds.
