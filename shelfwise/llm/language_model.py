@@ -78,6 +78,14 @@ def pair_hash(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return first << np.uint64(46) | mixed(mixed(contexts) + words.view(np.uint64)) >> np.uint64(18)
 
 
+def different_pairs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes in order, where one of each stands, and which of them each pair has."""
+    different, which = np.unique(hashes, return_inverse=True)
+    at = np.empty(len(different), np.int64)
+    at[which] = np.arange(len(which))
+    return different, at, which
+
+
 def contexts_of(words: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     """The word before each word; the first of a text follows an end."""
     before = np.roll(words, 1)
@@ -87,7 +95,8 @@ def contexts_of(words: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts pairs of one bucket side by side, the buckets that occur, and where each starts."""
-    bucket = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+    # Small types sort much faster.
+    bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     return order, *np.unique(bucket[order], return_index=True)
 
@@ -181,11 +190,12 @@ class States:
 
     def places(self, codes: np.ndarray) -> np.ndarray:
         unknown = len(self.p) - 1
-        if not len(self.others):
-            return np.where((codes >= 0) & (codes < self.frequent), codes, unknown)
-        at = np.minimum(np.searchsorted(self.others, codes), len(self.others) - 1)
-        rare = np.where(self.others[at] == codes, self.frequent + at, unknown)
-        return np.where((codes >= 0) & (codes < self.frequent), codes, rare)
+        places = np.where((codes >= 0) & (codes < self.frequent), codes, unknown)
+        rare = np.flatnonzero(codes < 0)
+        if len(self.others) and len(rare):
+            at = np.minimum(np.searchsorted(self.others, codes[rare]), len(self.others) - 1)
+            places[rare] = np.where(self.others[at] == codes[rare], self.frequent + at, unknown)
+        return places
 
     def probabilities(self, own: np.ndarray, contexts: np.ndarray, words: np.ndarray, discount: float, strength: float) -> np.ndarray:
         """Probability of each word after its context, when ``own`` is what the pair itself has."""
@@ -286,7 +296,7 @@ def asked_pairs(blocks: DataFrame, end: int, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, sizes in blocks_of(batches):
             contexts = contexts_of(words, sizes, end)
-            hashes, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
+            hashes, first, which = different_pairs(pair_hash(contexts, words))
             training = np.repeat(row["training"].values.to_numpy(zero_copy_only=False), sizes)
             customers = np.bincount(which[training], minlength=len(first))
             pairs = {"contexts": contexts[first], "words": words[first], "customers": customers.astype(np.int64)}
@@ -309,7 +319,7 @@ def count_pairs(bucket: pa.Table) -> pa.Table:
     """
     sizes = bucket["size"].to_pylist()
     contexts, words, found = (unpack(bucket[c].to_pylist(), sizes, np.int64) for c in ("contexts", "words", "customers"))
-    _, first, which = np.unique(pair_hash(contexts, words), return_index=True, return_inverse=True)
+    _, first, which = different_pairs(pair_hash(contexts, words))
     customers = np.bincount(which, found, len(first)).astype(np.int64)
     several = customers > 1
     places = np.cumsum(several) - 1
@@ -452,7 +462,7 @@ def score_texts(
     end = int(codes.of(np.array([END]))[0])
 
     buckets = int(total) // BUCKET + 1
-    asked_pairs(blocks, end, buckets).groupBy("bucket").applyInArrow(count_pairs, COUNTED).write.parquet(f"{at}/pairs", compression="zstd")
+    asked_pairs(blocks, end, buckets).groupBy("bucket").applyInArrow(count_pairs, COUNTED).write.parquet(f"{at}/pairs")
     counted = spark.read.parquet(f"{at}/pairs")
     model = train(counted.where("block IS NULL").select(*PAIR, "customers"), words.mapInArrow(recode, "code long, n long"), at, sweeps, discount, strength)
     top_states = model.words.where("code >= 0").toPandas()
